@@ -96,3 +96,62 @@ def build_master(price: DataFrame, network: DataFrame, totals: DataFrame,
                  params: MiningParams = DEFAULT_PARAMS) -> DataFrame:
     """The daily fact table: one row per fleet and day found in both feeds."""
     return daily_economics(fleet_days(price, network, totals), params)
+
+
+def _master_facts_sql() -> str:
+    from rigledger.functions.sql_text import nz, rnd, with_ctes
+    from rigledger.operators.fleet import FLEET_TOTALS_SQL
+    from rigledger.operators.network import NETWORK_HISTORY_SQL
+    from rigledger.operators.prices import PRICE_HISTORY_SQL
+    days = """
+SELECT p.fleet_id, p.date, p.btc_price_usd, p.volume_usd, n.network_hashrate_ths, n.difficulty,
+       t.total_hashrate_ths AS H, t.total_power_w AS W, t.avg_elec_cost_kwh AS E, t.total_miners,
+       CAST(CASE WHEN p.date < DATE '2024-04-20' THEN 6.25
+                 WHEN p.date < DATE '2028-03-01' THEN 3.125 ELSE 1.5625 END AS DOUBLE)
+         AS block_reward_btc
+FROM price_history p
+JOIN network_history n ON p.fleet_id = n.fleet_id AND p.date = n.date
+JOIN fleet_totals t ON p.fleet_id = t.fleet_id"""
+    s1 = f"""
+SELECT *, H * 1e12 * 86400 / {nz("difficulty * 4294967296")} AS blocks_per_day_expected,
+       {rnd("W * 24 / 1e3", 2)} AS daily_power_kwh
+FROM days"""
+    s2 = f"""
+SELECT *, blocks_per_day_expected * block_reward_btc AS btc_mined_daily FROM s1"""
+    s3 = f"""
+SELECT *, {rnd("btc_mined_daily * btc_price_usd", 2)} AS daily_revenue_usd,
+       {rnd("daily_power_kwh * E", 2)} AS daily_elec_cost_usd FROM s2"""
+    s4 = f"""
+SELECT *, {rnd("daily_revenue_usd * 2e-2", 2)} AS pool_fee_usd,
+       {rnd("daily_revenue_usd * 5e-2", 2)} AS opex_other_usd FROM s3"""
+    s5 = f"""
+SELECT *, {rnd("daily_elec_cost_usd + pool_fee_usd + opex_other_usd", 2)} AS total_cost_usd
+FROM s4"""
+    s6 = f"""
+SELECT *, {rnd("daily_revenue_usd - total_cost_usd", 2)} AS gross_profit_usd,
+       {rnd(f"total_cost_usd / {nz('btc_mined_daily')}", 2)} AS breakeven_btc_price FROM s5"""
+    body = f"""
+SELECT fleet_id, date, btc_price_usd, volume_usd, network_hashrate_ths, difficulty,
+       block_reward_btc, blocks_per_day_expected, btc_mined_daily, daily_revenue_usd,
+       daily_power_kwh, daily_elec_cost_usd, pool_fee_usd, opex_other_usd, total_cost_usd,
+       gross_profit_usd,
+       {rnd(f"gross_profit_usd / {nz('daily_revenue_usd')} * 100", 2)} AS profit_margin_pct,
+       CAST(CASE WHEN gross_profit_usd > 0 THEN 1 ELSE 0 END AS INTEGER) AS is_profitable,
+       breakeven_btc_price,
+       {rnd(f"(btc_price_usd - breakeven_btc_price) / {nz('breakeven_btc_price')} * 100", 2)}
+         AS btc_premium_pct,
+       {rnd(f"gross_profit_usd / {nz('total_cost_usd')} * 365 * 100", 2)} AS roi_annualized_pct,
+       {rnd(f"daily_revenue_usd / {nz('daily_power_kwh')}", 4)} AS revenue_per_kwh,
+       {rnd("H", 2)} AS fleet_hashrate_ths, {rnd("W / 1e6", 4)} AS fleet_power_mw,
+       {rnd("E", 4)} AS avg_elec_cost_kwh, total_miners,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       strftime(date, '%b %Y') AS month_name,
+       CAST(year(date) AS VARCHAR) || 'Q' || CAST(quarter(date) AS VARCHAR) AS quarter
+FROM s6"""
+    return with_ctes(("price_history", PRICE_HISTORY_SQL), ("network_history", NETWORK_HISTORY_SQL),
+                     ("fleet_totals", FLEET_TOTALS_SQL), ("days", days), ("s1", s1), ("s2", s2),
+                     ("s3", s3), ("s4", s4), ("s5", s5), ("s6", s6), body=body)
+
+
+# The daily fact table.
+MASTER_FACTS_SQL = _master_facts_sql()

@@ -104,3 +104,66 @@ def inventory_validation(reports: DataFrame) -> DataFrame:
     return by_fleet.select("fleet_id", *[F.col(c).cast("bigint").alias(c) for c in [
         "reports", "miners", "repeated_reports", "re_reported_miners", "renamed_models",
         "null_hashrate", "zero_hashrate", "null_tariff", "null_location", "null_install_date"]])
+
+
+def _fleet_sql() -> tuple[str, str, str]:
+    from rigledger.functions.sql_text import rnd
+    current = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY miner_key ORDER BY reported_at DESC) AS rn
+  FROM miner_reports
+) r WHERE rn = 1"""
+    model = r"trim(regexp_replace(model, '\s+', ' ', 'g'))"
+    fleet_sql = f"""
+WITH current AS ({current})
+SELECT fleet_id, miner_key, printf('%s_%03d', replace({model}, ' ', '_'), unit_no) AS miner_id,
+       {model} AS model, {rnd("hashrate_ths", 2)} AS hashrate_ths,
+       {rnd("power_watts", 0)} AS power_watts,
+       {rnd("power_watts / NULLIF(hashrate_ths, 0)", 2)} AS efficiency_w_th,
+       location, {rnd("elec_cost_kwh", 4)} AS elec_cost_kwh, install_date
+FROM current"""
+    totals_sql = f"""
+WITH current AS ({current})
+SELECT fleet_id, coalesce(sum(hashrate_ths), 0.0) AS total_hashrate_ths,
+       coalesce(sum(power_watts), 0.0) AS total_power_w, avg(elec_cost_kwh) AS avg_elec_cost_kwh,
+       count(*) AS total_miners
+FROM current GROUP BY fleet_id"""
+    by_model_sql = f"""
+WITH fleet AS ({fleet_sql})
+SELECT fleet_id, model, count(*) AS units, avg(hashrate_ths) AS avg_hashrate_ths,
+       avg(power_watts) AS avg_power_watts, coalesce(sum(hashrate_ths), 0.0) AS total_hashrate_ths,
+       coalesce(sum(power_watts), 0.0) AS total_power_watts
+FROM fleet GROUP BY GROUPING SETS ((fleet_id, model), (fleet_id))"""
+    return fleet_sql, totals_sql, by_model_sql
+
+
+# Current inventory, per-fleet totals of the raw values, and the per-model table.
+MINER_FLEET_SQL, FLEET_TOTALS_SQL, FLEET_BY_MODEL_SQL = _fleet_sql()
+
+# Per fleet quality counts of the miner reports.
+INVENTORY_VALIDATION_SQL = r"""
+WITH per_miner AS (
+  SELECT miner_key, count(*) AS reports, count(DISTINCT reported_at) AS instants,
+         sum(CASE WHEN trim(regexp_replace(model, '\s+', ' ', 'g')) <> model THEN 1 ELSE 0 END)
+           AS renamed,
+         arg_max(fleet_id, reported_at) AS fleet_id
+  FROM miner_reports GROUP BY miner_key
+), current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY miner_key ORDER BY reported_at DESC) AS rn
+    FROM miner_reports) r WHERE rn = 1
+), q AS (
+  SELECT fleet_id, count(*) FILTER (WHERE hashrate_ths IS NULL) AS null_hashrate,
+         count(*) FILTER (WHERE hashrate_ths = 0) AS zero_hashrate,
+         count(*) FILTER (WHERE elec_cost_kwh IS NULL) AS null_tariff,
+         count(*) FILTER (WHERE location IS NULL) AS null_location,
+         count(*) FILTER (WHERE install_date IS NULL) AS null_install_date
+  FROM current GROUP BY fleet_id
+)
+SELECT m.fleet_id, sum(reports) AS reports, count(*) AS miners,
+       sum(reports - instants) AS repeated_reports,
+       count(*) FILTER (WHERE instants > 1) AS re_reported_miners, sum(renamed) AS renamed_models,
+       any_value(null_hashrate) AS null_hashrate, any_value(zero_hashrate) AS zero_hashrate,
+       any_value(null_tariff) AS null_tariff, any_value(null_location) AS null_location,
+       any_value(null_install_date) AS null_install_date
+FROM per_miner m JOIN q USING (fleet_id) GROUP BY m.fleet_id"""

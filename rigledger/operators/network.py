@@ -40,3 +40,26 @@ def network_history(points: DataFrame, dates: DateRange = DEFAULT_PARAMS.dates)
         round_half_even("network_hashrate_ths", 0).alias("network_hashrate_ths"),
         round_half_even("difficulty", 0).alias("difficulty"),
     )
+
+
+def _network_history_sql() -> str:
+    from rigledger.functions.sql_text import rnd, utc_date, with_ctes
+    from rigledger.sources.network_chart import NETWORK_POINTS_SQL
+    latest = f"""
+SELECT fleet_id, metric, value, {utc_date("timestamp_s", 86400)} AS date FROM (
+  SELECT *, row_number() OVER (PARTITION BY fleet_id, metric, timestamp_s
+                               ORDER BY landed_at DESC, pull_id DESC) AS rn
+  FROM points WHERE timestamp_s IS NOT NULL
+) t WHERE rn = 1"""
+    body = f"""
+SELECT h.fleet_id, h.date, {rnd("h.value", 0)} AS network_hashrate_ths,
+       {rnd("d.value", 0)} AS difficulty
+FROM latest h JOIN latest d ON h.fleet_id = d.fleet_id AND h.date = d.date
+WHERE h.metric = 'hash-rate' AND d.metric = 'difficulty'
+  AND h.value IS NOT NULL AND d.value IS NOT NULL
+  AND h.date BETWEEN DATE '2022-01-01' AND DATE '2028-12-31'"""
+    return with_ctes(("points", NETWORK_POINTS_SQL), ("latest", latest), body=body)
+
+
+# Daily network table: every hashrate point paired with every difficulty point of its date.
+NETWORK_HISTORY_SQL = _network_history_sql()

@@ -78,3 +78,57 @@ def price_with_fallback(chart: DataFrame, candles: DataFrame) -> DataFrame:
     fallback = candles.join(chart_fleets, "fleet_id", "left_anti")
     return (chart.withColumn("source", F.lit("market_chart"))
             .unionByName(fallback.withColumn("source", F.lit("candles"))))
+
+
+def _daily_price_sql() -> tuple[str, str, str]:
+    from rigledger.functions.sql_text import rnd, utc_date, with_ctes
+    from rigledger.sources.candles import CANDLE_ROWS_SQL
+    from rigledger.sources.market_chart import MARKET_TICKS_SQL
+
+    chart = f"""
+SELECT fleet_id, date, {rnd("price", 2)} AS btc_price_usd,
+       CAST({rnd("volume", 0)} AS BIGINT) AS volume_usd
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY fleet_id, date ORDER BY timestamp_ms) AS rn
+  FROM (
+    SELECT p.fleet_id, p.timestamp_ms, p.value AS price, v.value AS volume,
+           {utc_date("p.timestamp_ms", 86400000)} AS date
+    FROM latest p JOIN latest v
+      ON p.fleet_id = v.fleet_id AND p.timestamp_ms = v.timestamp_ms
+     AND p.series = 'price' AND v.series = 'volume'
+  ) inst
+) f WHERE rn = 1"""
+    latest = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY fleet_id, series, timestamp_ms
+                               ORDER BY landed_at DESC, pull_id DESC) AS rn
+  FROM ticks WHERE timestamp_ms IS NOT NULL
+) t WHERE rn = 1"""
+    candles = f"""
+SELECT fleet_id, date,
+       {rnd("max(CASE WHEN rn = 1 AND btc_price_usd IS NOT NULL THEN btc_price_usd END)", 2)}
+         AS btc_price_usd,
+       CAST({rnd("sum(volume_usd)", 0)} AS BIGINT) AS volume_usd
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY fleet_id, date
+           ORDER BY (btc_price_usd IS NULL), close_time DESC, page_no DESC, position DESC) AS rn
+  FROM (SELECT *, {utc_date("close_time", 86400000)} AS date FROM candle_rows
+        WHERE close_time IS NOT NULL) c
+  WHERE date BETWEEN DATE '2022-01-01' AND DATE '2028-12-31'
+) c
+GROUP BY fleet_id, date"""
+    chart_sql = with_ctes(("ticks", MARKET_TICKS_SQL), ("latest", latest), body=chart)
+    candles_sql = with_ctes(("candle_rows", CANDLE_ROWS_SQL), body=candles)
+    history = with_ctes(
+        ("chart", chart_sql), ("candles", candles_sql),
+        body="""
+SELECT fleet_id, date, btc_price_usd, volume_usd, 'market_chart' AS source FROM chart
+UNION ALL
+SELECT fleet_id, date, btc_price_usd, volume_usd, 'candles' FROM candles
+WHERE fleet_id NOT IN (SELECT DISTINCT fleet_id FROM chart)""")
+    return chart_sql, candles_sql, history
+
+
+# Daily first-instant price per fleet from the market chart, daily candle close
+# per fleet, and the price table that falls back to candles per fleet.
+DAILY_PRICE_CHART_SQL, DAILY_PRICE_CANDLES_SQL, PRICE_HISTORY_SQL = _daily_price_sql()

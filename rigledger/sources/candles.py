@@ -42,3 +42,23 @@ def candle_rows(pages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def is_candle_payload(payload) -> F.Column:
     return F.from_json(payload, PAYLOAD_SCHEMA).isNotNull()
+
+
+def _candle_rows_sql() -> str:
+    from rigledger.functions.sql_text import num
+    return f"""
+SELECT fleet_id, page_id, page_no, CAST(position AS INTEGER) AS position,
+       CAST({num("json_extract_string(c, '$[6]')")} AS BIGINT) AS close_time,
+       {num("json_extract_string(c, '$[4]')")} AS btc_price_usd,
+       coalesce({num("json_extract_string(c, '$[7]')")}, 0.0) AS volume_usd
+FROM (
+  SELECT fleet_id, page_id, page_no,
+         unnest(CAST(CAST(payload AS JSON) AS JSON[])) AS c,
+         generate_subscripts(CAST(CAST(payload AS JSON) AS JSON[]), 1) - 1 AS position
+  FROM (SELECT DISTINCT page_id, fleet_id, page_no, payload FROM candle_pages) p
+  WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
+) items"""
+
+
+# One row per candle of each distinct page.
+CANDLE_ROWS_SQL = _candle_rows_sql()

@@ -62,3 +62,32 @@ def market_quarantine(pulls: DataFrame) -> DataFrame:
     return (pulls.select("fleet_id", "pull_id", "landed_at", "http_status", reason.alias("reason"))
             .filter(F.col("reason").isNotNull())
             .dropDuplicates(["pull_id"]))
+
+
+def _market_ticks_sql() -> str:
+    from rigledger.functions.sql_text import num
+    return f"""
+SELECT fleet_id, pull_id, landed_at, series, CAST(position AS INTEGER) AS position,
+       CAST({num("json_extract_string(item, '$[0]')")} AS BIGINT) AS timestamp_ms,
+       {num("json_extract_string(item, '$[1]')")} AS value
+FROM (
+  SELECT fleet_id, pull_id, landed_at, series,
+         unnest(CAST(arr AS JSON[])) AS item,
+         generate_subscripts(CAST(arr AS JSON[]), 1) - 1 AS position
+  FROM (
+    SELECT fleet_id, pull_id, landed_at, 'price' AS series,
+           json_extract(payload, '$.prices') AS arr FROM good
+    UNION ALL
+    SELECT fleet_id, pull_id, landed_at, 'volume', json_extract(payload, '$.total_volumes') FROM good
+  ) lists
+  WHERE json_type(arr) = 'ARRAY'
+) items"""
+
+
+# One row per price or volume point of each distinct good market pull.
+MARKET_TICKS_SQL = f"""
+WITH good AS (
+  SELECT DISTINCT pull_id, fleet_id, landed_at, http_status, payload FROM market_pulls
+  WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+)
+{_market_ticks_sql()}"""

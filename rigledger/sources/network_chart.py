@@ -53,3 +53,27 @@ def network_quarantine(pulls: DataFrame) -> DataFrame:
                          reason.alias("reason"))
             .filter(F.col("reason").isNotNull())
             .dropDuplicates(["pull_id"]))
+
+
+def _network_points_sql() -> str:
+    from rigledger.functions.sql_text import num
+    x = ("(CASE WHEN json_type(item) = 'ARRAY' THEN json_extract_string(item, '$[0]') "
+         "ELSE json_extract_string(item, '$.x') END)")
+    y = ("(CASE WHEN json_type(item) = 'ARRAY' THEN json_extract_string(item, '$[1]') "
+         "ELSE json_extract_string(item, '$.y') END)")
+    return f"""
+SELECT fleet_id, pull_id, metric, landed_at, CAST(position AS INTEGER) AS position,
+       CAST({num(x)} AS BIGINT) AS timestamp_s, {num(y)} AS value
+FROM (
+  SELECT fleet_id, pull_id, metric, landed_at,
+         unnest(CAST(json_extract(payload, '$.values') AS JSON[])) AS item,
+         generate_subscripts(CAST(json_extract(payload, '$.values') AS JSON[]), 1) - 1 AS position
+  FROM (SELECT DISTINCT pull_id, fleet_id, metric, landed_at, http_status, payload
+        FROM network_pulls
+        WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT') g
+  WHERE json_type(payload, '$.values') = 'ARRAY'
+) items"""
+
+
+# One row per sampled point of each distinct good network pull.
+NETWORK_POINTS_SQL = _network_points_sql()
