@@ -3,10 +3,8 @@
 from rigledger.functions.calendar import calendar_columns, epoch_to_date
 from rigledger.functions.labels import miner_id, normalize_model, price_band, price_band_label
 from rigledger.functions.numeric import (
-    cents,
     divide_or_null,
     divide_or_zero,
-    exact_sum_2dp,
     round_half_away,
     round_half_even,
     strict_double,
@@ -14,11 +12,9 @@ from rigledger.functions.numeric import (
 
 __all__ = [
     "calendar_columns",
-    "cents",
     "divide_or_null",
     "divide_or_zero",
     "epoch_to_date",
-    "exact_sum_2dp",
     "miner_id",
     "normalize_model",
     "price_band",

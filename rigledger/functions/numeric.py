@@ -28,20 +28,6 @@ def round_half_away(c, digits: int) -> Column:
     return F.round(_col(c), digits) + F.lit(0.0)
 
 
-def cents(c) -> Column:
-    """A value already rounded to 2 places as an exact count of hundredths."""
-    return F.rint(_col(c) * F.lit(100.0)).cast("bigint")
-
-
-def exact_sum_2dp(c) -> Column:
-    """Sum of values already rounded to 2 places, added exactly as integers.
-
-    Float sums depend on the order rows arrive in; summing hundredths as
-    BIGINT gives the same total on every partitioning.
-    """
-    return F.sum(cents(c)) / F.lit(100.0)
-
-
 def divide_or_null(a, b) -> Column:
     """a / b, or NULL when b is zero or NULL."""
     return F.try_divide(_col(a), _col(b))

@@ -33,3 +33,26 @@ def div0(a: str, b: str) -> str:
 
 def with_ctes(*ctes: tuple[str, str], body: str) -> str:
     return "WITH " + ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes) + "\n" + body
+
+
+def exact_sum(col: str) -> str:
+    """DuckDB: the sum of a DOUBLE column rounded once from the exact sum (see accurate_sum)."""
+    k1 = f"round_even({col} * 1024.0, 0)"
+    r1 = f"({col} - {k1} / 1024.0)"
+    k2 = f"round_even({r1} * 4503599627370496.0, 0)"
+    r2 = f"({r1} - {k2} / 4503599627370496.0)"
+    k3 = f"round_even({r2} * 1208925819614629174706176.0, 0)"
+    total = (f"(sum(CAST({k1} AS HUGEINT)) * CAST(1180591620717411303424 AS HUGEINT)"
+             f" + sum(CAST({k2} AS HUGEINT)) * CAST(268435456 AS HUGEINT)"
+             f" + sum(CAST({k3} AS HUGEINT)))")
+    return f"(CAST(CAST({total} AS VARCHAR) AS DOUBLE) * 8.271806125530277e-25)"
+
+
+def exact_mean(col: str) -> str:
+    return f"({exact_sum(col)} / count({col}))"
+
+
+def exact_sums(sql: str) -> str:
+    """Rewrites fsum(col) into the exact sum, so statements can be written with plain fsum."""
+    import re
+    return re.sub(r"\bfsum\(([a-z_]+)\)", lambda m: exact_sum(m.group(1)), sql)

@@ -13,7 +13,7 @@ from rigledger.functions import (
     price_band_label,
     round_half_even,
 )
-from rigledger.operators.aggregates import exact_mean, exact_sum0, sum0
+from rigledger.operators.aggregates import accurate_mean, accurate_sum0
 
 r = round_half_even
 
@@ -58,14 +58,14 @@ def kpi_summary(master: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("total_days"),
         F.coalesce(F.sum("is_profitable"), F.lit(0)).cast("bigint").alias("profitable_days"),
-        exact_sum0("daily_revenue_usd").alias("revenue"),
-        exact_sum0("total_cost_usd").alias("cost"),
-        exact_sum0("gross_profit_usd").alias("profit"),
-        sum0("btc_mined_daily").alias("btc"),
-        exact_mean("btc_price_usd").alias("mean_price"),
-        exact_mean("breakeven_btc_price").alias("mean_breakeven"),
-        exact_mean("roi_annualized_pct").alias("mean_roi"),
-        exact_mean("revenue_per_kwh", 4).alias("mean_rev_kwh"),
+        accurate_sum0("daily_revenue_usd").alias("revenue"),
+        accurate_sum0("total_cost_usd").alias("cost"),
+        accurate_sum0("gross_profit_usd").alias("profit"),
+        accurate_sum0("btc_mined_daily").alias("btc"),
+        accurate_mean("btc_price_usd").alias("mean_price"),
+        accurate_mean("breakeven_btc_price").alias("mean_breakeven"),
+        accurate_mean("roi_annualized_pct").alias("mean_roi"),
+        accurate_mean("revenue_per_kwh").alias("mean_rev_kwh"),
         *extreme_day_columns(),
     )
     return agg.select(
@@ -112,22 +112,22 @@ def monthly_summary(master: DataFrame) -> DataFrame:
     monthly = master.groupBy("fleet_id", "year", "month", "month_name").agg(
         F.count(F.lit(1)).alias("days"),
         F.coalesce(F.sum("is_profitable"), F.lit(0)).cast("bigint").alias("profitable_days"),
-        exact_sum0("daily_revenue_usd").alias("total_revenue"),
-        exact_sum0("total_cost_usd").alias("total_cost"),
-        exact_sum0("daily_elec_cost_usd").alias("elec_cost"),
-        exact_sum0("pool_fee_usd").alias("pool_fees"),
-        exact_sum0("opex_other_usd").alias("other_opex"),
-        exact_sum0("gross_profit_usd").alias("gross_profit"),
-        sum0("btc_mined_daily").alias("btc_mined"),
-        exact_mean("btc_price_usd").alias("avg_btc_price"),
+        accurate_sum0("daily_revenue_usd").alias("total_revenue"),
+        accurate_sum0("total_cost_usd").alias("total_cost"),
+        accurate_sum0("daily_elec_cost_usd").alias("elec_cost"),
+        accurate_sum0("pool_fee_usd").alias("pool_fees"),
+        accurate_sum0("opex_other_usd").alias("other_opex"),
+        accurate_sum0("gross_profit_usd").alias("gross_profit"),
+        accurate_sum0("btc_mined_daily").alias("btc_mined"),
+        accurate_mean("btc_price_usd").alias("avg_btc_price"),
         F.max("btc_price_usd").alias("max_btc_price"),
         F.min("btc_price_usd").alias("min_btc_price"),
-        exact_mean("breakeven_btc_price").alias("avg_breakeven"),
-        F.avg("fleet_hashrate_ths").alias("avg_hashrate"),
-        F.avg("network_hashrate_ths").alias("avg_difficulty"),
-        exact_mean("roi_annualized_pct").alias("avg_roi"),
-        exact_sum0("daily_power_kwh").alias("total_kwh"),
-        exact_mean("revenue_per_kwh", 4).alias("avg_rev_kwh"),
+        accurate_mean("breakeven_btc_price").alias("avg_breakeven"),
+        accurate_mean("fleet_hashrate_ths").alias("avg_hashrate"),
+        accurate_mean("network_hashrate_ths").alias("avg_difficulty"),
+        accurate_mean("roi_annualized_pct").alias("avg_roi"),
+        accurate_sum0("daily_power_kwh").alias("total_kwh"),
+        accurate_mean("revenue_per_kwh").alias("avg_rev_kwh"),
     )
     w = Window.partitionBy("fleet_id").orderBy("year", "month")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -181,10 +181,10 @@ def profitability_bands(master: DataFrame, width: int = DEFAULT_PARAMS.band_widt
     bands = with_price_band(master, width).groupBy("fleet_id", "price_band", "price_band_label").agg(
         F.count(F.lit(1)).alias("days"),
         F.coalesce(F.sum("is_profitable"), F.lit(0)).cast("bigint").alias("profitable_days"),
-        exact_mean("gross_profit_usd").alias("avg_profit"),
-        exact_mean("profit_margin_pct").alias("avg_margin"),
-        exact_mean("breakeven_btc_price").alias("avg_breakeven"),
-        exact_mean("roi_annualized_pct").alias("avg_roi"),
+        accurate_mean("gross_profit_usd").alias("avg_profit"),
+        accurate_mean("profit_margin_pct").alias("avg_margin"),
+        accurate_mean("breakeven_btc_price").alias("avg_breakeven"),
+        accurate_mean("roi_annualized_pct").alias("avg_roi"),
     )
     return bands.select(
         "fleet_id", "price_band", "price_band_label", "days", "profitable_days",
@@ -211,11 +211,11 @@ COST_COMPONENTS = ["electricity", "pool_fees", "other_opex"]
 def cost_breakdown(master: DataFrame) -> DataFrame:
     """Per fleet and month: rounded cost components, total and revenue, with shares of the rounded total."""
     monthly = master.groupBy("fleet_id", "month_name", "year", "month").agg(
-        exact_sum0("daily_elec_cost_usd").alias("electricity"),
-        exact_sum0("pool_fee_usd").alias("pool_fees"),
-        exact_sum0("opex_other_usd").alias("other_opex"),
-        exact_sum0("total_cost_usd").alias("total_cost"),
-        exact_sum0("daily_revenue_usd").alias("revenue"),
+        accurate_sum0("daily_elec_cost_usd").alias("electricity"),
+        accurate_sum0("pool_fee_usd").alias("pool_fees"),
+        accurate_sum0("opex_other_usd").alias("other_opex"),
+        accurate_sum0("total_cost_usd").alias("total_cost"),
+        accurate_sum0("daily_revenue_usd").alias("revenue"),
     )
     rounded = monthly.select(
         "fleet_id", "month_name",
@@ -275,9 +275,9 @@ def halving_period(params: MiningParams = DEFAULT_PARAMS) -> F.Column:
 
 def _period_means() -> list:
     return [
-        exact_mean("daily_revenue_usd").alias("avg_daily_revenue"),
-        exact_mean("total_cost_usd").alias("avg_daily_cost"),
-        exact_mean("gross_profit_usd").alias("avg_daily_profit"),
+        accurate_mean("daily_revenue_usd").alias("avg_daily_revenue"),
+        accurate_mean("total_cost_usd").alias("avg_daily_cost"),
+        accurate_mean("gross_profit_usd").alias("avg_daily_profit"),
     ]
 
 
@@ -289,12 +289,12 @@ def halving_comparison(master: DataFrame, params: MiningParams = DEFAULT_PARAMS)
     g = master.withColumn("period", halving_period(params)).groupBy("fleet_id", "period").agg(
         F.count(F.lit(1)).alias("days"),
         *_period_means(),
-        exact_mean("profit_margin_pct").alias("avg_margin_pct"),
-        exact_mean("btc_price_usd").alias("avg_btc_price"),
-        F.avg("btc_mined_daily").alias("avg_btc_mined"),
-        exact_mean("breakeven_btc_price").alias("avg_breakeven_price"),
-        F.avg("is_profitable").alias("rate"),
-        F.avg("block_reward_btc").alias("block_reward"),
+        accurate_mean("profit_margin_pct").alias("avg_margin_pct"),
+        accurate_mean("btc_price_usd").alias("avg_btc_price"),
+        accurate_mean("btc_mined_daily").alias("avg_btc_mined"),
+        accurate_mean("breakeven_btc_price").alias("avg_breakeven_price"),
+        accurate_mean("is_profitable").alias("rate"),
+        accurate_mean("block_reward_btc").alias("block_reward"),
     )
     return g.select(
         "fleet_id", "period", "days",
@@ -332,7 +332,7 @@ def band_by_halving(master: DataFrame, params: MiningParams = DEFAULT_PARAMS) ->
          .groupBy("fleet_id", "period", "price_band", "price_band_label")
          .agg(F.count(F.lit(1)).alias("days"),
               F.coalesce(F.sum("is_profitable"), F.lit(0)).cast("bigint").alias("profitable_days"),
-              exact_mean("gross_profit_usd").alias("avg_profit")))
+              accurate_mean("gross_profit_usd").alias("avg_profit")))
     return g.select(
         "fleet_id", "period", "price_band", "price_band_label", "days", "profitable_days",
         r("avg_profit", 2).alias("avg_profit"),
@@ -346,8 +346,8 @@ def reward_era_comparison(master: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         *_period_means(),
-        F.avg("btc_mined_daily").alias("avg_btc_mined"),
-        F.avg("is_profitable").alias("rate"),
+        accurate_mean("btc_mined_daily").alias("avg_btc_mined"),
+        accurate_mean("is_profitable").alias("rate"),
     )
     return g.select(
         "fleet_id", "block_reward_btc", "days", "first_date", "last_date",
@@ -406,3 +406,243 @@ def price_profit_correlation(master: DataFrame) -> DataFrame:
     raw = divide_or_null(F.col("cov"), F.col("sx") * F.col("sy"))
     corr = F.when(F.col("pairs") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
     return g.select("fleet_id", "pairs", corr.alias("correlation"))
+
+
+def _analysis_sql() -> dict[str, str]:
+    from rigledger.functions.sql_text import div0, exact_sums, nz, rnd, with_ctes
+    from rigledger.operators.economics import MASTER_FACTS_SQL
+
+    def on_master(body: str, *ctes) -> str:
+        return with_ctes(("master_facts", MASTER_FACTS_SQL), *ctes, body=body)
+
+    extremes = """
+arg_min(date, struct_pack(v := -gross_profit_usd, d := date))
+  FILTER (WHERE gross_profit_usd IS NOT NULL) AS best_day,
+max(gross_profit_usd) AS best_day_profit,
+arg_min(date, struct_pack(v := gross_profit_usd, d := date))
+  FILTER (WHERE gross_profit_usd IS NOT NULL) AS worst_day,
+min(gross_profit_usd) AS worst_day_profit,
+max(btc_price_usd) AS peak_btc_price,
+arg_min(date, struct_pack(v := -btc_price_usd, d := date))
+  FILTER (WHERE btc_price_usd IS NOT NULL) AS peak_price_date,
+min(btc_price_usd) AS lowest_btc_price,
+arg_min(date, struct_pack(v := btc_price_usd, d := date))
+  FILTER (WHERE btc_price_usd IS NOT NULL) AS lowest_price_date"""
+    sql = {}
+    sql["extreme_days"] = on_master(f"SELECT fleet_id, {extremes} FROM master_facts GROUP BY fleet_id")
+    sql["kpi_summary"] = on_master(f"""
+SELECT fleet_id, CAST(min(date) AS VARCHAR) || ' to ' || CAST(max(date) AS VARCHAR) AS period,
+       count(*) AS total_days, CAST(coalesce(sum(is_profitable), 0) AS BIGINT) AS profitable_days,
+       count(*) - CAST(coalesce(sum(is_profitable), 0) AS BIGINT) AS unprofitable_days,
+       {rnd("coalesce(sum(is_profitable), 0) / count(*) * 100", 1)} AS profitability_rate,
+       {rnd("coalesce(fsum(daily_revenue_usd), 0)", 2)} AS total_revenue_usd,
+       {rnd("coalesce(fsum(total_cost_usd), 0)", 2)} AS total_cost_usd,
+       {rnd("coalesce(fsum(gross_profit_usd), 0)", 2)} AS gross_profit_usd,
+       {rnd("coalesce(fsum(btc_mined_daily), 0)", 6)} AS total_btc_mined,
+       {rnd(div0("coalesce(fsum(gross_profit_usd), 0)", "coalesce(fsum(daily_revenue_usd), 0)")
+            + " * 100", 2)} AS avg_profit_margin_pct,
+       {rnd("(fsum(btc_price_usd) / count(btc_price_usd))", 2)} AS avg_btc_price_usd,
+       {rnd("(fsum(breakeven_btc_price) / count(breakeven_btc_price))", 2)} AS avg_breakeven_price,
+       {rnd(f"((fsum(btc_price_usd) / count(btc_price_usd)) - (fsum(breakeven_btc_price) / count(breakeven_btc_price))) / {nz('(fsum(breakeven_btc_price) / count(breakeven_btc_price))')}"
+            " * 100", 1)} AS breakeven_gap_pct,
+       {rnd("(fsum(roi_annualized_pct) / count(roi_annualized_pct))", 1)} AS avg_annualized_roi,
+       {rnd("(fsum(revenue_per_kwh) / count(revenue_per_kwh))", 4)} AS avg_revenue_per_kwh,
+       {extremes}
+FROM master_facts GROUP BY fleet_id""")
+    monthly = f"""
+SELECT fleet_id, year, month, month_name, count(*) AS days,
+       CAST(coalesce(sum(is_profitable), 0) AS BIGINT) AS profitable_days,
+       coalesce(fsum(daily_revenue_usd), 0) AS total_revenue,
+       coalesce(fsum(total_cost_usd), 0) AS total_cost,
+       coalesce(fsum(daily_elec_cost_usd), 0) AS elec_cost,
+       coalesce(fsum(pool_fee_usd), 0) AS pool_fees,
+       coalesce(fsum(opex_other_usd), 0) AS other_opex,
+       coalesce(fsum(gross_profit_usd), 0) AS gross_profit,
+       coalesce(fsum(btc_mined_daily), 0) AS btc_mined,
+       (fsum(btc_price_usd) / count(btc_price_usd)) AS avg_btc_price, max(btc_price_usd) AS max_btc_price,
+       min(btc_price_usd) AS min_btc_price, (fsum(breakeven_btc_price) / count(breakeven_btc_price)) AS avg_breakeven,
+       (fsum(fleet_hashrate_ths) / count(fleet_hashrate_ths)) AS avg_hashrate, (fsum(network_hashrate_ths) / count(network_hashrate_ths)) AS avg_difficulty,
+       (fsum(roi_annualized_pct) / count(roi_annualized_pct)) AS avg_roi, coalesce(fsum(daily_power_kwh), 0) AS total_kwh,
+       (fsum(revenue_per_kwh) / count(revenue_per_kwh)) AS avg_rev_kwh
+FROM master_facts GROUP BY fleet_id, year, month, month_name"""
+    filled = """
+SELECT *,
+  last_value(total_revenue IGNORE NULLS) OVER w AS rev_f,
+  last_value(gross_profit IGNORE NULLS) OVER w AS profit_f,
+  last_value(avg_btc_price IGNORE NULLS) OVER w AS price_f
+FROM monthly
+WINDOW w AS (PARTITION BY fleet_id ORDER BY year, month
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+    def mom(c):
+        return rnd(f"({c} / {nz(f'lag({c}) OVER (PARTITION BY fleet_id ORDER BY year, month)')} - 1)"
+                   " * 100", 1)
+
+    def running(c):
+        return rnd(f"sum({c}) OVER (PARTITION BY fleet_id ORDER BY year, month "
+                   "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)", 2)
+
+    sql["monthly_summary"] = on_master(f"""
+SELECT fleet_id, year, month, month_name, days, profitable_days,
+       {rnd("total_revenue", 2)} AS total_revenue, {rnd("total_cost", 2)} AS total_cost,
+       {rnd("elec_cost", 2)} AS elec_cost, {rnd("pool_fees", 2)} AS pool_fees, other_opex,
+       {rnd("gross_profit", 2)} AS gross_profit, {rnd("btc_mined", 6)} AS btc_mined,
+       {rnd("avg_btc_price", 2)} AS avg_btc_price, {rnd("max_btc_price", 2)} AS max_btc_price,
+       {rnd("min_btc_price", 2)} AS min_btc_price, {rnd("avg_breakeven", 2)} AS avg_breakeven,
+       avg_hashrate, avg_difficulty, {rnd("avg_roi", 1)} AS avg_roi,
+       {rnd("total_kwh", 0)} AS total_kwh, avg_rev_kwh,
+       {rnd(f"gross_profit / {nz('total_revenue')} * 100", 2)} AS profit_margin_pct,
+       {rnd("profitable_days / days * 100", 1)} AS profitability_rate_pct,
+       {rnd(f"elec_cost / {nz('total_cost')} * 100", 1)} AS elec_pct_of_cost,
+       {rnd(f"total_cost / {nz('btc_mined')}", 2)} AS cost_per_btc,
+       {rnd(f"total_revenue / {nz('btc_mined')}", 2)} AS revenue_per_btc,
+       {rnd(f"(avg_btc_price - avg_breakeven) / {nz('avg_breakeven')} * 100", 1)}
+         AS breakeven_gap_pct,
+       {mom("rev_f")} AS revenue_mom_pct, {mom("profit_f")} AS profit_mom_pct,
+       {mom("price_f")} AS price_mom_pct,
+       {running("gross_profit")} AS cumulative_profit,
+       {running("total_revenue")} AS cumulative_revenue
+FROM filled""", ("monthly", monthly), ("filled", filled))
+    band = "CAST(floor(btc_price_usd / 5000) * 5000 AS BIGINT)"
+    label = ("'$' || format('{:,}', price_band) || '–$' || format('{:,}', price_band + 5000)")
+    banded = f"""
+SELECT *, {label} AS price_band_label FROM (
+  SELECT *, {band} AS price_band FROM master_facts WHERE btc_price_usd IS NOT NULL) b"""
+    sql["profitability_bands"] = on_master(f"""
+SELECT fleet_id, price_band, price_band_label, count(*) AS days,
+       CAST(coalesce(sum(is_profitable), 0) AS BIGINT) AS profitable_days,
+       {rnd("(fsum(gross_profit_usd) / count(gross_profit_usd))", 2)} AS avg_profit,
+       {rnd("(fsum(profit_margin_pct) / count(profit_margin_pct))", 2)} AS avg_margin,
+       {rnd("(fsum(breakeven_btc_price) / count(breakeven_btc_price))", 2)} AS avg_breakeven,
+       {rnd("(fsum(roi_annualized_pct) / count(roi_annualized_pct))", 1)} AS avg_roi,
+       {rnd("coalesce(sum(is_profitable), 0) / count(*) * 100", 1)} AS profitability_rate_pct
+FROM banded GROUP BY fleet_id, price_band, price_band_label""", ("banded", banded))
+    sql["top_price_bands"] = with_ctes(("bands", sql["profitability_bands"]), body="""
+SELECT fleet_id, CAST(rank AS INTEGER) AS rank, price_band, price_band_label, avg_profit,
+       avg_margin, profitability_rate_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY fleet_id
+        ORDER BY avg_profit DESC NULLS LAST, price_band) AS rank FROM bands) b
+WHERE rank <= 3""")
+    costs = f"""
+SELECT fleet_id, month_name, {rnd("coalesce(fsum(daily_elec_cost_usd), 0)", 2)} AS electricity,
+       {rnd("coalesce(fsum(pool_fee_usd), 0)", 2)} AS pool_fees,
+       {rnd("coalesce(fsum(opex_other_usd), 0)", 2)} AS other_opex,
+       {rnd("coalesce(fsum(total_cost_usd), 0)", 2)} AS total_cost,
+       {rnd("coalesce(fsum(daily_revenue_usd), 0)", 2)} AS revenue,
+       min(year) AS year, min(month) AS month
+FROM master_facts GROUP BY fleet_id, month_name"""
+    sql["cost_breakdown"] = on_master(f"""
+SELECT *, {rnd(f"electricity / {nz('total_cost')} * 100", 1)} AS elec_pct,
+       {rnd(f"pool_fees / {nz('total_cost')} * 100", 1)} AS pool_pct,
+       {rnd(f"other_opex / {nz('total_cost')} * 100", 1)} AS other_pct
+FROM costs""", ("costs", costs))
+    sql["cost_breakdown_long"] = on_master("""
+SELECT fleet_id, month_name, year, month, 'electricity' AS cost_type, electricity AS amount_usd
+FROM costs
+UNION ALL SELECT fleet_id, month_name, year, month, 'pool_fees', pool_fees FROM costs
+UNION ALL SELECT fleet_id, month_name, year, month, 'other_opex', other_opex FROM costs""",
+                                           ("costs", costs))
+    base = """
+SELECT fleet_id, difficulty AS b_diff, network_hashrate_ths AS b_hash,
+       daily_revenue_usd AS b_rev, btc_price_usd AS b_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY fleet_id
+            ORDER BY date, difficulty, network_hashrate_ths) AS rn FROM master_facts) m
+WHERE rn = 1"""
+    idx = f"""
+SELECT m.fleet_id, date, btc_price_usd, difficulty, network_hashrate_ths,
+       {rnd(f"difficulty / {nz('b_diff')} * 100", 2)} AS difficulty_index,
+       {rnd(f"network_hashrate_ths / {nz('b_hash')} * 100", 2)} AS hashrate_index,
+       {rnd(f"daily_revenue_usd / {nz('b_rev')} * 100", 2)} AS revenue_index,
+       {rnd(f"btc_price_usd / {nz('b_price')} * 100", 2)} AS revenue_vs_price,
+       {rnd(f"btc_mined_daily / {nz('fleet_hashrate_ths')}", 10)} AS btc_per_ths,
+       btc_mined_daily, daily_revenue_usd
+FROM master_facts m JOIN base b ON m.fleet_id = b.fleet_id"""
+    sql["difficulty_impact"] = on_master(f"""
+SELECT fleet_id, date, btc_price_usd, difficulty, network_hashrate_ths, difficulty_index,
+       hashrate_index, revenue_index, revenue_vs_price,
+       {rnd("revenue_index - revenue_vs_price", 2)} AS difficulty_drag,
+       btc_per_ths, btc_mined_daily, daily_revenue_usd
+FROM idx""", ("base", base), ("idx", idx))
+    period = (f"CASE WHEN date < DATE '2024-04-20' THEN '{PRE_HALVING}' "
+              f"ELSE '{POST_HALVING}' END")
+    sql["halving_comparison"] = on_master(f"""
+SELECT fleet_id, {period} AS period, count(*) AS days,
+       {rnd("(fsum(daily_revenue_usd) / count(daily_revenue_usd))", 2)} AS avg_daily_revenue,
+       {rnd("(fsum(total_cost_usd) / count(total_cost_usd))", 2)} AS avg_daily_cost,
+       {rnd("(fsum(gross_profit_usd) / count(gross_profit_usd))", 2)} AS avg_daily_profit,
+       {rnd("(fsum(profit_margin_pct) / count(profit_margin_pct))", 2)} AS avg_margin_pct,
+       {rnd("(fsum(btc_price_usd) / count(btc_price_usd))", 2)} AS avg_btc_price,
+       {rnd("(fsum(btc_mined_daily) / count(btc_mined_daily))", 6)} AS avg_btc_mined,
+       {rnd("(fsum(breakeven_btc_price) / count(breakeven_btc_price))", 2)} AS avg_breakeven_price,
+       {rnd("(fsum(is_profitable) / count(is_profitable)) * 100", 1)} AS profitability_rate,
+       {rnd("(fsum(block_reward_btc) / count(block_reward_btc))", 4)} AS block_reward
+FROM master_facts GROUP BY fleet_id, {period}""")
+    sql["halving_revenue_change"] = with_ctes(("h", sql["halving_comparison"]), body=f"""
+SELECT fleet_id, pre_revenue, post_revenue,
+       {rnd(f"(post_revenue - pre_revenue) / {nz('pre_revenue')} * 100", 1)} AS revenue_change_pct
+FROM (SELECT fleet_id,
+        max(avg_daily_revenue) FILTER (WHERE period = '{PRE_HALVING}') AS pre_revenue,
+        max(avg_daily_revenue) FILTER (WHERE period = '{POST_HALVING}') AS post_revenue,
+        count(*) FILTER (WHERE period = '{PRE_HALVING}') AS n_pre,
+        count(*) FILTER (WHERE period = '{POST_HALVING}') AS n_post
+      FROM h GROUP BY fleet_id) x
+WHERE n_pre > 0 AND n_post > 0""")
+    sql["band_by_halving"] = on_master(f"""
+SELECT fleet_id, {period} AS period, price_band, price_band_label, count(*) AS days,
+       CAST(coalesce(sum(is_profitable), 0) AS BIGINT) AS profitable_days,
+       {rnd("(fsum(gross_profit_usd) / count(gross_profit_usd))", 2)} AS avg_profit,
+       {rnd("coalesce(sum(is_profitable), 0) / count(*) * 100", 1)} AS profitability_rate_pct
+FROM banded GROUP BY fleet_id, {period}, price_band, price_band_label""", ("banded", banded))
+    sql["reward_era_comparison"] = on_master(f"""
+SELECT fleet_id, block_reward_btc, count(*) AS days, min(date) AS first_date,
+       max(date) AS last_date, {rnd("(fsum(daily_revenue_usd) / count(daily_revenue_usd))", 2)} AS avg_daily_revenue,
+       {rnd("(fsum(total_cost_usd) / count(total_cost_usd))", 2)} AS avg_daily_cost,
+       {rnd("(fsum(gross_profit_usd) / count(gross_profit_usd))", 2)} AS avg_daily_profit,
+       {rnd("(fsum(btc_mined_daily) / count(btc_mined_daily))", 6)} AS avg_btc_mined,
+       {rnd("(fsum(is_profitable) / count(is_profitable)) * 100", 1)} AS profitability_rate
+FROM master_facts GROUP BY fleet_id, block_reward_btc""")
+    sql["latest_days"] = on_master("""
+SELECT fleet_id, CAST(rank AS INTEGER) AS rank, date, btc_price_usd, daily_revenue_usd,
+       total_cost_usd, gross_profit_usd, breakeven_btc_price
+FROM (SELECT *, row_number() OVER (PARTITION BY fleet_id
+        ORDER BY date DESC, gross_profit_usd DESC NULLS LAST, daily_revenue_usd DESC NULLS LAST)
+        AS rank FROM master_facts) m
+WHERE rank <= 5""")
+    sql["fleet_profit_top"] = with_ctes(("k", sql["kpi_summary"]), body="""
+SELECT CAST(rank AS INTEGER) AS rank, fleet_id, gross_profit_usd, total_revenue_usd,
+       avg_profit_margin_pct, total_days
+FROM (SELECT *, row_number() OVER (ORDER BY gross_profit_usd DESC, fleet_id) AS rank FROM k) x
+WHERE rank <= 10""")
+    sql["price_vs_breakeven_daily"] = on_master("""
+SELECT fleet_id, date, btc_price_usd, breakeven_btc_price, btc_premium_pct,
+       btc_price_usd - breakeven_btc_price AS cushion_usd,
+       btc_price_usd - breakeven_btc_price > 0 AS above_breakeven
+FROM master_facts""")
+    sql["price_profit_correlation"] = on_master(f"""
+SELECT fleet_id, count(*) AS pairs,
+       CASE WHEN count(*) >= 2 THEN greatest(-1.0, least(1.0,
+         covar_samp(btc_price_usd, gross_profit_usd)
+         / {nz("stddev_samp(btc_price_usd) * stddev_samp(gross_profit_usd)")})) END AS correlation
+FROM master_facts WHERE btc_price_usd IS NOT NULL AND gross_profit_usd IS NOT NULL
+GROUP BY fleet_id""")
+    return {name: exact_sums(text) for name, text in sql.items()}
+
+
+ANALYSIS_SQL = _analysis_sql()
+# Each analysis stated in DuckDB SQL over the landed tables.
+KPI_SUMMARY_SQL = ANALYSIS_SQL["kpi_summary"]
+EXTREME_DAYS_SQL = ANALYSIS_SQL["extreme_days"]
+MONTHLY_SUMMARY_SQL = ANALYSIS_SQL["monthly_summary"]
+PROFITABILITY_BANDS_SQL = ANALYSIS_SQL["profitability_bands"]
+TOP_PRICE_BANDS_SQL = ANALYSIS_SQL["top_price_bands"]
+COST_BREAKDOWN_SQL = ANALYSIS_SQL["cost_breakdown"]
+COST_BREAKDOWN_LONG_SQL = ANALYSIS_SQL["cost_breakdown_long"]
+DIFFICULTY_IMPACT_SQL = ANALYSIS_SQL["difficulty_impact"]
+HALVING_COMPARISON_SQL = ANALYSIS_SQL["halving_comparison"]
+HALVING_REVENUE_CHANGE_SQL = ANALYSIS_SQL["halving_revenue_change"]
+BAND_BY_HALVING_SQL = ANALYSIS_SQL["band_by_halving"]
+REWARD_ERA_COMPARISON_SQL = ANALYSIS_SQL["reward_era_comparison"]
+LATEST_DAYS_SQL = ANALYSIS_SQL["latest_days"]
+FLEET_PROFIT_TOP_SQL = ANALYSIS_SQL["fleet_profit_top"]
+PRICE_VS_BREAKEVEN_DAILY_SQL = ANALYSIS_SQL["price_vs_breakeven_daily"]
+PRICE_PROFIT_CORRELATION_SQL = ANALYSIS_SQL["price_profit_correlation"]

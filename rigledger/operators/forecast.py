@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigledger.operators.aggregates import exact_sum
 
 
 def revenue_forecast(master: DataFrame, horizon_days: int = 90) -> DataFrame:
     daily = (master.groupBy("fleet_id", "date")
-             .agg(exact_sum("daily_revenue_usd").alias("revenue"))
+             .agg(F.sum("daily_revenue_usd").alias("revenue"))
              .filter(F.col("revenue").isNotNull())
              .withColumn("x", F.unix_date("date").cast("double")))
     fit = daily.groupBy("fleet_id").agg(

@@ -16,25 +16,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigledger.functions import divide_or_zero
-from rigledger.operators.aggregates import exact_sum
+from rigledger.operators.aggregates import accurate_mean, accurate_sum
 
-# Base measures: aggregates straight over fact rows.  Sums of columns that
-# are already rounded to cents are added exactly.
+# Base measures: aggregates straight over fact rows.
 BASE_MEASURES: dict[str, Column] = {
-    "total_revenue": exact_sum("daily_revenue_usd"),
-    "total_cost": exact_sum("total_cost_usd"),
-    "total_btc_mined": F.sum("btc_mined_daily"),
+    "total_revenue": accurate_sum("daily_revenue_usd"),
+    "total_cost": accurate_sum("total_cost_usd"),
+    "total_btc_mined": accurate_sum("btc_mined_daily"),
     "profitable_days": F.nullif(F.count_if(F.col("is_profitable") == 1), F.lit(0)),
-    "avg_btc_price": F.avg("btc_price_usd"),
-    "avg_breakeven_price": F.avg("breakeven_btc_price"),
-    "annualized_roi_pct": F.avg("roi_annualized_pct"),
-    "profit_margin_pct": F.avg("profit_margin_pct"),
-    "total_electricity_cost": exact_sum("daily_elec_cost_usd"),
-    "total_pool_fees": exact_sum("pool_fee_usd"),
-    "total_other_opex": exact_sum("opex_other_usd"),
-    "avg_daily_kwh": F.avg("daily_power_kwh"),
-    "avg_electricity_rate": F.avg("avg_elec_cost_kwh"),
-    "revenue_per_kwh": F.avg("revenue_per_kwh"),
+    "avg_btc_price": accurate_mean("btc_price_usd"),
+    "avg_breakeven_price": accurate_mean("breakeven_btc_price"),
+    "annualized_roi_pct": accurate_mean("roi_annualized_pct"),
+    "profit_margin_pct": accurate_mean("profit_margin_pct"),
+    "total_electricity_cost": accurate_sum("daily_elec_cost_usd"),
+    "total_pool_fees": accurate_sum("pool_fee_usd"),
+    "total_other_opex": accurate_sum("opex_other_usd"),
+    "avg_daily_kwh": accurate_mean("daily_power_kwh"),
+    "avg_electricity_rate": accurate_mean("avg_elec_cost_kwh"),
+    "revenue_per_kwh": accurate_mean("revenue_per_kwh"),
 }
 
 # Derived measures: expressions over base measures, with the base measures
@@ -122,15 +121,15 @@ def _period_totals(master: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Revenue and cost per fleet and period, with the last fact date of the period."""
     return master.groupBy("fleet_id", *keys).agg(
         F.max("date").alias("last_date"),
-        F.coalesce(exact_sum("daily_revenue_usd"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(exact_sum("total_cost_usd"), F.lit(0.0)).alias("cost"),
-        exact_sum("daily_revenue_usd").alias("total_revenue"))
+        F.coalesce(accurate_sum("daily_revenue_usd"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(accurate_sum("total_cost_usd"), F.lit(0.0)).alias("cost"),
+        accurate_sum("daily_revenue_usd").alias("total_revenue"))
 
 
 def _running_profit(order: Sequence[str]) -> Column:
     w = (Window.partitionBy("fleet_id").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return F.sum("revenue").over(w) - F.sum("cost").over(w)
+    return accurate_sum("revenue").over(w) - accurate_sum("cost").over(w)
 
 
 def cumulative_profit_measure(master: DataFrame) -> DataFrame:
@@ -179,8 +178,8 @@ def moving_average_measures(master: DataFrame, days: int = 30) -> DataFrame:
     w = (Window.partitionBy("fleet_id").orderBy(F.unix_date("date"))
          .rangeBetween(-(days - 1), 0))
     return d.select("fleet_id", "date",
-                    F.avg("total_revenue").over(w).alias("revenue_30d_ma"),
-                    F.avg("gross_profit").over(w).alias("profit_30d_ma"))
+                    accurate_mean("total_revenue").over(w).alias("revenue_30d_ma"),
+                    accurate_mean("gross_profit").over(w).alias("profit_30d_ma"))
 
 
 def daily_trend_measures(master: DataFrame, days: int = 30) -> DataFrame:
@@ -189,19 +188,19 @@ def daily_trend_measures(master: DataFrame, days: int = 30) -> DataFrame:
     w = (Window.partitionBy("fleet_id").orderBy(F.unix_date("date"))
          .rangeBetween(-(days - 1), 0))
     return d.select("fleet_id", "date", "total_revenue", "gross_profit",
-                    F.avg("total_revenue").over(w).alias("revenue_30d_ma"),
-                    F.avg("gross_profit").over(w).alias("profit_30d_ma"),
+                    accurate_mean("total_revenue").over(w).alias("revenue_30d_ma"),
+                    accurate_mean("gross_profit").over(w).alias("profit_30d_ma"),
                     _running_profit(["date"]).alias("cumulative_profit"))
 
 
 def profitability_cards_by_quarter(master: DataFrame) -> DataFrame:
     """Per fleet and quarter: running profit to quarter end, mean break-even, gap and ROI."""
     q = master.groupBy("fleet_id", "quarter").agg(
-        F.coalesce(exact_sum("daily_revenue_usd"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(exact_sum("total_cost_usd"), F.lit(0.0)).alias("cost"),
-        F.avg("btc_price_usd").alias("avg_btc_price"),
-        F.avg("breakeven_btc_price").alias("avg_breakeven_price"),
-        F.avg("roi_annualized_pct").alias("annualized_roi_pct"))
+        F.coalesce(accurate_sum("daily_revenue_usd"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(accurate_sum("total_cost_usd"), F.lit(0.0)).alias("cost"),
+        accurate_mean("btc_price_usd").alias("avg_btc_price"),
+        accurate_mean("breakeven_btc_price").alias("avg_breakeven_price"),
+        accurate_mean("roi_annualized_pct").alias("annualized_roi_pct"))
     return q.select(
         "fleet_id", "quarter",
         _running_profit(["quarter"]).alias("cumulative_profit"),
@@ -214,10 +213,10 @@ def profitability_cards_by_quarter(master: DataFrame) -> DataFrame:
 def cost_mix(master: DataFrame) -> DataFrame:
     """Whole-period amount and share of total cost of each cost component, per fleet."""
     g = master.groupBy("fleet_id").agg(
-        exact_sum("daily_elec_cost_usd").alias("electricity"),
-        exact_sum("pool_fee_usd").alias("pool_fees"),
-        exact_sum("opex_other_usd").alias("other_opex"),
-        exact_sum("total_cost_usd").alias("total"))
+        accurate_sum("daily_elec_cost_usd").alias("electricity"),
+        accurate_sum("pool_fee_usd").alias("pool_fees"),
+        accurate_sum("opex_other_usd").alias("other_opex"),
+        accurate_sum("total_cost_usd").alias("total"))
     long = g.unpivot(["fleet_id", "total"], ["electricity", "pool_fees", "other_opex"],
                      "cost_type", "amount_usd")
     return long.select("fleet_id", "cost_type", "amount_usd",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rigledger.config import DEFAULT_PARAMS, MiningParams
 from rigledger.functions import divide_or_zero, round_half_away, round_half_even
+from rigledger.operators.aggregates import accurate_mean
 
 # Sensitivity grid of the analysis: coin prices 20,000 to 100,000 by 5,000 and
 # tariffs in USD per kWh.
@@ -44,8 +45,8 @@ BREAKEVEN_COST_FACTOR = 1.07
 
 def scenario_means(master: DataFrame, by: Sequence[str] = ("fleet_id",)) -> DataFrame:
     """B = mean btc_mined_daily and K = mean daily_power_kwh per group."""
-    return master.groupBy(*by).agg(F.avg("btc_mined_daily").alias("B"),
-                                   F.avg("daily_power_kwh").alias("K"))
+    return master.groupBy(*by).agg(accurate_mean("btc_mined_daily").alias("B"),
+                                   accurate_mean("daily_power_kwh").alias("K"))
 
 
 def _series(lo: int, hi: int, step: int) -> Column:
