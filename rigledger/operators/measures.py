@@ -129,7 +129,7 @@ def _period_totals(master: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _running_profit(order: Sequence[str]) -> Column:
     w = (Window.partitionBy("fleet_id").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return accurate_sum("revenue").over(w) - accurate_sum("cost").over(w)
+    return F.sum("revenue").over(w) - F.sum("cost").over(w)
 
 
 def cumulative_profit_measure(master: DataFrame) -> DataFrame:
@@ -178,8 +178,8 @@ def moving_average_measures(master: DataFrame, days: int = 30) -> DataFrame:
     w = (Window.partitionBy("fleet_id").orderBy(F.unix_date("date"))
          .rangeBetween(-(days - 1), 0))
     return d.select("fleet_id", "date",
-                    accurate_mean("total_revenue").over(w).alias("revenue_30d_ma"),
-                    accurate_mean("gross_profit").over(w).alias("profit_30d_ma"))
+                    F.avg("total_revenue").over(w).alias("revenue_30d_ma"),
+                    F.avg("gross_profit").over(w).alias("profit_30d_ma"))
 
 
 def daily_trend_measures(master: DataFrame, days: int = 30) -> DataFrame:
@@ -188,8 +188,8 @@ def daily_trend_measures(master: DataFrame, days: int = 30) -> DataFrame:
     w = (Window.partitionBy("fleet_id").orderBy(F.unix_date("date"))
          .rangeBetween(-(days - 1), 0))
     return d.select("fleet_id", "date", "total_revenue", "gross_profit",
-                    accurate_mean("total_revenue").over(w).alias("revenue_30d_ma"),
-                    accurate_mean("gross_profit").over(w).alias("profit_30d_ma"),
+                    F.avg("total_revenue").over(w).alias("revenue_30d_ma"),
+                    F.avg("gross_profit").over(w).alias("profit_30d_ma"),
                     _running_profit(["date"]).alias("cumulative_profit"))
 
 
@@ -222,3 +222,119 @@ def cost_mix(master: DataFrame) -> DataFrame:
     return long.select("fleet_id", "cost_type", "amount_usd",
                        (divide_or_zero(F.col("amount_usd"), F.col("total")) * 100.0)
                        .alias("share_pct"))
+
+
+def _measure_sql() -> dict[str, str]:
+    from rigledger.functions.sql_text import div0, exact_sums, with_ctes
+    from rigledger.operators.economics import MASTER_FACTS_SQL
+
+    def on_master(body: str, *ctes) -> str:
+        return exact_sums(with_ctes(("master_facts", MASTER_FACTS_SQL), *ctes, body=body))
+
+    avg = "(fsum({0}) / count({0}))".format
+    overview = f"""
+fsum(daily_revenue_usd) AS total_revenue, fsum(total_cost_usd) AS total_cost,
+fsum(daily_revenue_usd) - fsum(total_cost_usd) AS gross_profit,
+{div0("fsum(daily_revenue_usd) - fsum(total_cost_usd)", "fsum(daily_revenue_usd)")} * 100
+  AS overall_margin_pct,
+fsum(btc_mined_daily) AS total_btc_mined,
+NULLIF(count(*) FILTER (WHERE is_profitable = 1), 0) AS profitable_days,
+{avg("btc_price_usd")} AS avg_btc_price, {avg("breakeven_btc_price")} AS avg_breakeven_price,
+{div0(avg("btc_price_usd") + " - " + avg("breakeven_btc_price"), avg("breakeven_btc_price"))}
+  * 100 AS breakeven_gap_pct,
+{avg("roi_annualized_pct")} AS annualized_roi_pct, {avg("profit_margin_pct")} AS profit_margin_pct"""
+    sql = {
+        "overview_cards": on_master(f"SELECT fleet_id, {overview} FROM master_facts GROUP BY fleet_id"),
+        "overview_cards_by_year": on_master(
+            f"SELECT fleet_id, year, {overview} FROM master_facts GROUP BY fleet_id, year"),
+        "cost_measures": on_master(f"""
+SELECT fleet_id, fsum(daily_elec_cost_usd) AS total_electricity_cost,
+       fsum(pool_fee_usd) AS total_pool_fees, fsum(opex_other_usd) AS total_other_opex,
+       {div0("fsum(daily_elec_cost_usd)", "fsum(total_cost_usd)")} * 100 AS electricity_pct_of_cost,
+       {div0("fsum(total_cost_usd)", "fsum(btc_mined_daily)")} AS cost_per_btc_mined,
+       {avg("daily_power_kwh")} AS avg_daily_kwh, {avg("avg_elec_cost_kwh")} AS avg_electricity_rate,
+       {avg("revenue_per_kwh")} AS revenue_per_kwh
+FROM master_facts GROUP BY fleet_id"""),
+        "measure_matrix": on_master(f"""
+SELECT fleet_id,
+       CASE WHEN GROUPING(month) = 0 THEN 'month' WHEN GROUPING(year) = 0 THEN 'year'
+            ELSE 'total' END AS level,
+       year, month, month_name, fsum(daily_revenue_usd) AS total_revenue,
+       fsum(total_cost_usd) AS total_cost,
+       fsum(daily_revenue_usd) - fsum(total_cost_usd) AS gross_profit,
+       {avg("profit_margin_pct")} AS profit_margin_pct
+FROM master_facts
+GROUP BY GROUPING SETS ((fleet_id, year, month, month_name), (fleet_id, year), (fleet_id))"""),
+    }
+    periods = """
+SELECT fleet_id, year, month, max(date) AS last_date,
+       coalesce(fsum(daily_revenue_usd), 0) AS revenue, coalesce(fsum(total_cost_usd), 0) AS cost,
+       fsum(daily_revenue_usd) AS total_revenue, year * 12 + month - 1 AS month_index
+FROM master_facts GROUP BY fleet_id, year, month"""
+    running = ("(sum(revenue) OVER w - sum(cost) OVER w)")
+    sql["cumulative_profit_measure"] = on_master(f"""
+SELECT fleet_id, year, month, last_date, {running} AS cumulative_profit FROM periods
+WINDOW w AS (PARTITION BY fleet_id ORDER BY year, month
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""", ("periods", periods))
+    for name, back, col in (("revenue_mom_measure", 1, "revenue_mom_pct"),
+                            ("revenue_yoy_measure", 12, "revenue_yoy_pct")):
+        sql[name] = on_master(f"""
+SELECT c.fleet_id, c.year, c.month, c.total_revenue, p.total_revenue AS prior_revenue,
+       {div0("c.total_revenue - p.total_revenue", "p.total_revenue")} * 100 AS {col}
+FROM periods c LEFT JOIN periods p
+  ON c.fleet_id = p.fleet_id AND p.month_index = c.month_index - {back}""", ("periods", periods))
+    daily = """
+SELECT fleet_id, date, fsum(daily_revenue_usd) AS total_revenue,
+       fsum(daily_revenue_usd) - coalesce(fsum(total_cost_usd), 0) AS gross_profit,
+       coalesce(fsum(daily_revenue_usd), 0) AS revenue, coalesce(fsum(total_cost_usd), 0) AS cost
+FROM master_facts GROUP BY fleet_id, date"""
+    ma = """
+WINDOW m AS (PARTITION BY fleet_id ORDER BY date
+             RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW),
+       w AS (PARTITION BY fleet_id ORDER BY date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+    sql["moving_average_measures"] = on_master(f"""
+SELECT fleet_id, date, avg(total_revenue) OVER m AS revenue_30d_ma,
+       avg(gross_profit) OVER m AS profit_30d_ma FROM daily {ma}""", ("daily", daily))
+    sql["daily_trend_measures"] = on_master(f"""
+SELECT fleet_id, date, total_revenue, gross_profit, avg(total_revenue) OVER m AS revenue_30d_ma,
+       avg(gross_profit) OVER m AS profit_30d_ma, {running} AS cumulative_profit
+FROM daily {ma}""", ("daily", daily))
+    quarters = f"""
+SELECT fleet_id, quarter, coalesce(fsum(daily_revenue_usd), 0) AS revenue,
+       coalesce(fsum(total_cost_usd), 0) AS cost, {avg("btc_price_usd")} AS avg_btc_price,
+       {avg("breakeven_btc_price")} AS avg_breakeven_price,
+       {avg("roi_annualized_pct")} AS annualized_roi_pct
+FROM master_facts GROUP BY fleet_id, quarter"""
+    sql["profitability_cards_by_quarter"] = on_master(f"""
+SELECT fleet_id, quarter, {running} AS cumulative_profit, avg_breakeven_price,
+       {div0("avg_btc_price - avg_breakeven_price", "avg_breakeven_price")} * 100
+         AS breakeven_gap_pct, annualized_roi_pct
+FROM quarters
+WINDOW w AS (PARTITION BY fleet_id ORDER BY quarter
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""", ("quarters", quarters))
+    mix = """
+SELECT fleet_id, fsum(daily_elec_cost_usd) AS electricity, fsum(pool_fee_usd) AS pool_fees,
+       fsum(opex_other_usd) AS other_opex, fsum(total_cost_usd) AS total
+FROM master_facts GROUP BY fleet_id"""
+    sql["cost_mix"] = on_master(f"""
+SELECT fleet_id, cost_type, amount_usd, {div0("amount_usd", "total")} * 100 AS share_pct FROM (
+  SELECT fleet_id, 'electricity' AS cost_type, electricity AS amount_usd, total FROM mix
+  UNION ALL SELECT fleet_id, 'pool_fees', pool_fees, total FROM mix
+  UNION ALL SELECT fleet_id, 'other_opex', other_opex, total FROM mix) x""", ("mix", mix))
+    return sql
+
+
+MEASURE_SQL = _measure_sql()
+# Each dashboard measure table stated in DuckDB SQL over the landed tables.
+OVERVIEW_CARDS_SQL = MEASURE_SQL["overview_cards"]
+OVERVIEW_CARDS_BY_YEAR_SQL = MEASURE_SQL["overview_cards_by_year"]
+COST_MEASURES_SQL = MEASURE_SQL["cost_measures"]
+MEASURE_MATRIX_SQL = MEASURE_SQL["measure_matrix"]
+CUMULATIVE_PROFIT_MEASURE_SQL = MEASURE_SQL["cumulative_profit_measure"]
+REVENUE_MOM_MEASURE_SQL = MEASURE_SQL["revenue_mom_measure"]
+REVENUE_YOY_MEASURE_SQL = MEASURE_SQL["revenue_yoy_measure"]
+MOVING_AVERAGE_MEASURES_SQL = MEASURE_SQL["moving_average_measures"]
+DAILY_TREND_MEASURES_SQL = MEASURE_SQL["daily_trend_measures"]
+PROFITABILITY_CARDS_BY_QUARTER_SQL = MEASURE_SQL["profitability_cards_by_quarter"]
+COST_MIX_SQL = MEASURE_SQL["cost_mix"]

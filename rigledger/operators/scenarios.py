@@ -165,3 +165,77 @@ def named_scenarios(master: DataFrame, params: MiningParams = DEFAULT_PARAMS) ->
         round_half_away(price * F.col("B"), 2).alias("scenario_revenue"),
         profit.alias("scenario_profit"),
         (profit * 365.0).alias("scenario_annual"))
+
+
+def _scenario_sql() -> dict[str, str]:
+    from rigledger.functions.sql_text import div0, exact_sums, rnd, with_ctes
+    from rigledger.operators.economics import MASTER_FACTS_SQL
+
+    means = """
+SELECT fleet_id, fsum(btc_mined_daily) / count(btc_mined_daily) AS B,
+       fsum(daily_power_kwh) / count(daily_power_kwh) AS K
+FROM master_facts GROUP BY fleet_id"""
+    year_means = means.replace("fleet_id,", "fleet_id, year,", 1).replace(
+        "GROUP BY fleet_id", "GROUP BY fleet_id, year")
+
+    def on_means(body: str, m: str = means) -> str:
+        return exact_sums(with_ctes(("master_facts", MASTER_FACTS_SQL), ("means", m), body=body))
+
+    def cols(price: str, rate: str) -> str:
+        rev = f"({price} * B)"
+        elec = f"(K * ({rate} / 1e2))"
+        profit = f"({rev} - {elec} - {rev} * 2e-2 - {rev} * 5e-2)"
+        return (f"{rev} AS scenario_daily_revenue, {elec} AS scenario_elec_cost, "
+                f"{profit} AS scenario_daily_profit, {div0(profit, rev)} * 100 AS scenario_margin_pct, "
+                f"{div0(elec + ' * 1.07e0', 'B')} AS scenario_breakeven_price, "
+                f"{profit} * 365 AS scenario_annual_profit")
+
+    sql = {}
+    rev, cost = "(btc_price * B)", "(K * electricity_cost_kwh + (btc_price * B) * 2e-2 + (btc_price * B) * 5e-2)"
+    profit = f"({rev} - {cost})"
+    sql["breakeven_sensitivity"] = on_means(f"""
+SELECT fleet_id, CAST(btc_price AS BIGINT) AS btc_price, electricity_cost_kwh,
+       {rnd(rev, 2)} AS daily_revenue, {rnd(cost, 2)} AS daily_cost, {rnd(profit, 2)} AS daily_profit,
+       {rnd(div0(profit, rev) + " * 100", 1)} AS margin_pct, {rnd(div0(cost, "B"), 2)} AS breakeven_price,
+       CAST(CASE WHEN {profit} > 0 THEN 1 ELSE 0 END AS INTEGER) AS is_profitable
+FROM means, (SELECT unnest(range(20000, 100001, 5000)) AS btc_price) p,
+     (SELECT unnest([3e-2, 4e-2, 5e-2, 6e-2, 7e-2, 8e-2, 9e-2, 1e-1]) AS electricity_cost_kwh) t""")
+    sql["scenario_what_if"] = on_means(f"""
+SELECT fleet_id, CAST(btc_price AS INTEGER) AS btc_price, CAST(rate_cents AS INTEGER) AS rate_cents,
+       {cols("btc_price", "rate_cents")}
+FROM means, (SELECT unnest(range(10000, 100001, 1000)) AS btc_price) p,
+     (SELECT unnest(range(2, 13)) AS rate_cents) r""")
+    sql["scenario_by_year"] = on_means(f"""
+SELECT fleet_id, year, {cols("30000", "5")} FROM means""", year_means)
+    sql["scenario_compare"] = on_means(f"""
+SELECT fleet_id, category, sort_order,
+       CASE category WHEN 'Revenue' THEN scenario_daily_revenue WHEN 'Cost' THEN scenario_elec_cost
+                     WHEN 'Profit' THEN scenario_daily_profit END AS scenario_bar_value
+FROM (SELECT fleet_id, {cols("30000", "5")} FROM means) s,
+     (VALUES ('Revenue', 1), ('Cost', 2), ('Profit', 3)) c(category, sort_order)""")
+    p = "(btc_price * B - K * (rate_cents / 1e2) - btc_price * B * 2e-2 - btc_price * B * 5e-2)"
+    sql["profit_at_price"] = on_means(f"""
+SELECT fleet_id, CAST(btc_price AS INTEGER) AS btc_price, CAST(rate_cents AS INTEGER) AS rate_cents,
+       {p} AS profit_at_price
+FROM means, (SELECT unnest(range(10000, 100001, 5000)) AS btc_price) p,
+     (SELECT unnest(range(2, 13)) AS rate_cents) r""")
+    sql["named_scenarios"] = on_means(f"""
+SELECT fleet_id, scenario, CAST(btc_price AS INTEGER) AS btc_price,
+       CAST(sort_order AS INTEGER) AS sort_order, CAST(rate_cents AS INTEGER) AS rate_cents,
+       round(CAST(btc_price * B AS DECIMAL(38, 10)), 2)::DOUBLE AS scenario_revenue,
+       round(CAST({p} AS DECIMAL(38, 10)), 2)::DOUBLE AS scenario_profit,
+       round(CAST({p} AS DECIMAL(38, 10)), 2)::DOUBLE * 365 AS scenario_annual
+FROM means, (VALUES ('Bear Market', 20000, 1), ('Base Case', 40000, 2),
+                    ('Bull Market', 80000, 3)) s(scenario, btc_price, sort_order),
+     (SELECT unnest(range(2, 13)) AS rate_cents) r""")
+    return sql
+
+
+SCENARIO_SQL = _scenario_sql()
+# Each what-if table stated in DuckDB SQL over the landed tables.
+BREAKEVEN_SENSITIVITY_SQL = SCENARIO_SQL["breakeven_sensitivity"]
+SCENARIO_WHAT_IF_SQL = SCENARIO_SQL["scenario_what_if"]
+SCENARIO_BY_YEAR_SQL = SCENARIO_SQL["scenario_by_year"]
+SCENARIO_COMPARE_SQL = SCENARIO_SQL["scenario_compare"]
+PROFIT_AT_PRICE_SQL = SCENARIO_SQL["profit_at_price"]
+NAMED_SCENARIOS_SQL = SCENARIO_SQL["named_scenarios"]
