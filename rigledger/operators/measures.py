@@ -18,62 +18,73 @@ from pyspark.sql import functions as F
 from rigledger.functions import divide_or_zero
 from rigledger.operators.aggregates import accurate_mean, accurate_sum
 
-# Base measures: aggregates straight over fact rows.
-BASE_MEASURES: dict[str, Column] = {
-    "total_revenue": accurate_sum("daily_revenue_usd"),
-    "total_cost": accurate_sum("total_cost_usd"),
-    "total_btc_mined": accurate_sum("btc_mined_daily"),
-    "profitable_days": F.nullif(F.count_if(F.col("is_profitable") == 1), F.lit(0)),
-    "avg_btc_price": accurate_mean("btc_price_usd"),
-    "avg_breakeven_price": accurate_mean("breakeven_btc_price"),
-    "annualized_roi_pct": accurate_mean("roi_annualized_pct"),
-    "profit_margin_pct": accurate_mean("profit_margin_pct"),
-    "total_electricity_cost": accurate_sum("daily_elec_cost_usd"),
-    "total_pool_fees": accurate_sum("pool_fee_usd"),
-    "total_other_opex": accurate_sum("opex_other_usd"),
-    "avg_daily_kwh": accurate_mean("daily_power_kwh"),
-    "avg_electricity_rate": accurate_mean("avg_elec_cost_kwh"),
-    "revenue_per_kwh": accurate_mean("revenue_per_kwh"),
-}
-
-# Derived measures: expressions over base measures, with the base measures
-# they need.
-DERIVED_MEASURES: dict[str, tuple[Column, tuple[str, ...]]] = {
-    "gross_profit": (F.col("total_revenue") - F.col("total_cost"),
-                     ("total_revenue", "total_cost")),
-    "overall_margin_pct": (
-        divide_or_zero(F.col("total_revenue") - F.col("total_cost"), F.col("total_revenue"))
-        * 100.0, ("total_revenue", "total_cost")),
-    "breakeven_gap_pct": (
-        divide_or_zero(F.col("avg_btc_price") - F.col("avg_breakeven_price"),
-                       F.col("avg_breakeven_price")) * 100.0,
-        ("avg_btc_price", "avg_breakeven_price")),
-    "electricity_pct_of_cost": (
-        divide_or_zero(F.col("total_electricity_cost"), F.col("total_cost")) * 100.0,
-        ("total_electricity_cost", "total_cost")),
-    "cost_per_btc_mined": (divide_or_zero(F.col("total_cost"), F.col("total_btc_mined")),
-                           ("total_cost", "total_btc_mined")),
-}
-
-MEASURES = tuple(BASE_MEASURES) + tuple(DERIVED_MEASURES)
+
+def base_measures() -> dict[str, Column]:
+    """Base measures: aggregates straight over fact rows."""
+    return {
+        "total_revenue": accurate_sum("daily_revenue_usd"),
+        "total_cost": accurate_sum("total_cost_usd"),
+        "total_btc_mined": accurate_sum("btc_mined_daily"),
+        "profitable_days": F.nullif(F.count_if(F.col("is_profitable") == 1), F.lit(0)),
+        "avg_btc_price": accurate_mean("btc_price_usd"),
+        "avg_breakeven_price": accurate_mean("breakeven_btc_price"),
+        "annualized_roi_pct": accurate_mean("roi_annualized_pct"),
+        "profit_margin_pct": accurate_mean("profit_margin_pct"),
+        "total_electricity_cost": accurate_sum("daily_elec_cost_usd"),
+        "total_pool_fees": accurate_sum("pool_fee_usd"),
+        "total_other_opex": accurate_sum("opex_other_usd"),
+        "avg_daily_kwh": accurate_mean("daily_power_kwh"),
+        "avg_electricity_rate": accurate_mean("avg_elec_cost_kwh"),
+        "revenue_per_kwh": accurate_mean("revenue_per_kwh"),
+    }
+
+
+def derived_measures() -> dict[str, tuple[Column, tuple[str, ...]]]:
+    """Derived measures: expressions over base measures, with the base measures they need."""
+    return {
+        "gross_profit": (F.col("total_revenue") - F.col("total_cost"),
+                         ("total_revenue", "total_cost")),
+        "overall_margin_pct": (
+            divide_or_zero(F.col("total_revenue") - F.col("total_cost"), F.col("total_revenue"))
+            * 100.0, ("total_revenue", "total_cost")),
+        "breakeven_gap_pct": (
+            divide_or_zero(F.col("avg_btc_price") - F.col("avg_breakeven_price"),
+                           F.col("avg_breakeven_price")) * 100.0,
+            ("avg_btc_price", "avg_breakeven_price")),
+        "electricity_pct_of_cost": (
+            divide_or_zero(F.col("total_electricity_cost"), F.col("total_cost")) * 100.0,
+            ("total_electricity_cost", "total_cost")),
+        "cost_per_btc_mined": (divide_or_zero(F.col("total_cost"), F.col("total_btc_mined")),
+                               ("total_cost", "total_btc_mined")),
+    }
+
+
+BASE_NAMES = ("total_revenue", "total_cost", "total_btc_mined", "profitable_days", "avg_btc_price",
+              "avg_breakeven_price", "annualized_roi_pct", "profit_margin_pct",
+              "total_electricity_cost", "total_pool_fees", "total_other_opex", "avg_daily_kwh",
+              "avg_electricity_rate", "revenue_per_kwh")
+DERIVED_NAMES = ("gross_profit", "overall_margin_pct", "breakeven_gap_pct", "electricity_pct_of_cost",
+                 "cost_per_btc_mined")
+MEASURES = BASE_NAMES + DERIVED_NAMES
 
 
 def evaluate(master: DataFrame, names: Sequence[str], by: Sequence[str] = ("fleet_id",),
              where: Column | None = None) -> DataFrame:
     """The named measures per group of ``by`` over the facts that pass ``where``."""
     facts = master if where is None else master.filter(where)
-    base = []
+    base, derived = base_measures(), derived_measures()
+    needed = []
     for name in names:
-        if name in BASE_MEASURES:
-            base.append(name)
-        elif name in DERIVED_MEASURES:
-            base.extend(DERIVED_MEASURES[name][1])
+        if name in base:
+            needed.append(name)
+        elif name in derived:
+            needed.extend(derived[name][1])
         else:
             raise KeyError(f"unknown measure {name!r}")
-    base = list(dict.fromkeys(base))
-    agg = facts.groupBy(*by).agg(*[BASE_MEASURES[b].alias(b) for b in base])
+    needed = list(dict.fromkeys(needed))
+    agg = facts.groupBy(*by).agg(*[base[b].alias(b) for b in needed])
     return agg.select(*by, *[
-        (F.col(n) if n in BASE_MEASURES else DERIVED_MEASURES[n][0]).alias(n) for n in names])
+        (F.col(n) if n in base else derived[n][0]).alias(n) for n in names])
 
 
 OVERVIEW = ["total_revenue", "total_cost", "gross_profit", "overall_margin_pct", "total_btc_mined",
@@ -104,10 +115,11 @@ def measure_matrix(master: DataFrame) -> DataFrame:
     facts, so a subtotal is never the sum of the rows below it.
     """
     keys = ["fleet_id", "year", "month", "month_name"]
+    base = base_measures()
     g = master.groupingSets([keys, ["fleet_id", "year"], ["fleet_id"]], *keys).agg(
-        BASE_MEASURES["total_revenue"].alias("total_revenue"),
-        BASE_MEASURES["total_cost"].alias("total_cost"),
-        BASE_MEASURES["profit_margin_pct"].alias("profit_margin_pct"),
+        base["total_revenue"].alias("total_revenue"),
+        base["total_cost"].alias("total_cost"),
+        base["profit_margin_pct"].alias("profit_margin_pct"),
         F.grouping_id().alias("gid"))
     level = (F.when(F.col("gid") == 0, F.lit("month"))
              .when(F.col("gid") == 3, F.lit("year")).otherwise(F.lit("total")))
