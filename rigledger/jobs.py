@@ -235,3 +235,79 @@ def profit_at_price(spark: SparkSession, root: str) -> DataFrame:
 
 def named_scenarios(spark: SparkSession, root: str) -> DataFrame:
     return scenarios.named_scenarios(_master(spark, root))
+
+
+# Jobs that write tables -------------------------------------------------------
+
+def _landed_paths(root: str, names) -> dict[str, str]:
+    from rigledger.sources.landed import table_path
+    return {n: table_path(root, n) for n in names}
+
+
+def collect_mining_data(spark: SparkSession, root: str) -> DataFrame:
+    from rigledger.plans import outputs, workspace
+    return outputs.collect_mining_data(spark, root, workspace.run_dir(spark, "collect"))
+
+
+def mining_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    from rigledger.plans import outputs, workspace
+    out = workspace.run_dir(spark, "analysis")
+    outputs.collect_mining_data(spark, root, out)
+    return outputs.mining_analysis_run(spark, f"{out}/master_facts", out)
+
+
+def dashboard_model_load(spark: SparkSession, root: str) -> DataFrame:
+    from rigledger.plans import outputs, workspace
+    out = workspace.run_dir(spark, "dashboard")
+    outputs.collect_mining_data(spark, root, out)
+    outputs.mining_analysis_run(spark, f"{out}/master_facts", out)
+    return outputs.dashboard_model_load(spark, out)
+
+
+def rebuild_selected_fleets(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the fact table, then rebuilds every fleet found in the landed tables."""
+    from rigledger.plans import outputs, workspace
+    from rigledger.sources import store
+    facts = workspace.run_dir(spark, "facts")
+    store.commit(spark, facts, 1, {"master_facts": _master(spark, root)})
+    landed = read_all(spark, root)
+    fleets = (landed.market_pulls.select("fleet_id")
+              .unionByName(landed.candle_pages.select("fleet_id"))
+              .unionByName(landed.network_pulls.select("fleet_id"))
+              .unionByName(landed.miner_reports.select("fleet_id")).distinct())
+    return outputs.rebuild_selected_fleets(spark, root, facts, fleets)
+
+
+def price_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from rigledger.plans import workspace
+    from rigledger.streaming import upserts
+    run = workspace.run_dir(spark, "price-stream")
+    p = _landed_paths(root, ["market_pulls", "candle_pages"])
+    return upserts.price_stream_upsert(spark, p["market_pulls"], p["candle_pages"], f"{run}/store",
+                                       f"{run}/checkpoint")
+
+
+def network_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from rigledger.plans import workspace
+    from rigledger.streaming import upserts
+    run = workspace.run_dir(spark, "network-stream")
+    return upserts.network_stream_upsert(spark, _landed_paths(root, ["network_pulls"])["network_pulls"],
+                                         f"{run}/store", f"{run}/checkpoint")
+
+
+def inventory_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from rigledger.plans import workspace
+    from rigledger.streaming import upserts
+    run = workspace.run_dir(spark, "inventory-stream")
+    return upserts.inventory_upsert(spark, _landed_paths(root, ["miner_reports"])["miner_reports"],
+                                    f"{run}/store", f"{run}/checkpoint")
+
+
+def master_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from rigledger.plans import workspace
+    from rigledger.streaming import upserts
+    run = workspace.run_dir(spark, "master-stream")
+    paths = _landed_paths(root, ["market_pulls", "candle_pages", "network_pulls", "miner_reports"])
+    stored = upserts.master_stream_refresh(spark, paths, f"{run}/store", f"{run}/checkpoint")
+    return stored.select("fleet_id", "date", "daily_revenue_usd", "total_cost_usd",
+                         "gross_profit_usd", "is_profitable")

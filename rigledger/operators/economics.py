@@ -155,3 +155,9 @@ FROM s6"""
 
 # The daily fact table.
 MASTER_FACTS_SQL = _master_facts_sql()
+
+# The columns of the fact table that the streaming refresh reports.
+MASTER_STREAM_RESULT_SQL = f"""
+WITH master_facts AS ({MASTER_FACTS_SQL})
+SELECT fleet_id, date, daily_revenue_usd, total_cost_usd, gross_profit_usd, is_profitable
+FROM master_facts"""
