@@ -23,19 +23,22 @@ def network_history(points: DataFrame, dates: DateRange = DEFAULT_PARAMS.dates)
 
     Two points of each metric on one date give four rows; dates lacking a
     metric and points without a value are dropped.  Both metrics are
-    rounded to whole numbers, half to even.  The pairing is an equi-join on
-    (fleet_id, date), whose groups are bounded by the points a feed samples
-    per day.
+    rounded to whole numbers, half to even.  One aggregation per fleet and
+    date gathers both metrics' values, whose number is bounded by the points
+    a feed samples per day, and the pairs are generated beside it, so the
+    feed is read once and no join is planned.
     """
     latest = (latest_points(points)
               .filter(F.col("value").isNotNull())
               .withColumn("date", epoch_to_date("timestamp_s", "s"))
               .filter(F.col("date").between(F.lit(dates.start), F.lit(dates.end))))
-    hashrate = (latest.filter(F.col("metric") == "hash-rate")
-                .select("fleet_id", "date", F.col("value").alias("network_hashrate_ths")))
-    difficulty = (latest.filter(F.col("metric") == "difficulty")
-                  .select("fleet_id", "date", F.col("value").alias("difficulty")))
-    return hashrate.join(difficulty, ["fleet_id", "date"], "inner").select(
+    metric = F.col("metric")
+    per_day = latest.groupBy("fleet_id", "date").agg(
+        F.collect_list(F.when(metric == "hash-rate", F.col("value"))).alias("h"),
+        F.collect_list(F.when(metric == "difficulty", F.col("value"))).alias("d"))
+    pairs = (per_day.withColumn("network_hashrate_ths", F.explode("h"))
+             .withColumn("difficulty", F.explode("d")))
+    return pairs.select(
         "fleet_id", "date",
         round_half_even("network_hashrate_ths", 0).alias("network_hashrate_ths"),
         round_half_even("difficulty", 0).alias("difficulty"),

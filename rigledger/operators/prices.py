@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigledger.config import DEFAULT_PARAMS, DateRange
@@ -70,14 +70,17 @@ def daily_price_candles(candles: DataFrame, dates: DateRange = DEFAULT_PARAMS.da
 def price_with_fallback(chart: DataFrame, candles: DataFrame) -> DataFrame:
     """Chart days for fleets the chart covers, candle days for every other fleet.
 
-    A fleet never mixes the two sources.  The anti-join side is one row per
-    fleet; adaptive execution broadcasts it while its measured size is under
-    the broadcast threshold and falls back to a sort-merge join above it.
+    A fleet never mixes the two sources.  Both sources are stacked and a
+    window over each fleet's days (bounded by the calendar) tells whether
+    the fleet has chart rows, so each feed is read and parsed once.
     """
-    chart_fleets = chart.select("fleet_id").distinct()
-    fallback = candles.join(chart_fleets, "fleet_id", "left_anti")
-    return (chart.withColumn("source", F.lit("market_chart"))
-            .unionByName(fallback.withColumn("source", F.lit("candles"))))
+    stacked = (chart.withColumn("source", F.lit("market_chart"))
+               .unionByName(candles.withColumn("source", F.lit("candles"))))
+    has_chart = F.max((F.col("source") == "market_chart").cast("int")).over(
+        Window.partitionBy("fleet_id"))
+    return (stacked.withColumn("_has_chart", has_chart)
+            .filter((F.col("source") == "market_chart") | (F.col("_has_chart") == 0))
+            .drop("_has_chart"))
 
 
 def _daily_price_sql() -> tuple[str, str, str]:
