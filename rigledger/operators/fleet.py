@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigledger.functions import divide_or_null, miner_id, normalize_model, round_half_even
+from rigledger.operators.aggregates import accurate_mean, accurate_sum0
 
 REPORT_FIELDS = ["fleet_id", "model", "unit_no", "hashrate_ths", "power_watts", "location",
                  "elec_cost_kwh", "install_date", "reported_at"]
@@ -52,12 +53,13 @@ def fleet_totals(current: DataFrame) -> DataFrame:
     Every miner counts every day regardless of install date or site, and
     the tariff is not weighted by power.  The aggregation combines
     map-side, so a fleet holding a large share of all miners costs one
-    partial row per task.
+    partial row per task.  The sums are exact before one rounding, so the
+    totals, and every fact row built on them, do not depend on partitioning.
     """
     return current.groupBy("fleet_id").agg(
-        F.coalesce(F.sum("hashrate_ths"), F.lit(0.0)).alias("total_hashrate_ths"),
-        F.coalesce(F.sum("power_watts"), F.lit(0.0)).alias("total_power_w"),
-        F.avg("elec_cost_kwh").alias("avg_elec_cost_kwh"),
+        accurate_sum0("hashrate_ths").alias("total_hashrate_ths"),
+        accurate_sum0("power_watts").alias("total_power_w"),
+        accurate_mean("elec_cost_kwh").alias("avg_elec_cost_kwh"),
         F.count(F.lit(1)).alias("total_miners"),
     )
 
@@ -107,7 +109,7 @@ def inventory_validation(reports: DataFrame) -> DataFrame:
 
 
 def _fleet_sql() -> tuple[str, str, str]:
-    from rigledger.functions.sql_text import rnd
+    from rigledger.functions.sql_text import exact_sums, rnd
     current = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY miner_key ORDER BY reported_at DESC) AS rn
@@ -122,12 +124,13 @@ SELECT fleet_id, miner_key, printf('%s_%03d', replace({model}, ' ', '_'), unit_n
        {rnd("power_watts / NULLIF(hashrate_ths, 0)", 2)} AS efficiency_w_th,
        location, {rnd("elec_cost_kwh", 4)} AS elec_cost_kwh, install_date
 FROM current"""
-    totals_sql = f"""
+    totals_sql = exact_sums(f"""
 WITH current AS ({current})
-SELECT fleet_id, coalesce(sum(hashrate_ths), 0.0) AS total_hashrate_ths,
-       coalesce(sum(power_watts), 0.0) AS total_power_w, avg(elec_cost_kwh) AS avg_elec_cost_kwh,
+SELECT fleet_id, coalesce(fsum(hashrate_ths), 0.0) AS total_hashrate_ths,
+       coalesce(fsum(power_watts), 0.0) AS total_power_w,
+       fsum(elec_cost_kwh) / count(elec_cost_kwh) AS avg_elec_cost_kwh,
        count(*) AS total_miners
-FROM current GROUP BY fleet_id"""
+FROM current GROUP BY fleet_id""")
     by_model_sql = f"""
 WITH fleet AS ({fleet_sql})
 SELECT fleet_id, model, count(*) AS units, avg(hashrate_ths) AS avg_hashrate_ths,
