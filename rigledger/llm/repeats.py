@@ -22,7 +22,7 @@ from rigledger.llm.checkpoints import written
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 48
 ARRAY_BYTES = 1 << 18
-GROUP_SNIPPETS = 512
+GROUP_SNIPPETS = 4096
 _LOW = np.uint64(0xFFFFFFFF)
 
 
