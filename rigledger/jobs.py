@@ -8,20 +8,26 @@ cluster's shared checkpoint folder (see :mod:`rigledger.plans.workspace`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rigledger.config import DEFAULT_PARAMS
 from rigledger.operators import (
     analytics,
+    capital,
     fleet,
     forecast,
+    history,
     measures,
     quality,
     scenarios,
 )
 from rigledger.plans import build
+from rigledger.plans.workspace import published, run_dir
 from rigledger.sources.candles import candle_rows as _candle_rows
-from rigledger.sources.landed import read_all
+from rigledger.sources.landed import Landed, read_all, read_landed
 from rigledger.sources.market_chart import market_ticks as _market_ticks
 from rigledger.sources.network_chart import network_points as _network_points
 
@@ -33,7 +39,9 @@ def _master(spark: SparkSession, root: str) -> DataFrame:
 # Feeds flattened -----------------------------------------------------------
 
 def market_ticks(spark: SparkSession, root: str) -> DataFrame:
-    return _market_ticks(read_all(spark, root).market_pulls)
+    pulls = read_all(spark, root).market_pulls
+    published(spark, "quarantined_market_pulls", quality.quarantined_market_pulls(pulls))
+    return _market_ticks(pulls)
 
 
 def candle_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +49,9 @@ def candle_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def network_points(spark: SparkSession, root: str) -> DataFrame:
-    return _network_points(read_all(spark, root).network_pulls)
+    pulls = read_all(spark, root).network_pulls
+    published(spark, "quarantined_network_pulls", quality.quarantined_network_pulls(pulls))
+    return _network_points(pulls)
 
 
 # Daily tables ---------------------------------------------------------------
@@ -55,23 +65,23 @@ def daily_price_candles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
-    return build.price_history(read_all(spark, root))
+    return published(spark, "price_history", build.price_history(read_all(spark, root)))
 
 
 def network_history(spark: SparkSession, root: str) -> DataFrame:
-    return build.network_history(read_all(spark, root))
+    return published(spark, "network_history", build.network_history(read_all(spark, root)))
 
 
 def miner_fleet(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.miner_fleet(read_all(spark, root).miner_reports)
+    return published(spark, "miner_fleet", fleet.miner_fleet(read_all(spark, root).miner_reports))
 
 
 def fleet_totals(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.fleet_totals(fleet.current_reports(read_all(spark, root).miner_reports))
+    return fleet.fleet_totals(fleet.current_capacity(read_all(spark, root).miner_reports))
 
 
 def fleet_by_model(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.fleet_by_model(miner_fleet(spark, root))
+    return fleet.fleet_by_model(fleet.miner_fleet(read_all(spark, root).miner_reports))
 
 
 def inventory_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +89,7 @@ def inventory_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _master(spark, root)
+    return published(spark, "master_facts", _master(spark, root))
 
 
 def fact_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -91,14 +101,39 @@ def fact_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def pull_validation(spark: SparkSession, root: str) -> DataFrame:
     landed = read_all(spark, root)
+    quarantined_pulls(spark, root)
     return quality.pull_validation(landed.market_pulls, landed.candle_pages,
                                    landed.network_pulls, build.daily_price_chart(landed))
 
 
+def quarantined_pulls(spark: SparkSession, root: str) -> DataFrame:
+    """Which pulls failed or can't be read?  The stored table also keeps their payloads."""
+    landed = read_all(spark, root)
+    found = quality.quarantined_pulls(landed.market_pulls, landed.candle_pages, landed.network_pulls)
+    return published(spark, "quarantined_pulls", found).drop("payload")
+
+
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which days must be pulled again, and which facts would that restore?"""
+    t = build.daily_tables(read_all(spark, root))
+    return history.backfill_plan(t.price_history, t.network_history, t.fleet_totals)
+
+
+def month_restatement(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
+    """What did late and corrected data change in the months reported at `as_of` (UTC)?"""
+    landed, moment = read_all(spark, root), F.lit(f"{as_of:%Y-%m-%d %H:%M:%S}+00:00").cast("timestamp")
+    times = {"miner_reports": "reported_at"}
+    then = Landed(*(getattr(landed, name).filter(F.col(times.get(name, "landed_at")) < moment) for name in Landed._fields))
+    return history.month_restatement(build.master_facts(then), build.master_facts(landed), as_of)
+
+
 # Analyses -------------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.kpi_summary(_master(spark, root))
+    """The records are also written as JSON, one object per line, fields without a value included."""
+    records = published(spark, "kpi_summary", analytics.kpi_summary(_master(spark, root)))
+    records.write.option("ignoreNullFields", False).json(run_dir(spark, "kpi-records"))
+    return records
 
 
 def extreme_days(spark: SparkSession, root: str) -> DataFrame:
@@ -106,11 +141,11 @@ def extreme_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.monthly_summary(_master(spark, root))
+    return published(spark, "monthly_summary", analytics.monthly_summary(_master(spark, root)))
 
 
 def profitability_bands(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.profitability_bands(_master(spark, root))
+    return published(spark, "profitability_bands", analytics.profitability_bands(_master(spark, root)))
 
 
 def top_price_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -118,19 +153,19 @@ def top_price_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cost_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.cost_breakdown(_master(spark, root))
+    return published(spark, "cost_breakdown", analytics.cost_breakdown(_master(spark, root)))
 
 
 def cost_breakdown_long(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.cost_breakdown_long(analytics.cost_breakdown(_master(spark, root)))
+    return published(spark, "cost_breakdown_long", analytics.cost_breakdown_long(analytics.cost_breakdown(_master(spark, root))))
 
 
 def difficulty_impact(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.difficulty_impact(_master(spark, root))
+    return published(spark, "difficulty_impact", analytics.difficulty_impact(_master(spark, root)))
 
 
 def halving_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.halving_comparison(_master(spark, root))
+    return published(spark, "halving_comparison", analytics.halving_comparison(_master(spark, root)))
 
 
 def halving_revenue_change(spark: SparkSession, root: str) -> DataFrame:
@@ -211,10 +246,33 @@ def profitability_cards_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return measures.profitability_cards_by_quarter(_master(spark, root))
 
 
+def measures_under_slicers(spark: SparkSession, root: str, years: tuple[int, ...] = (2023, 2024),
+                           quarters: tuple[str, ...] = ("2023Q1", "2024Q1", "2024Q2", "2025Q1")) -> DataFrame:
+    """The profitability page for chosen years and quarters; an empty choice selects all."""
+    return measures.measures_under_slicers(_master(spark, root), years, quarters)
+
+
+# Miners, sites and capital ------------------------------------------------------
+
+def tariff_by_site(spark: SparkSession, root: str) -> DataFrame:
+    current = fleet.current_reports(read_all(spark, root).miner_reports)
+    return capital.tariff_by_site(current, fleet.fleet_totals(current))
+
+
+def miner_economics(spark: SparkSession, root: str) -> DataFrame:
+    current = fleet.current_reports(read_all(spark, root).miner_reports)
+    return capital.miner_economics(_master(spark, root), current, fleet.fleet_totals(current))
+
+
+def fleet_payback(spark: SparkSession, root: str) -> DataFrame:
+    current = fleet.current_reports(read_all(spark, root).miner_reports)
+    return capital.fleet_payback(_master(spark, root), current, read_landed(spark, root, "hardware_prices"))
+
+
 # What-if ----------------------------------------------------------------------
 
 def breakeven_sensitivity(spark: SparkSession, root: str) -> DataFrame:
-    return scenarios.breakeven_sensitivity(_master(spark, root), DEFAULT_PARAMS)
+    return published(spark, "breakeven_sensitivity", scenarios.breakeven_sensitivity(_master(spark, root), DEFAULT_PARAMS))
 
 
 def scenario_what_if(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,11 @@ rounded afterwards can fall on either side of a half-cent.  pandas adds a
 group's values with compensated summation, whose result is the exact sum of
 the binary values rounded once.  ``accurate_sum`` computes exactly that on
 Spark without ordering rows.  Each value splits exactly into three integer
-multiples of 2**-10, 2**-52 and 2**-80; the three integer parts are added as
-BIGINT, which combines map-side like any sum; the totals then form one exact
-integer count of 2**-80 in DECIMAL(38, 0), which is rounded to DOUBLE once
-and scaled by the power of two.  This is exact for values whose last binary
+multiples of 2**-10, 2**-52 and 2**-80; the parts are added as BIGINT,
+which combines map-side like any sum, the second one in two halves so that no
+sum can overflow below 2**36 rows; the totals then form one exact integer count
+of 2**-80 in DECIMAL(38, 0), which is rounded to DOUBLE once and scaled by the
+power of two.  This is exact for values whose last binary
 digit is at least 2**-80 (any |x| >= 2**-28) and totals below 8e13 in size;
 a larger total fails on overflow instead of losing digits.
 """
@@ -44,7 +45,8 @@ def accurate_sum(c) -> Column:
     """Sum of a DOUBLE column, rounded once from the exact sum; NULL when no value is present."""
     k1, k2, k3 = exact_parts(_c(c))
     total = (F.sum(k1).cast("decimal(17,0)") * F.lit(Decimal(2 ** 70))
-             + F.sum(k2).cast("decimal(19,0)") * F.lit(Decimal(2 ** 28))
+             + F.sum(F.shiftright(k2, 20)).cast("decimal(19,0)") * F.lit(Decimal(2 ** 48))
+             + F.sum(k2.bitwiseAND(F.lit(2 ** 20 - 1))).cast("decimal(19,0)") * F.lit(Decimal(2 ** 28))
              + F.sum(k3).cast("decimal(19,0)"))
     return total.cast("string").cast("double") * F.lit(_UNIT_SCALE)
 

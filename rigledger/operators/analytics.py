@@ -393,15 +393,17 @@ def price_vs_breakeven_daily(master: DataFrame) -> DataFrame:
 def price_profit_correlation(master: DataFrame) -> DataFrame:
     """Sample Pearson correlation of daily price and gross profit per fleet, on complete pairs.
 
-    NULL with fewer than two pairs or a constant column; clamped to [-1, 1]
+    One row per fleet with facts, with 0 pairs if none is complete.  NULL with
+    fewer than two pairs or a constant column; clamped to [-1, 1]
     against float noise.
     """
-    pairs = master.filter(F.col("btc_price_usd").isNotNull() & F.col("gross_profit_usd").isNotNull())
-    g = pairs.groupBy("fleet_id").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.covar_samp("btc_price_usd", "gross_profit_usd").alias("cov"),
-        F.stddev_samp("btc_price_usd").alias("sx"),
-        F.stddev_samp("gross_profit_usd").alias("sy"),
+    complete = F.col("btc_price_usd").isNotNull() & F.col("gross_profit_usd").isNotNull()
+    price, profit = F.when(complete, F.col("btc_price_usd")), F.when(complete, F.col("gross_profit_usd"))
+    g = master.groupBy("fleet_id").agg(
+        F.count_if(complete).alias("pairs"),
+        F.covar_samp(price, profit).alias("cov"),
+        F.stddev_samp(price).alias("sx"),
+        F.stddev_samp(profit).alias("sy"),
     )
     raw = divide_or_null(F.col("cov"), F.col("sx") * F.col("sy"))
     corr = F.when(F.col("pairs") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))

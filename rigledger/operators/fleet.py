@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigledger.functions import divide_or_null, miner_id, normalize_model, round_half_even
@@ -26,6 +26,12 @@ def current_reports(reports: DataFrame) -> DataFrame:
     return latest.select("miner_key", *[F.col(f"r.{c}").alias(c) for c in REPORT_FIELDS])
 
 
+def current_capacity(reports: DataFrame) -> DataFrame:
+    """What fleet totals need of each miner's latest report; numbers alone, so Spark aggregates by hash."""
+    fields = ["fleet_id", "hashrate_ths", "power_watts", "elec_cost_kwh"]
+    return reports.groupBy("miner_key").agg(*[F.max_by(x, "reported_at").alias(x) for x in fields])
+
+
 def publish_fleet(current: DataFrame) -> DataFrame:
     """Derived miner id and efficiency from raw values, then published rounding."""
     model = normalize_model("model")
@@ -82,30 +88,28 @@ def fleet_by_model(fleet: DataFrame) -> DataFrame:
 def inventory_validation(reports: DataFrame) -> DataFrame:
     """Per fleet data-quality counts of the miner reports and of the current inventory.
 
-    One aggregation per miner_key gathers the report counts and the latest
-    report together; a second, per fleet, adds them up.
+    Reports count for the fleet that made them.  A miner that changed fleets
+    belongs to the inventory of the fleet with its latest report.
     """
-    renamed = (normalize_model("model") != F.col("model")).cast("int")
-    per_miner = reports.groupBy("miner_key").agg(
+    per_miner = reports.groupBy("fleet_id", "miner_key").agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_distinct("reported_at").alias("instants"),
-        F.sum(renamed).alias("renamed"),
-        F.max_by(F.struct(*REPORT_FIELDS), F.col("reported_at")).alias("r"))
-    cur = F.col("r")
-    by_fleet = per_miner.groupBy(cur["fleet_id"].alias("fleet_id")).agg(
+        F.count_if(normalize_model("model") != F.col("model")).alias("renamed"),
+        F.max("reported_at").alias("last"),
+        F.max_by(F.struct("hashrate_ths", "elec_cost_kwh", "location", "install_date"), "reported_at").alias("r"))
+    current = F.col("last") == F.max("last").over(Window.partitionBy("miner_key"))
+    is_null = lambda field: F.count_if(F.col("current") & F.col(f"r.{field}").isNull())
+    return per_miner.withColumn("current", current).groupBy("fleet_id").agg(
         F.sum("reports").alias("reports"),
         F.count(F.lit(1)).alias("miners"),
         F.sum(F.col("reports") - F.col("instants")).alias("repeated_reports"),
         F.count_if(F.col("instants") > 1).alias("re_reported_miners"),
         F.sum("renamed").alias("renamed_models"),
-        F.count_if(cur["hashrate_ths"].isNull()).alias("null_hashrate"),
-        F.count_if(cur["hashrate_ths"] == 0).alias("zero_hashrate"),
-        F.count_if(cur["elec_cost_kwh"].isNull()).alias("null_tariff"),
-        F.count_if(cur["location"].isNull()).alias("null_location"),
-        F.count_if(cur["install_date"].isNull()).alias("null_install_date"))
-    return by_fleet.select("fleet_id", *[F.col(c).cast("bigint").alias(c) for c in [
-        "reports", "miners", "repeated_reports", "re_reported_miners", "renamed_models",
-        "null_hashrate", "zero_hashrate", "null_tariff", "null_location", "null_install_date"]])
+        is_null("hashrate_ths").alias("null_hashrate"),
+        F.count_if(F.col("current") & (F.col("r.hashrate_ths") == 0)).alias("zero_hashrate"),
+        is_null("elec_cost_kwh").alias("null_tariff"),
+        is_null("location").alias("null_location"),
+        is_null("install_date").alias("null_install_date"))
 
 
 def _fleet_sql() -> tuple[str, str, str]:
@@ -146,27 +150,26 @@ MINER_FLEET_SQL, FLEET_TOTALS_SQL, FLEET_BY_MODEL_SQL = _fleet_sql()
 # Per fleet quality counts of the miner reports.
 INVENTORY_VALIDATION_SQL = r"""
 WITH per_miner AS (
-  SELECT miner_key, count(*) AS reports, count(DISTINCT reported_at) AS instants,
-         sum(CASE WHEN trim(regexp_replace(model, '\s+', ' ', 'g')) <> model THEN 1 ELSE 0 END)
-           AS renamed,
-         arg_max(fleet_id, reported_at) AS fleet_id
-  FROM miner_reports GROUP BY miner_key
+  SELECT fleet_id, miner_key, count(*) AS reports, count(DISTINCT reported_at) AS instants,
+         count(*) FILTER (WHERE trim(regexp_replace(model, '\s+', ' ', 'g')) <> model) AS renamed
+  FROM miner_reports GROUP BY fleet_id, miner_key
 ), current AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY miner_key ORDER BY reported_at DESC) AS rn
     FROM miner_reports) r WHERE rn = 1
-), q AS (
+), missing AS (
   SELECT fleet_id, count(*) FILTER (WHERE hashrate_ths IS NULL) AS null_hashrate,
          count(*) FILTER (WHERE hashrate_ths = 0) AS zero_hashrate,
          count(*) FILTER (WHERE elec_cost_kwh IS NULL) AS null_tariff,
          count(*) FILTER (WHERE location IS NULL) AS null_location,
          count(*) FILTER (WHERE install_date IS NULL) AS null_install_date
   FROM current GROUP BY fleet_id
+), counts AS (
+  SELECT fleet_id, sum(reports) AS reports, count(*) AS miners, sum(reports - instants) AS repeated_reports,
+         count(*) FILTER (WHERE instants > 1) AS re_reported_miners, sum(renamed) AS renamed_models
+  FROM per_miner GROUP BY fleet_id
 )
-SELECT m.fleet_id, sum(reports) AS reports, count(*) AS miners,
-       sum(reports - instants) AS repeated_reports,
-       count(*) FILTER (WHERE instants > 1) AS re_reported_miners, sum(renamed) AS renamed_models,
-       any_value(null_hashrate) AS null_hashrate, any_value(zero_hashrate) AS zero_hashrate,
-       any_value(null_tariff) AS null_tariff, any_value(null_location) AS null_location,
-       any_value(null_install_date) AS null_install_date
-FROM per_miner m JOIN q USING (fleet_id) GROUP BY m.fleet_id"""
+SELECT c.*, coalesce(null_hashrate, 0) AS null_hashrate, coalesce(zero_hashrate, 0) AS zero_hashrate,
+       coalesce(null_tariff, 0) AS null_tariff, coalesce(null_location, 0) AS null_location,
+       coalesce(null_install_date, 0) AS null_install_date
+FROM counts c LEFT JOIN missing USING (fleet_id)"""

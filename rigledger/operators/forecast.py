@@ -1,44 +1,36 @@
-"""Forecast of daily revenue per fleet: a least-squares trend line with a 95% band.
-
-The dashboard draws a forecast line past the last fact date.  Here each
-fleet's daily revenue series is fitted with an ordinary least-squares line
-of revenue against the day number, using Spark's regression aggregates in
-one pass, and projected ``horizon_days`` ahead.  The band is the fitted
-value plus or minus 1.96 residual standard errors.
-"""
+"""Forecast of daily revenue per fleet: a growth trend within the reward schedule, with a 95% band."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rigledger.config import DEFAULT_PARAMS, MiningParams
+from rigledger.operators.economics import block_reward
+
 
+def revenue_forecast(master: DataFrame, horizon_days: int = 90, params: MiningParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each fleet's revenue for the days after its last fact.
 
-def revenue_forecast(master: DataFrame, horizon_days: int = 90) -> DataFrame:
-    daily = (master.groupBy("fleet_id", "date")
-             .agg(F.sum("daily_revenue_usd").alias("revenue"))
-             .filter(F.col("revenue").isNotNull())
-             .withColumn("x", F.unix_date("date").cast("double")))
+    A halving cuts revenue at a known date, so the trend is fitted to revenue per coin of
+    block reward, over all days with revenue, and scaled by the reward of the day forecast.  The
+    line is fitted to logarithms: growth is relative, and neither line nor band goes below zero.
+    The band is 1.96 residual standard errors wide on each side; a fleet with fewer than three days has none.
+    """
+    daily = (master.groupBy("fleet_id", "date").agg(F.sum("daily_revenue_usd").alias("revenue")).filter("revenue > 0")
+             .withColumn("x", F.unix_date("date").cast("double"))
+             .withColumn("y", F.ln(F.col("revenue") / block_reward(F.col("date"), params))))
     fit = daily.groupBy("fleet_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("date").alias("last_date"),
-        F.regr_slope("revenue", "x").alias("slope"),
-        F.regr_intercept("revenue", "x").alias("intercept"),
-        F.regr_sxx("revenue", "x").alias("sxx"),
-        F.regr_syy("revenue", "x").alias("syy"),
-        F.regr_sxy("revenue", "x").alias("sxy"),
-        F.avg("revenue").alias("mean_revenue"))
-    # Residual variance SSE / (n - 2); a fleet with one day gets a flat line and no band.
-    sse = F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx"))
-    se = F.sqrt(F.greatest(F.lit(0.0), F.try_divide(sse, F.col("n") - F.lit(2))))
-    fit = fit.withColumn("se", F.when(F.col("n") > 2, se))
-    ahead = fit.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
-    ahead = ahead.withColumn("date", F.date_add("last_date", F.col("horizon_day")))
-    x = F.unix_date("date").cast("double")
-    fitted = F.coalesce(F.col("intercept") + F.col("slope") * x, F.col("mean_revenue"))
+        F.count(F.lit(1)).alias("n"), F.max("date").alias("last_date"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    slope = F.coalesce(F.try_divide("sxy", "sxx"), F.lit(0.0))
+    error = F.greatest(F.lit(0.0), F.col("syy") - slope * F.col("sxy"))
+    fit = fit.withColumn("slope", slope).withColumn("se", F.when(F.col("n") > 2, F.sqrt(F.try_divide(error, F.col("n") - 2))))
+    ahead = (fit.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
+             .withColumn("date", F.date_add("last_date", F.col("horizon_day"))))
+    line = F.col("my") + F.col("slope") * (F.unix_date("date") - F.col("mx"))
+    revenue = lambda shift: F.exp(line + shift) * block_reward(F.col("date"), params)
     return ahead.select(
-        "fleet_id", "date", F.col("horizon_day").cast("int").alias("horizon_day"),
-        fitted.alias("forecast_revenue_usd"),
-        (fitted - F.lit(1.96) * F.col("se")).alias("lower_95_usd"),
-        (fitted + F.lit(1.96) * F.col("se")).alias("upper_95_usd"),
+        "fleet_id", "date", "horizon_day", revenue(F.lit(0.0)).alias("forecast_revenue_usd"),
+        revenue(-1.96 * F.col("se")).alias("lower_95_usd"), revenue(1.96 * F.col("se")).alias("upper_95_usd"),
         F.col("n").alias("fitted_days"))

@@ -133,8 +133,8 @@ def _period_totals(master: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Revenue and cost per fleet and period, with the last fact date of the period."""
     return master.groupBy("fleet_id", *keys).agg(
         F.max("date").alias("last_date"),
-        F.coalesce(accurate_sum("daily_revenue_usd"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(accurate_sum("total_cost_usd"), F.lit(0.0)).alias("cost"),
+        accurate_sum("daily_revenue_usd").alias("revenue"),
+        accurate_sum("total_cost_usd").alias("cost"),
         accurate_sum("daily_revenue_usd").alias("total_revenue"))
 
 
@@ -208,8 +208,8 @@ def daily_trend_measures(master: DataFrame, days: int = 30) -> DataFrame:
 def profitability_cards_by_quarter(master: DataFrame) -> DataFrame:
     """Per fleet and quarter: running profit to quarter end, mean break-even, gap and ROI."""
     q = master.groupBy("fleet_id", "quarter").agg(
-        F.coalesce(accurate_sum("daily_revenue_usd"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(accurate_sum("total_cost_usd"), F.lit(0.0)).alias("cost"),
+        accurate_sum("daily_revenue_usd").alias("revenue"),
+        accurate_sum("total_cost_usd").alias("cost"),
         accurate_mean("btc_price_usd").alias("avg_btc_price"),
         accurate_mean("breakeven_btc_price").alias("avg_breakeven_price"),
         accurate_mean("roi_annualized_pct").alias("annualized_roi_pct"))
@@ -222,6 +222,27 @@ def profitability_cards_by_quarter(master: DataFrame) -> DataFrame:
         "annualized_roi_pct")
 
 
+def measures_under_slicers(master: DataFrame, years: Sequence[int] = (), quarters: Sequence[str] = ()) -> DataFrame:
+    """Per fleet, a row for each month and one in total, from the facts of the chosen years and quarters alone.
+
+    Running profit and the change on the month before also see only those facts.
+    """
+    for column, chosen in (("year", years), ("quarter", quarters)):
+        master = master.filter(F.col(column).isin(list(chosen))) if chosen else master
+    names = ["total_revenue", "total_cost", "gross_profit", "overall_margin_pct", "profit_margin_pct",
+             "avg_breakeven_price", "breakeven_gap_pct", "annualized_roi_pct"]
+    keys = ["fleet_id", "year", "month"]
+    months = (evaluate(master, names, keys)
+              .join(cumulative_profit_measure(master).drop("last_date"), keys)
+              .join(revenue_mom_measure(master).select(*keys, "revenue_mom_pct"), keys))
+    none = F.lit(None)
+    total = evaluate(master, names).withColumns({
+        "year": none.cast("int"), "month": none.cast("int"), "cumulative_profit": F.col("gross_profit"),
+        "revenue_mom_pct": none.cast("double")})
+    return (months.withColumn("level", F.lit("month")).unionByName(total.withColumn("level", F.lit("total")))
+            .select("fleet_id", "level", "year", "month", *names, "cumulative_profit", "revenue_mom_pct"))
+
+
 def cost_mix(master: DataFrame) -> DataFrame:
     """Whole-period amount and share of total cost of each cost component, per fleet."""
     g = master.groupBy("fleet_id").agg(
@@ -280,7 +301,7 @@ GROUP BY GROUPING SETS ((fleet_id, year, month, month_name), (fleet_id, year), (
     }
     periods = """
 SELECT fleet_id, year, month, max(date) AS last_date,
-       coalesce(fsum(daily_revenue_usd), 0) AS revenue, coalesce(fsum(total_cost_usd), 0) AS cost,
+       fsum(daily_revenue_usd) AS revenue, fsum(total_cost_usd) AS cost,
        fsum(daily_revenue_usd) AS total_revenue, year * 12 + month - 1 AS month_index
 FROM master_facts GROUP BY fleet_id, year, month"""
     running = ("(sum(revenue) OVER w - sum(cost) OVER w)")
@@ -297,8 +318,8 @@ FROM periods c LEFT JOIN periods p
   ON c.fleet_id = p.fleet_id AND p.month_index = c.month_index - {back}""", ("periods", periods))
     daily = """
 SELECT fleet_id, date, fsum(daily_revenue_usd) AS total_revenue,
-       fsum(daily_revenue_usd) - coalesce(fsum(total_cost_usd), 0) AS gross_profit,
-       coalesce(fsum(daily_revenue_usd), 0) AS revenue, coalesce(fsum(total_cost_usd), 0) AS cost
+       fsum(daily_revenue_usd) - fsum(total_cost_usd) AS gross_profit,
+       fsum(daily_revenue_usd) AS revenue, fsum(total_cost_usd) AS cost
 FROM master_facts GROUP BY fleet_id, date"""
     ma = """
 WINDOW m AS (PARTITION BY fleet_id ORDER BY date
@@ -313,8 +334,8 @@ SELECT fleet_id, date, total_revenue, gross_profit, avg(total_revenue) OVER m AS
        avg(gross_profit) OVER m AS profit_30d_ma, {running} AS cumulative_profit
 FROM daily {ma}""", ("daily", daily))
     quarters = f"""
-SELECT fleet_id, quarter, coalesce(fsum(daily_revenue_usd), 0) AS revenue,
-       coalesce(fsum(total_cost_usd), 0) AS cost, {avg("btc_price_usd")} AS avg_btc_price,
+SELECT fleet_id, quarter, fsum(daily_revenue_usd) AS revenue,
+       fsum(total_cost_usd) AS cost, {avg("btc_price_usd")} AS avg_btc_price,
        {avg("breakeven_btc_price")} AS avg_breakeven_price,
        {avg("roi_annualized_pct")} AS annualized_roi_pct
 FROM master_facts GROUP BY fleet_id, quarter"""

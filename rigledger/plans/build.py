@@ -17,7 +17,6 @@ from rigledger.sources.network_chart import network_points
 class DailyTables(NamedTuple):
     price_history: DataFrame
     network_history: DataFrame
-    current_inventory: DataFrame
     fleet_totals: DataFrame
 
 
@@ -42,9 +41,8 @@ def network_history(landed: Landed, params: MiningParams = DEFAULT_PARAMS) -> Da
 
 
 def daily_tables(landed: Landed, params: MiningParams = DEFAULT_PARAMS) -> DailyTables:
-    current = fleet.current_reports(landed.miner_reports)
-    return DailyTables(price_history(landed, params), network_history(landed, params), current,
-                       fleet.fleet_totals(current))
+    return DailyTables(price_history(landed, params), network_history(landed, params),
+                       fleet.fleet_totals(fleet.current_capacity(landed.miner_reports)))
 
 
 def master_facts(landed: Landed, params: MiningParams = DEFAULT_PARAMS) -> DataFrame:

@@ -11,7 +11,7 @@ from rigledger.config import DEFAULT_PARAMS, MiningParams
 from rigledger.operators import analytics, economics, fleet, scenarios
 from rigledger.plans import build
 from rigledger.sources import store
-from rigledger.sources.landed import read_all
+from rigledger.sources.landed import Landed, read_all
 
 PRICE_SCHEMA = T.StructType([
     T.StructField("fleet_id", T.LongType()), T.StructField("date", T.DateType()),
@@ -103,45 +103,26 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fleet_report(kpis: DataFrame, halving: DataFrame, bands: DataFrame) -> DataFrame:
-    """One text report per fleet: KPIs, halving impact and the three best price bands."""
-    change = analytics.halving_revenue_change(halving)
-    top = (analytics.top_price_bands(bands)
-           .withColumn("line", F.format_string(
-               "  %-18s Avg Profit/day=$%,.0f  Margin=%.1f%%  Profitable=%s%% of days",
-               "price_band_label", "avg_profit", "avg_margin",
-               F.col("profitability_rate_pct").cast("string")))
-           .groupBy("fleet_id")
-           .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "line"))),
-                                         lambda s: s["line"]), "\n").alias("band_lines")))
-    k = kpis.join(change, "fleet_id", "left").join(top, "fleet_id", "left")
-    lines = F.concat_ws(
-        "\n",
-        F.lit("MINING PROFITABILITY REPORT"),
-        F.format_string("Fleet                : %d", "fleet_id"),
-        F.format_string("Period               : %s", "period"),
-        F.format_string("Total Revenue        : $%,.2f", "total_revenue_usd"),
-        F.format_string("Total Cost           : $%,.2f", "total_cost_usd"),
-        F.format_string("Gross Profit         : $%,.2f", "gross_profit_usd"),
-        F.format_string("Avg Profit Margin    : %.1f%%", "avg_profit_margin_pct"),
-        F.format_string("Total BTC Mined      : %.4f BTC", "total_btc_mined"),
-        F.format_string("Profitable Days      : %d / %d (%s%%)", "profitable_days", "total_days",
-                        F.col("profitability_rate").cast("string")),
-        F.format_string("Avg BTC Price        : $%,.2f", "avg_btc_price_usd"),
-        F.format_string("Avg Break-even Price : $%,.2f", "avg_breakeven_price"),
-        F.format_string("Best Day             : %s  Profit = $%,.2f", F.col("best_day").cast("string"),
-                        "best_day_profit"),
-        F.format_string("Worst Day            : %s  Profit = $%,.2f", F.col("worst_day").cast("string"),
-                        "worst_day_profit"),
-        F.when(F.col("revenue_change_pct").isNotNull(), F.format_string(
-            "Revenue change after halving : %.1f%%", "revenue_change_pct")),
-        F.lit("Best price bands:"),
-        F.col("band_lines"))
-    return k.select("fleet_id", lines.alias("report"))
+    """One row per fleet with a summary in sentences: result, coin price, halving and the best price ranges."""
+    ranges = analytics.top_price_bands(bands).groupBy("fleet_id").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("rank", "price_band_label", "avg_profit"))),
+        lambda x: F.format_string("%s (%,.0f USD a day)", x["price_band_label"], x["avg_profit"])), ", ").alias("ranges"))
+    rows = kpis.join(analytics.halving_revenue_change(halving), "fleet_id", "left").join(ranges, "fleet_id", "left")
+    sentence = lambda text, *columns: F.when(sum(F.col(x).isNull().cast("int") for x in columns) == 0, F.format_string(text, *columns))
+    return rows.select("fleet_id", F.concat_ws(
+        " ",
+        sentence("Over %s this fleet mined %.4f coins.", "period", "total_btc_mined"),
+        sentence("It took in %,.2f USD, spent %,.2f USD and was left with %,.2f USD.",
+                 "total_revenue_usd", "total_cost_usd", "gross_profit_usd"),
+        sentence("%d of %d days paid off.", "profitable_days", "total_days"),
+        sentence("Coins sold at %,.2f USD on average and had to reach %,.2f USD.", "avg_btc_price_usd", "avg_breakeven_price"),
+        sentence("The halving changed daily revenue by %.1f%%.", "revenue_change_pct"),
+        sentence("Most was earned at these coin prices: %s.", "ranges")).alias("report"))
 
 
 def mining_analysis_run(spark: SparkSession, facts_path: str, out_root: str,
                         params: MiningParams = DEFAULT_PARAMS) -> DataFrame:
-    """From the stored fact table, writes the KPI JSON, seven analysis tables and a report per fleet.
+    """From the stored fact table, writes the KPI JSON, seven analysis tables and a table of reports.
 
     The fact table is read once and kept in memory (spilling to disk) for
     the eight outputs.  Each output replaces its earlier version.
@@ -161,11 +142,10 @@ def mining_analysis_run(spark: SparkSession, facts_path: str, out_root: str,
             "halving_comparison": halving,
             "breakeven_sensitivity": scenarios.breakeven_sensitivity(master, params),
         }
-        kpis.write.mode("overwrite").json(_path(out_root, "kpi_summary"))
+        kpis.write.mode("overwrite").option("ignoreNullFields", False).json(_path(out_root, "kpi_summary"))
         for name, df in tables.items():
             df.write.mode("overwrite").option("header", True).csv(_path(out_root, name))
-        (fleet_report(kpis, halving, bands).write.mode("overwrite").partitionBy("fleet_id")
-         .text(_path(out_root, "reports")))
+        fleet_report(kpis, halving, bands).write.mode("overwrite").parquet(_path(out_root, "reports"))
         counts = [("kpi_summary", spark.read.json(_path(out_root, "kpi_summary")).count())]
         counts += [(n, spark.read.option("header", True).csv(_path(out_root, n)).count())
                    for n in tables]
@@ -208,7 +188,9 @@ def rebuild_selected_fleets(spark: SparkSession, landed_root: str, facts_root: s
     current_version = store.latest_version(spark, facts_root)
     current = store.read_table(spark, facts_root, "master_facts", MASTER_SCHEMA, current_version)
     landed = read_all(spark, landed_root)
-    fresh = build.master_facts(landed, params).join(selected, "fleet_id", "left_semi")
+    feeds = [getattr(landed, name).join(selected, "fleet_id", "left_semi") for name in landed._fields[:-1]]
+    # A miner may have moved, so its latest report is found among those of all fleets.
+    fresh = build.master_facts(Landed(*feeds, landed.miner_reports), params).join(selected, "fleet_id", "left_semi")
     kept = current.join(selected, "fleet_id", "left_anti")
     store.commit(spark, facts_root, current_version + 1,
                  {"master_facts": kept.unionByName(fresh)})

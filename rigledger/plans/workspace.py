@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from rigledger.sources import store
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +30,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder for one run of a job."""
     return f"{shared_dir(spark)}/rigledger/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Stores the rows as the next version of table `name` in the shared folder and returns them read back.
+
+    Readers of the table see the new version in place of the earlier one once it is complete.
+    """
+    root = f"{shared_dir(spark)}/rigledger/tables/{name}"
+    version = store.latest_version(spark, root) + 1
+    store.commit(spark, root, version, {name: rows})
+    return store.read_table(spark, root, name, rows.schema, version)

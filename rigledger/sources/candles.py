@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigledger.functions import strict_double
+from rigledger.sources.market_chart import is_single_value
 
 PAYLOAD_SCHEMA = "array<array<string>>"
 
@@ -24,7 +25,8 @@ def candle_rows(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     A payload that is not a JSON array of arrays yields nothing.  An
     unparseable close is NULL; an unparseable volume counts as 0.
     """
-    parsed = pages.select("fleet_id", "page_id", "page_no",
+    parsed = pages.filter(is_candle_payload(F.col("payload"))).select(
+        "fleet_id", "page_id", "page_no",
                           F.from_json("payload", PAYLOAD_SCHEMA).alias("candles"))
     rows = parsed.select("fleet_id", "page_id", "page_no",
                          F.posexplode("candles").alias("position", "c"))
@@ -41,7 +43,9 @@ def candle_rows(pages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def is_candle_payload(payload) -> F.Column:
-    return F.from_json(payload, PAYLOAD_SCHEMA).isNotNull()
+    """True when the text is one JSON array that holds only arrays."""
+    return F.coalesce(F.forall(F.from_json(payload, PAYLOAD_SCHEMA), lambda candle: candle.isNotNull()),
+                      F.lit(False)) & is_single_value(payload)
 
 
 def _candle_rows_sql() -> str:

@@ -45,7 +45,16 @@ MINER_REPORTS = T.StructType([
     T.StructField("reported_at", T.TimestampType()),
 ])
 
+HARDWARE_PRICES = T.StructType([
+    T.StructField("price_id", T.LongType()),
+    T.StructField("fleet_id", T.LongType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("unit_price_usd", T.DoubleType()),
+    T.StructField("stated_at", T.TimestampType()),
+])
+
 SCHEMAS = {
+    "hardware_prices": HARDWARE_PRICES,
     "market_pulls": MARKET_PULLS,
     "candle_pages": CANDLE_PAGES,
     "network_pulls": NETWORK_PULLS,

@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 
 from rigledger.functions import strict_double
 
-PAYLOAD_SCHEMA = "struct<prices: array<array<string>>, total_volumes: array<array<string>>>"
+PAYLOAD_SCHEMA = "struct<prices: array<string>, total_volumes: array<string>>"
 
 TICK_COLUMNS = ["fleet_id", "pull_id", "landed_at", "series", "position", "timestamp_ms", "value"]
 
 
+def is_single_value(payload) -> F.Column:
+    """True when no second JSON value or other text follows the first: the parser stops reading there."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+
+
+def pair_value(item, place: int) -> F.Column:
+    """An element of a list item given as JSON text; an item that isn't an array has none."""
+    return F.get(F.from_json(item, "array<string>"), place)
+
+
 def is_json_object(payload) -> F.Column:
-    """True when the text parses completely as one JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the text is one JSON object and nothing else."""
+    return F.json_object_keys(payload).isNotNull() & is_single_value(payload)
 
 
 def good_pulls(pulls: DataFrame) -> DataFrame:
@@ -47,23 +57,14 @@ def market_ticks(pulls: DataFrame, dedupe: bool = True) -> DataFrame:
     ticks = points.select(
         "fleet_id", "pull_id", "landed_at", "series",
         F.col("position").cast("int").alias("position"),
-        strict_double(F.get(F.col("item"), 0)).cast("bigint").alias("timestamp_ms"),
-        strict_double(F.get(F.col("item"), 1)).alias("value"),
+        strict_double(pair_value("item", 0)).cast("bigint").alias("timestamp_ms"),
+        strict_double(pair_value("item", 1)).alias("value"),
     )
     if dedupe:
         ticks = ticks.dropDuplicates(["pull_id", "series", "position"])
     return ticks
 
 
-def market_quarantine(pulls: DataFrame) -> DataFrame:
-    """Pulls that give no points, once per pull_id, with the reason."""
-    reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-              .when(~is_json_object(F.col("payload")), F.lit("unparseable")))
-    return (pulls.select("fleet_id", "pull_id", "landed_at", "http_status", reason.alias("reason"))
-            .filter(F.col("reason").isNotNull())
-            .dropDuplicates(["pull_id"]))
-
-
 def _market_ticks_sql() -> str:
     from rigledger.functions.sql_text import num
     return f"""

@@ -46,15 +46,6 @@ def network_points(pulls: DataFrame, dedupe: bool = True) -> DataFrame:
     return points
 
 
-def network_quarantine(pulls: DataFrame) -> DataFrame:
-    reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-              .when(~is_json_object(F.col("payload")), F.lit("unparseable")))
-    return (pulls.select("fleet_id", "pull_id", "metric", "landed_at", "http_status",
-                         reason.alias("reason"))
-            .filter(F.col("reason").isNotNull())
-            .dropDuplicates(["pull_id"]))
-
-
 def _network_points_sql() -> str:
     from rigledger.functions.sql_text import num
     x = ("(CASE WHEN json_type(item) = 'ARRAY' THEN json_extract_string(item, '$[0]') "

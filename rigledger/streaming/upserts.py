@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from rigledger.config import DEFAULT_PARAMS, MiningParams
 from rigledger.operators import economics, fleet, network, prices
+from rigledger.operators.quality import quarantined_market_pulls
 from rigledger.plans.outputs import FLEET_SCHEMA, MASTER_SCHEMA, NETWORK_SCHEMA, PRICE_SCHEMA
 from rigledger.sources import store
 from rigledger.sources.candles import candle_rows
@@ -134,6 +135,11 @@ def _state(spark, root, version, name, schema):
     return store.read_table(spark, root, name, schema, version)
 
 
+QUARANTINE = T.StructType([T.StructField(name, kind()) for name, kind in (
+    ("feed", T.StringType), ("pull_id", T.LongType), ("fleet_id", T.LongType), ("landed_at", T.TimestampType),
+    ("http_status", T.IntegerType), ("reason", T.StringType), ("payload", T.StringType))])
+
+
 def price_stream_upsert(spark: SparkSession, market_path: str, candle_path: str, store_root: str,
                         checkpoint: str, params: MiningParams = DEFAULT_PARAMS,
                         max_files: int | None = None) -> DataFrame:
@@ -151,6 +157,9 @@ def price_stream_upsert(spark: SparkSession, market_path: str, candle_path: str,
             _state(spark, store_root, prev, "instants", INSTANTS), _part(batch, "market_pulls")))
         cand = store.write_table(spark, store_root, version, "candles", merge_candles(
             _state(spark, store_root, prev, "candles", CANDLES), _part(batch, "candle_pages")))
+        known = _state(spark, store_root, prev, "quarantine", QUARANTINE)
+        store.write_table(spark, store_root, version, "quarantine", known.unionByName(
+            quarantined_market_pulls(_part(batch, "market_pulls"))).dropDuplicates(["pull_id"]))
         affected = batch.select("fleet_id").distinct()
         fresh = prices.price_with_fallback(
             prices.daily_price_chart(inst.join(affected, "fleet_id", "left_semi")),
@@ -242,7 +251,10 @@ def master_stream_refresh(spark: SparkSession, paths: dict[str, str], store_root
         cand = keep("candles", CANDLES, lambda o: merge_candles(o, _part(batch, "candle_pages")))
         pts = keep("points", POINTS, lambda o: merge_points(o, _part(batch, "network_pulls")))
         reps = keep("reports", REPORTS, lambda o: merge_reports(o, _part(batch, "miner_reports")))
-        affected = batch.select("fleet_id").distinct()
+        # A miner reported by another fleet leaves the one that it was stored with.
+        moved = _state(spark, store_root, prev, "reports", REPORTS).join(
+            _part(batch, "miner_reports").select("miner_key").distinct(), "miner_key", "left_semi")
+        affected = batch.select("fleet_id").union(moved.select("fleet_id")).distinct()
 
         def only(df):
             return df.join(affected, "fleet_id", "left_semi")

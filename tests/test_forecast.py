@@ -1,41 +1,29 @@
-"""The revenue trend forecast checked against a brute-force least-squares fit."""
+"""The revenue forecast on growth that is known exactly, across a halving."""
 
 import datetime as dt
+import math
 
-import numpy as np
+import pytest
 
 from rigledger.operators.forecast import revenue_forecast
 
+START = dt.date(2024, 1, 1)
 
-def test_forecast_matches_numpy_fit(spark):
-    rng = np.random.default_rng(3)
-    start = dt.date(2023, 1, 1)
-    rows = []
-    for fleet, slope in ((1, 2.0), (2, -1.5)):
-        for k in range(0, 120, 3):
-            rev = round(1000.0 + slope * k + float(rng.normal(0, 10)), 2)
-            rows.append((fleet, start + dt.timedelta(days=k), rev))
-    # A repeated date adds its rows up; a fleet with one day gets a flat line and no band.
-    rows.append((1, start, 5.0))
-    rows.append((3, start, 50.0))
-    df = spark.createDataFrame(rows, "fleet_id long, date date, daily_revenue_usd double")
-    out = revenue_forecast(df, horizon_days=10).collect()
-    assert len(out) == 30
-    for fleet in (1, 2):
-        pts = {}
-        for f, d, r in rows:
-            if f == fleet:
-                pts[d] = pts.get(d, 0.0) + r
-        x = np.array([(d - dt.date(1970, 1, 1)).days for d in pts], dtype=float)
-        y = np.array(list(pts.values()))
-        slope, intercept = np.polyfit(x, y, 1)
-        resid = y - (slope * x + intercept)
-        se = np.sqrt((resid ** 2).sum() / (len(x) - 2))
-        mine = sorted((r for r in out if r.fleet_id == fleet), key=lambda r: r.date)
-        assert mine[0].date == max(pts) + dt.timedelta(days=1)
-        for r in mine:
-            xd = (r.date - dt.date(1970, 1, 1)).days
-            assert abs(r.forecast_revenue_usd - (slope * xd + intercept)) < 1e-6
-            assert abs((r.upper_95_usd - r.forecast_revenue_usd) - 1.96 * se) < 1e-6
-    flat = [r for r in out if r.fleet_id == 3]
-    assert all(r.forecast_revenue_usd == 50.0 and r.upper_95_usd is None for r in flat)
+
+def test_trend_continues_within_the_reward_schedule(spark):
+    def revenue(day):
+        reward = 6.25 if day < dt.date(2024, 4, 20) else 3.125
+        return reward * math.exp(5 + 0.001 * (day - START).days)
+
+    days = [START + dt.timedelta(days=k) for k in range(0, 200, 4)]
+    rows = [(1, day, revenue(day)) for day in days] + [(2, START, 50.0), (3, START, 0.0)]
+    out = revenue_forecast(spark.createDataFrame(rows, "fleet_id long, date date, daily_revenue_usd double"), 10).collect()
+    first = [r for r in out if r.fleet_id == 1]
+    assert sorted(r.horizon_day for r in first) == list(range(1, 11))
+    for r in first:
+        assert r.date == days[-1] + dt.timedelta(days=r.horizon_day)
+        assert r.forecast_revenue_usd == pytest.approx(revenue(r.date), rel=1e-6)
+        assert 0 < r.lower_95_usd <= r.forecast_revenue_usd * (1 + 1e-9) and r.upper_95_usd >= r.lower_95_usd
+    single = [r for r in out if r.fleet_id == 2]
+    assert all(r.forecast_revenue_usd == pytest.approx(50) and r.upper_95_usd is None for r in single)
+    assert not [r for r in out if r.fleet_id == 3]
