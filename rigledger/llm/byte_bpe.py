@@ -7,14 +7,16 @@ import codecs
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 500_000
-STATES = 500_000
+KNOWN_WORDS = 1_000_000
+STATES = 1_000_000
 _NEVER = 1 << 60
 _SAFE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 
@@ -75,11 +77,13 @@ class Transducer:
             if since in self.open:
                 guesses.append((last, since, tokens))
         guesses.append(closed)
-        agreed = 0
-        while all(len(x[2]) > agreed for x in guesses) and len({x[2][agreed] for x in guesses}) == 1:
-            agreed += 1
-        written = guesses[0][2][:agreed]
-        key = tuple((last, since, tokens[agreed:]) for last, since, tokens in guesses)
+        lead = guesses[0][2]
+        agreed = len(lead)
+        for _, _, tokens in guesses[1:]:
+            while tokens[:agreed] != lead[:agreed]:
+                agreed -= 1
+        written = lead[:agreed]
+        key = tuple((last, since, tokens[agreed:]) for last, since, tokens in guesses) if agreed else tuple(guesses)
         if key not in self.states:
             self.states[key] = len(self.guesses)
             self.guesses.append(key)
@@ -99,40 +103,48 @@ class Transducer:
         return ids + list(self.guesses[state][-1][2])
 
 
-def encode(text: Column | str, ranks_path: str, pattern: str = PATTERN) -> Column:
-    """Token ids (array of int) of a whole text; null counts as empty.
-
-    Each match of `pattern` is encoded apart.  A single space between other characters
-    always begins a match, so a word that a task has seen is looked up.
-    """
+class Encoder:
+    """Token ids of whole texts; words and pieces that it has seen are looked up."""
 
-    @F.arrow_udf("array<int>")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def __init__(self, ranks_path: str, pattern: str):
         import regex
 
-        machine, matches = Transducer(read_ranks(ranks_path)), regex.compile(pattern)
-        pieces: dict[str, list[int]] = {}
+        self.machine, self.matches = Transducer(read_ranks(ranks_path)), regex.compile(pattern)
+        self.pieces: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _word(self, word: str) -> bytes:
+        ids: list[int] = []
+        for piece in self.matches.findall(word):
+            if piece not in self.pieces:
+                self.pieces[piece] = self.machine.encode(piece.encode())
+            ids += self.pieces[piece]
+        return array("i", ids).tobytes()
+
+    def __call__(self, text: str) -> bytes:
+        """The ids as 32-bit numbers.  A single space between other characters always begins a match of the pattern."""
+        if len(self.words) > KNOWN_WORDS:
+            self.words.clear()
+            self.pieces.clear()
+        first, *rest = _SAFE_SPACE.split(text)
+        for word in set(rest).difference(self.words):
+            self.words[word] = self._word(" " + word)
+        return b"".join((self._word(first), *map(self.words.__getitem__, rest)))
 
-        class Words(dict):
-            def __missing__(self, word: str) -> bytes:
-                ids: list[int] = []
-                for piece in matches.findall(word):
-                    if piece not in pieces:
-                        pieces[piece] = machine.encode(piece.encode())
-                    ids += pieces[piece]
-                self[word] = packed = array("i", ids).tobytes()
-                return packed
 
-        words = Words()
+#: One for each Python worker, which runs many tasks: states and words learnt in one serve the next.
+_encoder = cache(Encoder)
+
+
+def encode(text: Column | str, ranks_path: str, pattern: str = PATTERN) -> Column:
+    """Token ids (array of int) of a whole text, each match of `pattern` encoded apart; null counts as empty."""
+
+    @F.arrow_udf("array<int>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(ranks_path, pattern)
         for batch in batches:
-            packed, ends = [], array("i", [0])
-            for text in batch.to_pylist():
-                first, *rest = _SAFE_SPACE.split(text or "")
-                packed.append(b"".join((words[first], *[words[" " + x] for x in rest])))
-                ends.append(ends[-1] + len(packed[-1]) // 4)
-                if len(words) > KNOWN_WORDS:
-                    words.clear()
-                    pieces.clear()
+            packed = [encoder(text or "") for text in batch.to_pylist()]
+            ends = array("i", accumulate((len(x) // 4 for x in packed), initial=0))
             values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(packed))])
             yield pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]), values)
 
