@@ -132,8 +132,10 @@ class Encoder:
         return b"".join((self._word(first), *map(self.words.__getitem__, rest)))
 
 
-#: One for each Python worker, which runs many tasks: states and words learnt in one serve the next.
-_encoder = cache(Encoder)
+@cache
+def _encoder(ranks_path: str, pattern: str) -> Encoder:
+    """One for each Python worker, which runs many tasks: states and words learnt in one serve the next."""
+    return Encoder(ranks_path, pattern)
 
 
 def encode(text: Column | str, ranks_path: str, pattern: str = PATTERN) -> Column:
