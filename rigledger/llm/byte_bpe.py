@@ -15,8 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 1_000_000
-STATES = 1_000_000
+KNOWN_WORDS = 300_000
+STATES = 300_000
 _NEVER = 1 << 60
 _SAFE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 
@@ -41,10 +41,11 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.open = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.reset()
 
     def reset(self) -> None:
+        """Forgets all states, which are made again as needed."""
+        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.states = {((b"", b"", ()),): 0}
         self.guesses = [((b"", b"", ()),)]
         self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
