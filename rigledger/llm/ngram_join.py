@@ -1,4 +1,9 @@
-"""Documents whose word shingles overlap: a MinHash LSH forest proposes pairs, exact Jaccard decides."""
+"""Documents whose word shingles overlap: a MinHash LSH forest proposes pairs, exact Jaccard decides.
+
+Documents that share a trie node are all compared.  The pairs of a node with few
+documents are listed; a crowded node is compared block by block inside tasks,
+which return each document's number of links and one link towards its class.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +23,9 @@ SIMILARITY = 0.8
 TREES = 24
 LABEL_DEPTH = 8
 RECALL = 0.999
-NEIGHBOURS = 8
+CROWD = 16  # documents from which a trie node is compared in blocks
+BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 1 << 21
 
 
 def matched_depth(similarity: float, trees: int = TREES, depth: int = LABEL_DEPTH, recall: float = RECALL) -> int:
@@ -53,122 +60,182 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[tuple[
         yield first, hashes[new], np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _signatures(trees: int, depth: int, matched: int):
-    factors = mix(np.arange(1, trees * depth + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+def _set_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(mix(hashes), offsets).view(np.int64)
+
+
+def _signatures(trees: int, matched: int):
+    factors = mix(np.arange(1, trees * matched + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, offsets in shingle_sets(batch.column(1)):
-                rows = np.flatnonzero(np.diff(offsets))  # rows without a word match nothing
+                sizes = np.diff(offsets)
+                rows, empty = np.flatnonzero(sizes), np.flatnonzero(sizes == 0)
+                ids = [batch.column(0).take(pa.array(first + x)) for x in (rows, empty)]
+                names = ["id", "key", "size", "prefix"]
+                if len(empty):
+                    yield pa.RecordBatch.from_arrays([ids[1], pa.nulls(len(empty), pa.int64()), pa.array(sizes[empty]),
+                                                      pa.nulls(len(empty), pa.list_(pa.int64()))], names)
                 if not len(rows):
                     continue
                 folded = (hashes >> np.uint64(32)).astype(np.uint32)
-                least = np.empty((len(rows), trees * depth), np.uint32)
+                least = np.empty((len(rows), trees * matched), np.uint32)
                 for i, factor in enumerate(factors):
                     x = folded * factor
                     least[:, i] = np.minimum.reduceat(x ^ (x >> np.uint32(15)), offsets[rows])
-                labels = least.reshape(len(rows), trees, depth).astype(np.uint64)
+                labels = least.reshape(len(rows), trees, matched).astype(np.uint64)
                 prefix = np.tile(np.arange(trees, dtype=np.uint64), (len(rows), 1))
                 for k in range(matched):
                     prefix = mix(prefix * np.uint64(0x9E3779B97F4A7C15) + labels[:, :, k])
-                rest = np.zeros_like(prefix)
-                for k in range(matched, min(depth, matched + 2)):
-                    rest = (rest << np.uint64(32)) | labels[:, :, k]
                 every = np.arange(0, len(rows) * trees + 1, trees, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(first + rows)),
-                    pa.array(np.add.reduceat(mix(hashes), offsets[rows]).view(np.int64)),
-                    pa.ListArray.from_arrays(every, prefix.ravel().view(np.int64)),
-                    pa.ListArray.from_arrays(every, rest.ravel().view(np.int64)),
-                ], ["id", "shingles", "prefix", "rest"])
-
-    return run
-
-
-def _neighbours(reach: int):
-    """Pairs of rows at most `reach` apart in sorted order that share a trie node."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            kept = len(node)
-            node = np.concatenate([node, batch.column(0).to_numpy()])
-            ids = np.concatenate([ids, batch.column(2).to_numpy()])
-            pairs = []
-            for step in range(1, reach + 1):
-                later = np.arange(max(step, kept), len(node))
-                same = later[node[later] == node[later - step]]
-                pairs.append(np.stack([ids[same], ids[same - step]]))
-            pairs = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-            node, ids = node[-reach:], ids[-reach:]
+                    ids[0], pa.array(_set_keys(hashes, offsets[rows])), pa.array(sizes[rows]),
+                    pa.ListArray.from_arrays(every, prefix.ravel().view(np.int64))], names)
 
     return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, hashes, offsets in shingle_sets(batch.column(1)):
-            packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [
-                None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(hashes)])
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(offsets) - 1), packed], ["id", "hashes"])
+        for _, hashes, offsets in shingle_sets(batch.column(0)):
+            offsets = np.append(offsets[:-1][np.diff(offsets) > 0], offsets[-1])
+            if len(offsets) > 1:
+                packed = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [
+                    None, pa.py_buffer((offsets * 8).astype(np.int64)), pa.py_buffer(hashes)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_set_keys(hashes, offsets[:-1])), packed.cast(pa.binary())], ["key", "hashes"])
 
 
 def _overlap(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             close = []
-            for left, right in zip(batch.column(2), batch.column(3)):
+            for left, right in zip(batch.column("left"), batch.column("right")):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+                if min(len(a), len(b)) < similarity * max(len(a), len(b)) * (1 - 1e-9):
                     close.append(False)
                     continue
-                both = len(a) + len(b) - len(np.union1d(a, b))
-                close.append(both >= similarity * (len(a) + len(b) - both))
-            yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
+                either = len(np.union1d(a, b))
+                close.append((len(a) + len(b) - either) / either >= similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    return run
+
+
+def common_counts(lists: list[np.ndarray], left: np.ndarray, right: np.ndarray, width: int = 2048) -> np.ndarray:
+    """How many values each list of `left` shares with each of `right` (indexes into `lists`, whose values are distinct).
+
+    Lists become rows of 0 and 1 over the values that recur, `width` values at a time, and are multiplied.
+    """
+    common = np.zeros((len(left), len(right)))
+    owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    _, value, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    recurs = counts[value] > 1
+    owner, value = owner[recurs], (np.cumsum(counts > 1) - 1)[value[recurs]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    for low in range(0, int(value[-1]) + 1 if len(value) else 0, width):
+        i, j = np.searchsorted(value, [low, low + width])
+        has = np.zeros((len(lists), width), np.float32)
+        has[owner[i:j], value[i:j] - low] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def _compare_blocks(similarity: float):
+    """Counts the links between two blocks of a trie node, or within one, and hangs each linked set on the least it reaches."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        node, i, j = (rows.column(name)[0].as_py() for name in ("node", "i", "j"))
+        key, block, copies = (rows.column(name).to_numpy() for name in ("key", "block", "copies"))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("hashes")]
+        earlier = [np.array([x for x in nodes if x < node], np.int64) for nodes in rows.column("nodes").to_pylist()]
+        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        size = np.array([len(x) for x in sets])
+        common = common_counts(sets, left, right)
+        close = common / (size[left][:, None] + size[right] - common) >= similarity
+        close &= common_counts(earlier, left, right) == 0  # each pair counts in the first node that it shares
+        if i == j:
+            np.fill_diagonal(close, False)
+        links = np.zeros(len(key), np.int64)
+        links[right] = copies[left] @ close
+        links[left] = close @ copies[right]
+        least, before = key.copy(), None
+        while before is None or (least != before).any():
+            before = least.copy()
+            for a, b, linked in ((left, right, close), (right, left, close.T)):
+                if len(a) and len(b):
+                    reached = np.where(linked, least[b], np.iinfo(np.int64).max).min(axis=1)
+                    least[a] = np.minimum(least[a], reached)
+        found = np.flatnonzero(links)
+        return pa.table({"a": key[found], "b": least[found], "links": links[found]})
 
     return run
 
 
 def ngram_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: id, `class_id` (the least id of its class) and `n_links`.
+    """One row per row of `docs`: id, `class_id` (the least id of its class) and `n_links`.
 
     Two documents are linked if the Jaccard similarity of their sets of five-word
-    shingles is at least `similarity`; a class is what links connect.  `n_links`
-    counts the links found from the document's shingle set to other sets.
-    Documents with equal sets share a class and are compared once.
-
-    Labels of MinHash values are sorted in each tree.  Two documents that share
-    the matched prefix meet in a trie node, where each is compared with its
-    nearest successors in sorted order.  Small nodes are compared completely;
-    large ones are chained through their most alike members, so that a
-    group of copies costs links in proportion to its size.
-
-    Ids are whole numbers; repeated rows of an id count as one document.  Null,
-    empty and blank texts link to nothing.  An empty table gives no rows.
+    shingles is at least `similarity`; a class is what links connect, and `n_links`
+    is the number of other documents that a document is linked to.  Documents with
+    equal sets are compared once and counted each.
+
+    The labels of each tree are MinHash values, matched up to the longest prefix
+    that reaches the target recall.  All documents under a matched prefix are compared,
+    however many they are: a crowded node is split into blocks of about `BLOCK_ROWS`
+    documents and `BLOCK_SHINGLES` shingles, and each two blocks meet in a group of their own.
+
+    Ids are whole numbers.  Equal rows count as one document; rows of one id with
+    different texts are classed each by its text.  Null, empty and blank texts and rows without
+    an id link to nothing.  Other columns are ignored.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    matched = matched_depth(similarity)
-    signed = written(docs.mapInArrow(_signatures(TREES, LABEL_DEPTH, matched),
-                                     "id long, shingles long, prefix array<long>, rest array<long>"), "signatures")
-    heads = written(signed.groupBy("shingles").agg(F.min_by(F.struct("id", "prefix", "rest"), "id").alias("head"))
-                    .select("shingles", "head.*"), "distinct-sets")
-    tries = heads.select("id", F.explode(F.arrays_zip("prefix", "rest")).alias("x")).select("x.prefix", "x.rest", "id")
-    shared = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = written(tries.repartitionByRange(shared, "prefix", "rest", "id").sortWithinPartitions("prefix", "rest", "id")
-                    .mapInArrow(_neighbours(NEIGHBOURS), "a long, b long").distinct(), "candidates")
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = written(docs.dropDuplicates(["id"]).join(asked, "id", "left_semi").mapInArrow(_sets, "id long, hashes binary"), "sets")
-    links = written(
-        pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right")
-        .mapInArrow(_overlap(similarity), "a long, b long"), "links")
-    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    classes = connected_components(links).join(counts.withColumnRenamed("id", "node"), "node", "left")
-    sets_of = written(heads.select("shingles", F.col("id").alias("node")).join(classes, "node", "left")
-                      .select("shingles", F.coalesce("component", "node").alias("class_id"),
-                              F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")
-    member = signed.select("id", "shingles").join(sets_of, "shingles", "left").select("id", "class_id", "n_links")
-    alone = docs.select("id").join(signed.select("id"), "id", "left_anti").select("id", F.col("id").alias("class_id"), F.lit(0).cast("long"))
-    return member.union(alone).withColumnRenamed("id", id_column)
+    signed = written(docs.mapInArrow(_signatures(TREES, matched_depth(similarity)),
+                                     "id long, key long, size long, prefix array<long>"), "signatures")
+    heads = written(signed.filter("key is not null and id is not null").groupBy("key").agg(
+        F.min_by(F.struct("id", "size", "prefix"), "id").alias("head"), F.count_distinct("id").alias("copies"))
+        .select("key", "head.*", "copies"), "distinct-sets")
+    tries = heads.select("key", "size", F.explode("prefix").alias("node"))
+    nodes = written(tries.groupBy("node").agg(F.count("*").alias("n"), F.sum("size").alias("shingles")).filter("n > 1"), "nodes")
+
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")
+    crowds = written(tries.join(nodes.filter(F.col("n") > CROWD).select("node", blocks), "node").groupBy("key").agg(
+        F.collect_list(F.struct("node", "blocks")).alias("crowds")), "crowds")
+    crowds = crowds.withColumn("nodes", F.col("crowds.node"))
+    few = tries.join(nodes.filter(F.col("n") <= CROWD).select("node"), "node").groupBy("node").agg(
+        F.sort_array(F.collect_list("key")).alias("keys"))
+    later = lambda a, i: F.transform(F.slice("keys", i + 2, F.size("keys")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = few.select(F.explode(F.flatten(F.transform("keys", later))).alias("x")).select("x.*").distinct()
+    apart = ~F.coalesce(F.arrays_overlap("nodes_a", "nodes_b"), F.lit(False))  # else they meet in a crowded node
+    pairs = written(pairs.join(crowds.select(F.col("key").alias("a"), F.col("nodes").alias("nodes_a")), "a", "left")
+                    .join(crowds.select(F.col("key").alias("b"), F.col("nodes").alias("nodes_b")), "b", "left")
+                    .filter(apart).select("a", "b"), "candidates")
+
+    asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowds.select("key")).distinct()
+    asked = heads.join(asked, "key", "left_semi").select("id")
+    sets = written(docs.join(asked, "id", "left_semi").select("text").mapInArrow(_sets, "key long, hashes binary")
+                   .dropDuplicates(["key"]), "sets")
+    single = written(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+                     .mapInArrow(_overlap(similarity), "a long, b long"), "links")
+    placed = crowds.select("key", "nodes", F.explode("crowds").alias("x")).select(
+        "key", "nodes", "x.*", F.pmod(F.xxhash64("key"), "x.blocks").alias("block"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "key", "nodes", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    crowded = written(placed.join(heads.select("key", "copies"), "key").join(sets, "key").groupBy("node", "i", "j")
+                      .applyInArrow(_compare_blocks(similarity), "a long, b long, links long"), "crowded-links")
+
+    both = single.union(single.select("b", "a")).toDF("key", "other")
+    counts = both.join(heads.select(F.col("key").alias("other"), F.col("copies").alias("links")), "other").select("key", "links")
+    counts = counts.union(crowded.select("a", "links")).groupBy("key").agg(F.sum("links").alias("links"))
+    components = connected_components(single.union(crowded.select("a", "b"))).withColumnRenamed("node", "key")
+    linked = written(heads.select("key", "id", "copies").join(components, "key", "left").join(counts, "key", "left").select(
+        "key", "id", F.coalesce("component", "key").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "linked-sets")
+    classes = linked.groupBy("component").agg(F.min("id").alias("class_id"))
+    classes = written(linked.join(classes, "component").select("key", "class_id", "n_links"), "classes")
+    known = F.when(F.col("id").isNotNull(), F.col("key")).alias("key")
+    return signed.select("id", known).join(classes, "key", "left").select(
+        F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -47,13 +47,14 @@ def classes_by_brute_force(texts):
     for text in texts:
         w = (text or "").split()
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    label = list(range(len(texts)))
+    label, links = list(range(len(texts))), [0] * len(texts)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and len(a & b) >= 0.8 * len(a | b) and label[i] != label[j]:
+            if a and b and len(a & b) / len(a | b) >= 0.8:
+                links[i], links[j] = links[i] + 1, links[j] + 1
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if x == old else x for x in label]
-    return label
+    return list(zip(label, links))
 
 
 def test_near_copies_equal_brute_force(spark):
@@ -65,12 +66,33 @@ def test_near_copies_equal_brute_force(spark):
             words[(40 * k + i) % 150] = "edited"
             texts.append(" ".join(words))
     rows = {r.doc_id: r for r in ngram_join.ngram_classes(table(spark, texts)).collect()}
-    want = classes_by_brute_force(texts)
-    assert [rows[i].class_id for i in range(len(texts))] == want
-    assert rows[0].n_links == 0 and any(r.n_links for r in rows.values())
+    assert [(rows[i].class_id, rows[i].n_links) for i in range(len(texts))] == classes_by_brute_force(texts)
     assert ngram_join.ngram_classes(table(spark).limit(0)).count() == 0
 
 
+def test_large_group_reaches_the_target_recall(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(3)
+    texts = []
+    for i in range(150):  # many pairs lie close to the least similarity
+        words = prose(160, 1).split()
+        for at in rng.choice(160, i % 5, replace=False):
+            words[at] = f"edit{rng.integers(3)}"
+        texts += [" ".join(words)] * (1 + (i % 50 == 0))
+    rows = {r.doc_id: r for r in ngram_join.ngram_classes(table(spark, texts)).collect()}
+    want, links = zip(*classes_by_brute_force(texts))
+    assert [rows[i].class_id for i in range(len(texts))] == list(want)
+    assert all(rows[i].n_links <= links[i] for i in range(len(texts)))
+    assert sum(r.n_links for r in rows.values()) >= ngram_join.RECALL * sum(links)
+
+
+def test_rows_of_one_id_are_classed_by_their_text(spark):
+    text = prose(80)
+    docs = spark.createDataFrame([(1, text), (1, text), (1, None), (2, text), (None, text)], "doc_id long, text string")
+    found = sorted(ngram_join.ngram_classes(docs).collect(), key=str)
+    assert [tuple(x) for x in found] == [(1, 1, 0), (1, 1, 1), (1, 1, 1), (2, 1, 1), (None, None, 0)]
+
+
 def test_bounds_have_least_padding():
     from itertools import combinations
 
