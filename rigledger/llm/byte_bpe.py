@@ -15,8 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 300_000
-STATES = 300_000
+KNOWN_WORDS = 150_000
+STATES = 150_000
 _NEVER = 1 << 60
 _SAFE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 
