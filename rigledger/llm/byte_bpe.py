@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import codecs
-import re
+import hashlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -15,10 +15,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 150_000
+KNOWN_PIECES = 200_000
 STATES = 150_000
+DECODED_TOKENS = 4096
 _NEVER = 1 << 60
-_SAFE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,25 +36,42 @@ class Transducer:
     A state here is the set of its guesses still open, each with the tokens it
     would write.  What all guesses agree on is written at once; the longest token
     bounds how long they can differ.  States and steps are made when first needed.
+
+    A token is named by its rank, which must be above those of the tokens that it is
+    merged from, and above those of single bytes unless it is one.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.open = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.names = {rank: token for token, rank in ranks.items()}
+        self.made: dict[int, tuple[int, int] | None] = {ranks[x]: (-1, -1) for i in range(256) if (x := bytes((i,))) in ranks}
+        # Bytes since the last token, as nodes of a prefix tree: numbers with the low byte free for the next one.
+        self.tree: dict[int, list[int]] = {}
+        nodes = 0
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token[:-1]:
+                entry = self.tree.setdefault(node | byte, [0, -1])
+                if not entry[0]:
+                    nodes += 256
+                    entry[0] = nodes
+                node = entry[0]
+            self.tree.setdefault(node | token[-1], [0, -1])[1] = rank
         self.reset()
 
     def reset(self) -> None:
         """Forgets all states, which are made again as needed."""
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.states = {((b"", b"", ()),): 0}
-        self.guesses = [((b"", b"", ()),)]
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-
-    def merge(self, data: bytes) -> list[bytes]:
-        """Joins the neighbours of least rank until none can be joined."""
+        start = ((-1, 0, ()),)
+        self.pairs: dict[tuple[int, int], bool] = {}
+        self.states = {start: 0}
+        self.guesses = [start]
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+
+    def merge(self, data: bytes, until: int = _NEVER) -> list[bytes]:
+        """Joins the neighbours of least rank while it is below `until`."""
         parts, rank = [data[i : i + 1] for i in range(len(data))], self.ranks.get
         joined = [rank(data[i : i + 2], _NEVER) for i in range(len(data) - 1)]
-        while joined and (least := min(joined)) != _NEVER:
+        while joined and (least := min(joined)) < until:
             i = joined.index(least)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
             del joined[i]
@@ -64,33 +81,56 @@ class Transducer:
                 joined[i] = rank(parts[i] + parts[i + 1], _NEVER)
         return parts
 
-    def follows(self, last: bytes, token: bytes) -> bool:
-        if (pair := (last, token)) not in self.pairs:
-            self.pairs[pair] = self.merge(last + token) == [x for x in pair if x]
-        return self.pairs[pair]
+    def halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes this one (-1 for a single byte); None if merging its bytes never does."""
+        if token not in self.made:
+            parts = self.merge(self.names[token], token)
+            self.made[token] = tuple(map(self.ranks.__getitem__, parts)) if len(parts) == 2 else None
+        return self.made[token]
+
+    def follows(self, last: int, token: int) -> bool:
+        """Whether merging the bytes of both gives just these two.
+
+        Goes back in time from the finished tokens, always undoing the later merge, and
+        asks whether the parts beside the border would have been joined before it.
+        """
+        if self.halves(token) is None:
+            return False
+        later = _NEVER
+        while last >= 0 and token >= 0:
+            if self.ranks.get(self.names[last] + self.names[token], _NEVER) < later:
+                return False
+            if last > token:
+                later, last = last, self.halves(last)[1]
+            else:
+                later, token = token + 1, self.halves(token)[0]
+        return True
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        guesses, closed, added = [], None, bytes((byte,))
-        for last, since, tokens in self.guesses[state]:
-            since += added
-            if closed is None and since in self.ranks and self.follows(last, since):
-                closed = (since, b"", (*tokens, self.ranks[since]))
-            if since in self.open:
-                guesses.append((last, since, tokens))
+        guesses, closed, pairs = [], None, self.pairs
+        for last, node, tokens in self.guesses[state >> 8]:
+            if not (entry := self.tree.get(node | byte)):
+                continue
+            node, token = entry
+            if closed is None and token >= 0:
+                if (fits := pairs.get((last, token))) is None:
+                    fits = pairs[last, token] = self.follows(last, token)
+                if fits:
+                    closed = (token, 0, (*tokens, token))
+            if node:
+                guesses.append((last, node, tokens))
         guesses.append(closed)
         lead = guesses[0][2]
         agreed = len(lead)
-        for _, _, tokens in guesses[1:]:
+        for _, _, tokens in guesses:
             while tokens[:agreed] != lead[:agreed]:
                 agreed -= 1
-        written = lead[:agreed]
-        key = tuple((last, since, tokens[agreed:]) for last, since, tokens in guesses) if agreed else tuple(guesses)
-        if key not in self.states:
-            self.states[key] = len(self.guesses)
+        key = tuple([(last, node, tokens[agreed:]) for last, node, tokens in guesses] if agreed else guesses)
+        if (found := self.states.get(key)) is None:
+            found = self.states[key] = len(self.guesses) << 8
             self.guesses.append(key)
-            self.steps.append({})
-        self.steps[state][byte] = (self.states[key], written)
-        return self.steps[state][byte]
+        step = self.steps[state | byte] = (found, lead[:agreed])
+        return step
 
     def encode(self, data: bytes) -> list[int]:
         """The token ids of one piece of text."""
@@ -98,44 +138,35 @@ class Transducer:
             self.reset()
         state, ids, steps = 0, [], self.steps
         for byte in data:
-            state, written = steps[state].get(byte) or self._step(state, byte)
+            state, written = steps.get(state | byte) or self._step(state, byte)
             if written:
                 ids += written
-        return ids + list(self.guesses[state][-1][2])
+        ids += self.guesses[state >> 8][-1][2]
+        return ids
 
 
 class Encoder:
-    """Token ids of whole texts; words and pieces that it has seen are looked up."""
+    """Token ids of whole texts; pieces that it has seen are looked up."""
 
     def __init__(self, ranks_path: str, pattern: str):
         import regex
 
         self.machine, self.matches = Transducer(read_ranks(ranks_path)), regex.compile(pattern)
-        self.pieces: dict[str, list[int]] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.matches.findall(word):
-            if piece not in self.pieces:
-                self.pieces[piece] = self.machine.encode(piece.encode())
-            ids += self.pieces[piece]
-        return array("i", ids).tobytes()
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
-        """The ids as 32-bit numbers.  A single space between other characters always begins a match of the pattern."""
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
-            self.pieces.clear()
-        first, *rest = _SAFE_SPACE.split(text)
-        for word in set(rest).difference(self.words):
-            self.words[word] = self._word(" " + word)
-        return b"".join((self._word(first), *map(self.words.__getitem__, rest)))
+        """The ids as 32-bit numbers."""
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        pieces = self.matches.findall(text)
+        for piece in set(pieces).difference(self.known):
+            self.known[piece] = array("i", self.machine.encode(piece.encode())).tobytes()
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @cache
 def _encoder(ranks_path: str, pattern: str) -> Encoder:
-    """One for each Python worker, which runs many tasks: states and words learnt in one serve the next."""
+    """One for each Python worker, which runs many tasks: states and pieces learnt in one serve the next."""
     return Encoder(ranks_path, pattern)
 
 
@@ -167,18 +198,42 @@ def decode_stream(tokens: Iterable[bytes]) -> Iterator[str]:
         yield text
 
 
-def decode(ids: Column | str, ranks_path: str, block: int = 4096) -> Column:
-    """The text of an array of token ids, decoded `block` tokens at a time; null gives an empty text."""
+def _decoded(ids: list[int] | array, names: dict[int, bytes]) -> Iterator[str]:
+    """The text of token ids in parts, `DECODED_TOKENS` at a time."""
+    return decode_stream(b"".join(map(names.__getitem__, ids[i : i + DECODED_TOKENS])) for i in range(0, len(ids), DECODED_TOKENS))
+
+
+def decode(ids: Column | str, ranks_path: str) -> Column:
+    """The text of an array of token ids; null gives an empty text."""
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+        names = {rank: token for token, rank in read_ranks(ranks_path).items()}
         for batch in batches:
-            texts = []
-            for row in batch:
-                row = [] if row.values is None else row.values.to_numpy(zero_copy_only=False).tolist()
-                blocks = (b"".join(map(tokens.__getitem__, row[i : i + block])) for i in range(0, len(row), block))
-                texts.append("".join(decode_stream(blocks)))
-            yield pa.array(texts, pa.string())
+            rows = ([] if row.values is None else row.values.to_numpy(zero_copy_only=False).tolist() for row in batch)
+            yield pa.array(["".join(_decoded(row, names)) for row in rows], pa.string())
 
     return run(ids)
+
+
+def round_trip(text: Column | str, ranks_path: str, pattern: str = PATTERN) -> Column:
+    """What encoding a whole text and decoding its tokens gives, as (n_tokens, ids_sha256, decoded_sha256).
+
+    The digests are of the decimal ids joined by spaces and of the decoded bytes.  Both ways
+    run in one task, one text at a time, so no tokens are moved.  Null counts as empty.
+    """
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(ranks_path, pattern)
+        for batch in batches:
+            rows = []
+            for value in batch:
+                ids, decoded = array("i", encoder(value.as_py() or "")), hashlib.sha256()
+                for part in _decoded(ids, encoder.machine.names):
+                    decoded.update(part.encode())
+                rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), decoded.hexdigest()))
+            yield pa.StructArray.from_arrays([pa.array(x, y.type) for x, y in zip(zip(*rows) if rows else [[]] * 3, kind)], fields=list(kind))
+
+    return run(text)

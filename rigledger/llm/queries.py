@@ -72,10 +72,8 @@ def fingerprint_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_level_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which byte-level BPE tokens has each document, and do they decode to it?"""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    ids = _documents(spark, sf_dir).select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-                      _digest(byte_bpe.decode("ids", ranks)).alias("decoded_sha256"))
+    trip = byte_bpe.round_trip("text", _tokenizer("byte_bpe_50k.tiktoken"))
+    return _documents(spark, sf_dir).select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

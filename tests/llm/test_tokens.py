@@ -1,5 +1,6 @@
 """Token counts and byte-level BPE against the public tokenizer libraries."""
 
+import hashlib
 import os
 
 import pytest
@@ -46,6 +47,14 @@ def test_encoded_column_equals_library_and_decodes_to_the_text(spark, library):
         assert row.back == (row.text or "")
 
 
+def test_round_trip_digests_ids_and_decoded_text(spark, library):
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in table(spark).select("text", byte_bpe.round_trip("text", RANKS).alias("trip")).collect():
+        ids = library.encode_ordinary(row.text or "")
+        assert tuple(row.trip) == (len(ids), digest(" ".join(map(str, ids))), digest(row.text or ""))
+    assert table(spark).limit(0).select(byte_bpe.round_trip("text", RANKS)).count() == 0
+
+
 def test_piece_counts_equal_whole_text_encoding(spark):
     from sentencepiece import SentencePieceProcessor
 
