@@ -19,36 +19,41 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def resolve_revisits(pages: DataFrame, at_least: int = REVISIT_BYTES) -> DataFrame:
-    """(page_id, refers_to) of each page whose payload is that of a page with a larger id.
+    """(page_id, digest, refers_to) of each payload that a page with a larger id also has.
 
-    Only ids, digests and lengths are shuffled.  Payloads under `at_least` bytes never count as revisits.
+    A page_id can have several payloads, of which only some are revisits.  Pages without an id refer
+    to others, but none refers to them.  Only ids, digests and lengths are shuffled.  Payloads under
+    `at_least` bytes never count as revisits.
     """
     payload = F.coalesce("html", F.lit(""))
     headers = pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("n")).filter(F.col("n") >= at_least)
     originals = headers.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
-    originals = written(originals.filter("n > 1").select("digest", "refers_to"), "original-responses")
-    return written(headers.join(originals, "digest").filter("page_id <> refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    originals = written(originals.filter("n > 1 and refers_to is not null").select("digest", "refers_to"), "original-responses")
+    revisits = headers.join(originals, "digest").filter("not page_id <=> refers_to")
+    return written(revisits.select("page_id", "digest", "refers_to").distinct(), "revisits")
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
     """Writes one record for each row of `pages` (page_id, url, html) into gzipped WARC files under `path`.
 
     A response holds the HTTP header and the payload, a revisit the header alone, with the length
-    that its payload had.  Null html is an empty payload; a null url gives no target.  Repeated
-    rows give repeated records.  The files are Spark text output, so a lost executor's are written anew.
+    that its payload had.  Null html is an empty payload; a null url gives no target; a null page_id
+    gives a record named by a random UUID.  Repeated rows give repeated records.  The files are Spark text output, so a lost executor's are written anew.
     """
-    pages = pages.select("page_id", "url", "html").join(resolve_revisits(pages), "page_id", "left")
     payload, revisit = F.coalesce("html", F.lit("")), F.col("refers_to").isNotNull()
+    revisits = resolve_revisits(pages).toDF("revisit_id", "revisit_digest", "refers_to")
+    pages = pages.select("page_id", "url", "html", F.sha1(payload.cast("binary")).alias("digest")).join(
+        revisits, F.expr("page_id <=> revisit_id and digest = revisit_digest"), "left")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     name = lambda column: F.concat(F.lit(f"<{_ID}"), F.col(column).cast("string"), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
                     line("Content-Length", F.octet_length(payload).cast("string")), F.lit("\r\n"))
     block = F.when(revisit, http).otherwise(F.concat(http, payload))
     record = F.concat(
-        F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), line("WARC-Record-ID", name("page_id")),
+        F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), line("WARC-Record-ID", F.coalesce(name("page_id"), F.expr("concat('<urn:uuid:', uuid(), '>')"))),
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")), F.lit("")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(payload.cast("binary")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(line("WARC-Refers-To", name("refers_to")), line("WARC-Profile", F.lit(_PROFILE)))).otherwise(F.lit("")),
         line("Content-Type", F.lit("application/http; msgtype=response")), line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block)
@@ -61,9 +66,14 @@ def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
 
 
 def records(archive: bytes) -> Iterator[dict]:
-    """The records of a gzipped archive, one at a time; a revisit has no payload but tells its length and digest."""
+    """The records of a gzipped archive, one at a time; a revisit has no payload but tells its length and digest.
+
+    Anything but records up to the end of the file is an error.
+    """
     with gzip.open(io.BytesIO(archive)) as stream:
-        while stream.readline().startswith(b"WARC/"):
+        while line := stream.readline():
+            if not line.startswith(b"WARC/"):
+                raise ValueError(f"no record but {line[:40]!r}")
             fields = _fields(stream)
             block = io.BytesIO(stream.read(int(fields["content-length"])))
             block.readline()
@@ -71,11 +81,12 @@ def records(archive: bytes) -> Iterator[dict]:
             payload = block.read() if fields["warc-type"] == "response" else None
             if payload is not None and (len(payload), hashlib.sha1(payload).hexdigest()) != (length, fields["warc-payload-digest"][5:]):
                 raise ValueError(f"damaged record {fields['warc-record-id']}")
-            refers_to = fields.get("warc-refers-to")
-            yield {"page_id": int(fields["warc-record-id"][len(_ID) + 1 : -1]), "url": fields.get("warc-target-uri"),
+            if stream.read(4) != b"\r\n\r\n":
+                raise ValueError(f"no end after record {fields['warc-record-id']}")
+            name, refers_to = fields["warc-record-id"][1:-1], fields.get("warc-refers-to")
+            yield {"page_id": int(name[len(_ID) :]) if name.startswith(_ID) else None, "url": fields.get("warc-target-uri"),
                    "payload_bytes": length, "payload_digest": fields["warc-payload-digest"][5:], "record_type": fields["warc-type"],
                    "refers_to": refers_to and int(refers_to[len(_ID) + 1 : -1]), "payload": payload}
-            stream.read(4)
 
 
 def read_archives(spark, path: str, payloads: bool = True) -> DataFrame:

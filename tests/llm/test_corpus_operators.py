@@ -1,5 +1,6 @@
 """Operators that compare documents, against brute force over small rows."""
 
+import gzip
 import hashlib
 from collections import Counter, defaultdict
 
@@ -134,3 +135,24 @@ def test_archives_round_trip_with_revisits(spark):
         assert (row.record_type, row.refers_to) == (("revisit", refers_to[i]) if i in refers_to else ("response", None))
         assert row.payload is None if i in refers_to else bytes(row.payload) == payload
     assert rows[2].url is None and rows[3].url == "http://e.example/3%20a"
+
+
+def test_archives_keep_pages_without_or_with_repeated_ids(spark):
+    copied, own, unnamed = "a" * 1200, "b" * 1200, "c" * 1200
+    rows = [(1, copied), (1, own), (2, copied), (None, unnamed), (None, unnamed), (None, copied), (None, None), (3, "last")]
+    pages = spark.createDataFrame([(i, "http://e.example/", x) for i, x in rows], "page_id long, url string, html string")
+    path = run_dir(spark, "archive-test")
+    warc.write_archives(pages.coalesce(1), path)
+    found = [(r.page_id, r.refers_to, r.payload and bytes(r.payload).decode()) for r in warc.read_archives(spark, path).collect()]
+    want = [(1, 2, None), (1, None, own), (2, None, copied), (None, None, unnamed), (None, None, unnamed), (None, 2, None),
+            (None, None, b""), (3, None, "last")]
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
+def test_archive_reader_fails_on_anything_but_records():
+    record = (b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Payload-Digest: sha1:0\r\nContent-Length: 38\r\n\r\n"
+              b"HTTP/1.1 200 OK\r\nContent-Length: 7\r\n\r\n\r\n\r\n")
+    assert [x["page_id"] for x in warc.records(gzip.compress(record * 2))] == [1, 1]
+    for damaged in (record + b"\r\n\r\n" + record, record[:-2]):  # made up for the test
+        with pytest.raises(ValueError):
+            list(warc.records(gzip.compress(damaged)))
