@@ -15,9 +15,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each class of near copies."""
-    heads = ngram_join.ngram_classes(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(heads, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each class of near copies: that of the least id, or any if none has an id.
+
+    Rows are told apart by a 64-bit hash of id and text, as ids can be missing or repeated.
+    Of equal rows one stays; a second one would make the next stage cut the text from both.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    rows = keyed.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    classes = ngram_join.ngram_classes(keyed, "_row").select("_row", "class_id").distinct()
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "copies")).alias("head")
+    heads = written(rows.join(classes, "_row").groupBy("class_id").agg(least).select("head._row", "head.copies"), "class-heads")
+    single, repeated = (keyed.join(heads.filter(x), "_row", "left_semi") for x in ("copies = 1", "copies > 1"))
+    return single.union(repeated.dropDuplicates(["_row"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
