@@ -25,7 +25,7 @@ RULES: dict[str, Callable[[str, list[str]], bool]] = {
     "stutter": lambda text, words: sum(map(operator.eq, words, words[1:])) > 0.3 * len(words),
     "numbers": lambda text, words: sum(map(str.isdigit, words)) > 0.3 * len(words),
     "word_length": lambda text, words: not 3 <= sum(map(len, words)) / len(words) <= 12,
-    "repeated_lines": lambda text, words: 2 * len(set(lines := text.split("\n"))) < len(lines),
+    "repeated_lines": lambda text, words: 2 * len(set(lines := [x for x in text.split("\n") if x and not x.isspace()])) < len(lines),
 }
 
 

@@ -37,6 +37,12 @@ def test_verdicts_keep_prose_and_reject_junk(spark):
     assert quality.assess(docs.limit(0)).count() == 0
 
 
+def test_blank_lines_are_no_repeated_lines(spark):
+    paragraphs = [prose(20, i) for i in range(5)]
+    docs = table(spark, ["\n\n\n".join(paragraphs), "\n \n\n".join(paragraphs), "\n".join([*paragraphs, *["again"] * 8])])
+    assert {r.doc_id: r.kept for r in quality.assess(docs).collect()} == {0: True, 1: True, 2: False}
+
+
 # Made-up addresses and numbers; the card number is the usual test one.
 PERSONAL = ["mail a.b@c.example.org, 1.2.3.4 and 300.1.1.1", "card 4111 1111 1111 1111 or 4111111111111112", "+1 (702) 555-0742 +12",
             "a@b.c@d.e.f @x.y", "1.2.3.4.5.6.7.8", "001.02.3.4 é +49 30 1234567", "9" * 5000, "@" * 5000, "a" * 20000 + "@b.c"]
