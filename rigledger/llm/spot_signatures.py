@@ -1,9 +1,13 @@
-"""Document fingerprints from spot signatures: chains of content words that follow common words."""
+"""Document fingerprints from spot signatures: chains of content words that follow common words.
+
+Where common words are rare, as in tables or other languages, further chains start at words chosen by hash.
+"""
 
 from __future__ import annotations
 
 import base64
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -21,23 +25,49 @@ ANCHORS = frozenset("""
     al como con del el ella era los las lo más no para pero por su sus una y
 """.split())
 CHAIN = 2
+STRETCH = 4  # words between chains up to which they form a single chain
+_MARKS = frozenset(x for x in map(chr, range(0x300, 0x1F000)) if unicodedata.category(x)[0] == "M")
 _WORD = re.compile(r"[^\W_]+")
+_MARKED_WORD = re.compile(rf"[^\W_]+(?:[{''.join(sorted(_MARKS))}]+[^\W_]*)*")  # slower, for texts with combining marks
+
+
+def _pieces(words: list[str]) -> Iterator[str]:
+    """The words in chains that each start where a word's hash is less than those of its neighbours."""
+    if len(words) <= STRETCH:
+        yield " ".join(words)
+        return
+    hashes, begin = [zlib.crc32(x.encode()) for x in words], 0
+    for i in range(1, len(words) - 1):
+        if hashes[i - 1] > hashes[i] <= hashes[i + 1]:
+            yield " ".join(words[begin:i])
+            begin = i
+    yield " ".join(words[begin:])
 
 
 def signatures(text: str) -> np.ndarray:
-    """Sorted distinct hashes of each anchor with the `CHAIN` content words after it.
+    """Sorted distinct hashes of chains that together hold every word.
 
-    The start of a text is an anchor too.  Chains at the end may be shorter.  A text
-    without a content word gives one signature, of itself, and an empty one gives none.
+    A chain is an anchor with the `CHAIN` content words after it; the start of a text is
+    an anchor too, and chains at the end may be shorter.  Content words that no such chain
+    reaches form chains of their own, cut at words chosen by hash, so that an edit
+    changes only the chains around it.  A text without a content word gives one signature,
+    of itself, and an empty one gives none.
     """
     content, spots = [], [("", 0)]
-    for word in _WORD.findall(text.lower()):
+    lowered = text.lower()
+    for word in (_WORD if _MARKS.isdisjoint(lowered) else _MARKED_WORD).findall(lowered):
         if word in ANCHORS:
             spots.append((word, len(content)))
         else:
             content.append(word)
-    chains = {" ".join((anchor, *content[i : i + CHAIN])) for anchor, i in spots if i < len(content)}
-    chains = chains or ({text} if text else set())
+    if content:
+        chains = {" ".join((anchor, *content[i : i + CHAIN])) for anchor, i in spots}
+        ends = [i for _, i in spots[1:]] + [len(content)]
+        for (_, i), end in zip(spots, ends):
+            if i + CHAIN < end:
+                chains.update(_pieces(content[i + CHAIN : end]))
+    else:
+        chains = {text} if text else set()
     return np.unique(np.fromiter((zlib.crc32(x.encode()) for x in chains), np.uint32, len(chains)))
 
 

@@ -86,6 +86,19 @@ def test_signatures_follow_anchors():
     assert len(spot_signatures.signatures("")) == 0 and len(spot_signatures.signatures("!?")) == 1
 
 
+def test_signatures_hold_every_word():
+    # Made-up texts: a menu, a table, and Finnish and Hindi words, all without common words.
+    menu = [f"dish{i} price{i * 7 % 50}" for i in range(60)]
+    for text in (" ".join(menu), "the start " + "7 " * 30 + "8", "talo järvi metsä kivi puu lintu kala tuuli sade lumi", "घर पानी किताब सड़क पेड़ नदी"):
+        words, whole = text.split(), spot_signatures.signatures(text)
+        for i in range(len(words)):
+            edited = spot_signatures.signatures(" ".join([*words[:i], "edited", *words[i + 1 :]]))
+            assert spot_signatures.pruned_jaccard(whole, edited) < 1, (text, i)
+    edited = spot_signatures.signatures(" ".join(["new", *menu[:30], "dish", *menu[30:]]))
+    assert spot_signatures.pruned_jaccard(spot_signatures.signatures(" ".join(menu)), edited) > 0.7
+    assert not np.array_equal(*map(spot_signatures.signatures, ("लाल की किताब", "लाल का किताब")))
+
+
 def test_next_text_goes_round_all_ids(spark):
     texts = [prose(3, i) for i in range(300)] + [None]
     rows = spot_signatures.with_next_text(table(spark, texts).repartition(7)).collect()
