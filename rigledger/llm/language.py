@@ -8,10 +8,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigledger.llm.byte_blocks import byte_blocks
+from rigledger.llm.checkpoints import written
 
 CONTEXT = 3
 MODEL_GRAMS = 2_000_000
@@ -85,15 +86,31 @@ class ContextTrees:
         return found
 
 
+def grams_per_language(sizes: list[int], room: int) -> int:
+    """The most grams that each language may keep so that all together fit `room`; small languages leave theirs to large ones."""
+    for i, size in enumerate(sorted(sizes)):
+        share = room // (len(sizes) - i)
+        if size > share:
+            return share
+        room -= size
+    return max(sizes, default=0)
+
+
 def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> ContextTrees:
     """Context trees from every row with text and language.
 
-    Counts cover all rows and are summed before they are shuffled.  The trees keep the
-    `MODEL_GRAMS` most frequent grams, which bounds what is sent to the tasks.
+    Counts cover all rows and are summed before they are shuffled.  If there are more than
+    `MODEL_GRAMS` grams, which bounds what is sent to the tasks, the languages with the most
+    lose their rarest ones.  A language within an even share keeps all, however rare it is.
     """
     rows = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
     counts = rows.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "lang", "gram").limit(MODEL_GRAMS).toPandas()
+    counts = written(counts, "grams")
+    sizes = [x["count"] for x in counts.groupBy("lang").count().collect()]
+    if sum(sizes) > MODEL_GRAMS:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+        counts = counts.withColumn("place", place).filter(F.col("place") <= grams_per_language(sizes, MODEL_GRAMS))
+    top = counts.select("lang", "gram", "n").toPandas()
     return ContextTrees(list(zip(top["lang"].tolist(), top["gram"].tolist(), top["n"].tolist())))
 
 

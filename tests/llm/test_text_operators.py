@@ -120,6 +120,18 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, language.learn(docs.limit(0))).collect()} == {"und"}
 
 
+def test_frequent_languages_leave_rare_ones_their_grams(spark, monkeypatch):
+    assert [language.grams_per_language(*x) for x in (([5, 100, 90], 65), ([5, 6], 65), ([9, 9], 4), ([], 4))] == [30, 6, 2, 0]
+    monkeypatch.setattr(language, "MODEL_GRAMS", 300)
+    rare = "talo järvi metsä"
+    docs = spark.createDataFrame([(prose(200, i), "en") for i in range(20)] + [(rare, "fi")], "text string, lang string")
+    trees, alone = language.learn(docs), language.learn(docs.filter("lang = 'fi'"))
+    assert trees.langs == ["en", "fi"] and len(trees.levels[-1][0]) <= 300
+    _, grams, _ = next(language._grams(pa.array([rare]), 1 << 16))
+    assert np.allclose(trees.bits(grams)[:, 1], alone.bits(grams)[:, 0])
+    assert language.identify(docs.filter("lang = 'fi'"), trees).first().lang_pred == "fi"
+
+
 def test_code_length_of_a_seen_context():
     # After "ab" came c three times and d once: two kinds, so c costs log2(6/3) bits.
     gram = lambda x: int.from_bytes(x.encode(), "big")
