@@ -1,6 +1,6 @@
-"""Documents whose word shingles overlap: a MinHash LSH forest proposes pairs, exact Jaccard decides.
+"""Documents whose word shingles overlap: equal bands of MinHash values propose pairs, exact Jaccard decides.
 
-Documents that share a trie node are all compared.  The pairs of a node with few
+Each of `TREES` bands is hashed into a node, and documents that share one are all compared.  The pairs of a node with few
 documents are listed; a crowded node is compared block by block inside tasks,
 which return each document's number of links and one link towards its class.
 """
@@ -29,7 +29,7 @@ BLOCK_SHINGLES = 1 << 21
 
 
 def matched_depth(similarity: float, trees: int = TREES, depth: int = LABEL_DEPTH, recall: float = RECALL) -> int:
-    """The longest label prefix that two documents of this similarity share in some tree with probability `recall`."""
+    """The most MinHash values per band with which two documents of this similarity share some band with probability `recall`."""
     while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
         depth -= 1
     return depth
@@ -183,9 +183,8 @@ def ngram_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     is the number of other documents that a document is linked to.  Documents with
     equal sets are compared once and counted each.
 
-    The labels of each tree are MinHash values, matched up to the longest prefix
-    that reaches the target recall.  All documents under a matched prefix are compared,
-    however many they are: a crowded node is split into blocks of about `BLOCK_ROWS`
+    The bands have as many MinHash values as the target recall allows, a number that depends
+    on `similarity` alone.  All documents with an equal band are compared, however many they are: a crowded node is split into blocks of about `BLOCK_ROWS`
     documents and `BLOCK_SHINGLES` shingles, and each two blocks meet in a group of their own.
 
     Ids are whole numbers.  Equal rows count as one document; rows of one id with
