@@ -1,7 +1,7 @@
 """Documents whose word shingles overlap: equal bands of MinHash values propose pairs, exact Jaccard decides.
 
-Each of `TREES` bands is hashed into a node, and documents that share one are all compared.  The pairs of a node with few
-documents are listed; a crowded node is compared block by block inside tasks,
+Each of `TREES` bands is hashed into a node, and documents that share one are all compared.
+The pairs of a node with few documents are listed; a crowded node is compared block by block inside tasks,
 which return each document's number of links and one link towards its class.
 """
 
@@ -184,8 +184,8 @@ def ngram_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     equal sets are compared once and counted each.
 
     The bands have as many MinHash values as the target recall allows, a number that depends
-    on `similarity` alone.  All documents with an equal band are compared, however many they are: a crowded node is split into blocks of about `BLOCK_ROWS`
-    documents and `BLOCK_SHINGLES` shingles, and each two blocks meet in a group of their own.
+    on `similarity` alone.  All documents with an equal band are compared, however many
+    they are: a crowded node is split into blocks of about `BLOCK_ROWS` documents and `BLOCK_SHINGLES` shingles, and each two blocks meet in a group of their own.
 
     Ids are whole numbers.  Equal rows count as one document; rows of one id with
     different texts are classed each by its text.  Null, empty and blank texts and rows without
