@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigledger.llm import (byte_bpe, language, ngram_join, packing, personal_data, quality, repeats, spot_signatures,
-                           token_counts, warc)
+from rigledger.llm import (byte_bpe, divergence, language, ngram_join, packing, personal_data, quality, repeats, spot_signatures,
+                           token_counts, toxicity, warc)
 from rigledger.plans.workspace import run_dir
 
 
@@ -93,3 +93,17 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = run_dir(spark, "archives")
     warc.write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
     return warc.read_archives(spark, path, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents are toxic, and how many of their sentences, judged by a model that never saw a fifth of the labels?"""
+    docs = _documents(spark, sf_dir).select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
+    scored = toxicity.score(docs, toxicity.learn(docs.filter("not held_out").join(labels, "doc_id")))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         F.size("offending").cast("long").alias("n_offending"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which sources write unlike the others of their language, and in which words?"""
+    return divergence.source_divergence(_documents(spark, sf_dir))
