@@ -98,8 +98,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents are toxic, and how many of their sentences, judged by a model that never saw a fifth of the labels?"""
     docs = _documents(spark, sf_dir).select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    scored = toxicity.score(docs, toxicity.learn(docs.filter("not held_out").join(labels, "doc_id")))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+    scored = toxicity.score(docs, toxicity.learn(docs, labels))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
                          F.size("offending").cast("long").alias("n_offending"))
 

@@ -120,15 +120,17 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               batch.column(1).slice(first, n)], ["of", "word", "toxic"])
 
 
-def learn(docs: DataFrame, text_column: str = "text", label_column: str = "toxic", rows: int = SAMPLE_ROWS) -> SentenceModel:
-    """A model fitted to a random sample of about `rows` of the labelled texts of up to `SAMPLE_CHARS` characters.
+def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
+          rows: int = SAMPLE_ROWS) -> SentenceModel:
+    """A model fitted to the texts of a random sample of about `rows` labels.
 
-    Rows without text or label teach nothing.  Without both labels the model gives every text the same low score.
+    The sample, small whatever the tables' sizes, goes to the documents, so no text is shuffled.  Texts over `SAMPLE_CHARS`
+    characters and rows without text or label teach nothing.  Without both labels the model gives every text the same low score.
     """
-    known = docs.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic")).dropna().filter(
-        F.char_length("text") <= SAMPLE_CHARS)
-    share = min(1.0, rows / max(1, known.count()))
-    sample = known.sample(share, seed=11).mapInArrow(_features, "of array<int>, word array<int>, toxic int").toArrow()
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).dropna()
+    chosen = known.sample(min(1.0, rows / max(1, known.count())), seed=11)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter(F.char_length("text") <= SAMPLE_CHARS)
+    sample = texts.join(F.broadcast(chosen), "id").select("text", "toxic").mapInArrow(_features, "of array<int>, word array<int>, toxic int").toArrow()
     labels = sample["toxic"].to_numpy()
     if len(np.unique(labels)) < 2:
         return SentenceModel(np.zeros(WEIGHTS + 1), -4.0)

@@ -23,9 +23,14 @@ def made_up_texts(n, seed):
     return rows
 
 
+def learned(spark, rows):
+    docs = spark.createDataFrame([(i, *x) for i, x in enumerate(rows)], "doc_id long, text string, toxic int")
+    return toxicity.learn(docs.drop("toxic"), docs.drop("text"))
+
+
 def test_held_out_texts_and_sentences(spark):
     known, held_out = made_up_texts(500, 1), made_up_texts(200, 2)
-    model = toxicity.learn(spark.createDataFrame([*known, (None, 1), ("no label", None)], "text string, toxic int"))
+    model = learned(spark, [*known, (None, 1), ("no label", None)])
     rows = toxicity.score(spark.createDataFrame(held_out, "text string, toxic int"), model).collect()
     assert np.mean([(x.score >= 0.5) == x.toxic for x in rows]) >= 0.97
     found = [x for x in rows if x.toxic and x.offending]
@@ -54,8 +59,8 @@ def test_noisy_or_of_plain_sentences(spark):
 
 
 def test_without_labels_or_rows(spark):
-    docs = spark.createDataFrame([("some text", 0), ("", 0), (None, 0)], "text string, toxic int")
-    model = toxicity.learn(docs)
+    rows = [("some text", 0), ("", 0), (None, 0)]
+    docs, model = spark.createDataFrame(rows, "text string, toxic int"), learned(spark, rows)
     assert {round(x.score, 6) for x in toxicity.score(docs, model).collect()} == {round(1 / (1 + np.exp(4)), 6)}
     assert toxicity.score(docs.limit(0), model).count() == 0
-    assert toxicity.learn(docs.limit(0)).bias == -4.0
+    assert learned(spark, []).bias == -4.0
