@@ -5,6 +5,7 @@ from rigledger.functions.labels import miner_id, normalize_model, price_band, pr
 from rigledger.functions.numeric import (
     divide_or_null,
     divide_or_zero,
+    packed_order,
     round_half_away,
     round_half_even,
     strict_double,
@@ -17,6 +18,7 @@ __all__ = [
     "epoch_to_date",
     "miner_id",
     "normalize_model",
+    "packed_order",
     "price_band",
     "price_band_label",
     "round_half_away",

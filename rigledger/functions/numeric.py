@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,16 @@ def strict_double(c) -> Column:
     """Text holding a complete number as DOUBLE; anything else gives NULL."""
     c = _col(c)
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+
+
+def packed_order(*parts: tuple) -> Column:
+    """Whole numbers as one DECIMAL that sorts like them, the first part foremost; NULL if one is.
+
+    Each part is (column, digits), the most digits that it has.  Spark keeps a number in a
+    hash aggregation, while a struct as ordering key makes it sort all rows.
+    """
+    total = None
+    for c, digits in parts:
+        c = _col(c).cast("decimal(19,0)")
+        total = c if total is None else (total * F.lit(Decimal(2 * 10**digits)) + c).cast("decimal(38,0)")
+    return total.cast("decimal(38,0)")

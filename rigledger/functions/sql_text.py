@@ -18,7 +18,8 @@ def rnd(expr: str, digits: int) -> str:
 
 
 def utc_date(expr: str, per_day: int) -> str:
-    return f"(DATE '1970-01-01' + CAST(floor(({expr}) / {per_day}) AS INTEGER))"
+    day = f"floor(({expr}) / {per_day})"
+    return f"(CASE WHEN {day} BETWEEN -719162 AND 2932896 THEN DATE '1970-01-01' + TRY_CAST({day} AS INTEGER) END)"
 
 
 def nz(expr: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rigledger.config import DEFAULT_PARAMS, DateRange
 from rigledger.functions import epoch_to_date, round_half_even
+from rigledger.operators.prices import landing_order
 
 NETWORK_COLUMNS = ["fleet_id", "date", "network_hashrate_ths", "difficulty"]
 
@@ -15,7 +16,7 @@ def latest_points(points: DataFrame) -> DataFrame:
     """Per fleet, metric and instant, the value of the latest landed pull (ties: greater pull_id)."""
     return (points.filter(F.col("timestamp_s").isNotNull())
             .groupBy("fleet_id", "metric", "timestamp_s")
-            .agg(F.max_by("value", F.struct("landed_at", "pull_id")).alias("value")))
+            .agg(F.max_by("value", landing_order()).alias("value")))
 
 
 def network_history(points: DataFrame, dates: DateRange = DEFAULT_PARAMS.dates) -> DataFrame:

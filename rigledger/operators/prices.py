@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigledger.config import DEFAULT_PARAMS, DateRange
-from rigledger.functions import epoch_to_date, round_half_even
+from rigledger.functions import epoch_to_date, packed_order, round_half_even
 
 PRICE_COLUMNS = ["fleet_id", "date", "btc_price_usd", "volume_usd"]
 
 
+def landing_order() -> F.Column:
+    """Orders pulls by landing time, then id, as a number, so that aggregations work by hash."""
+    return packed_order((F.unix_micros("landed_at"), 18), ("pull_id", 19))
+
+
 def latest_instants(ticks: DataFrame) -> DataFrame:
     """Per fleet and instant, the price and volume of the latest landed pull.
 
@@ -20,7 +25,7 @@ def latest_instants(ticks: DataFrame) -> DataFrame:
     cost nothing extra.  Instants missing either series are dropped, as an
     inner join on the exact millisecond would.
     """
-    order = F.struct("landed_at", "pull_id")
+    order = landing_order()
     is_price = F.col("series") == "price"
     is_volume = F.col("series") == "volume"
     inst = (ticks.filter(F.col("timestamp_ms").isNotNull())
@@ -36,13 +41,13 @@ def latest_instants(ticks: DataFrame) -> DataFrame:
 def daily_price_chart(ticks: DataFrame) -> DataFrame:
     """First instant of each UTC day per fleet, price to cents and volume to whole dollars."""
     first = (latest_instants(ticks)
-             .withColumn("date", epoch_to_date("timestamp_ms", "ms"))
+             .withColumn("date", epoch_to_date("timestamp_ms", "ms")).filter("date IS NOT NULL")
              .groupBy("fleet_id", "date")
-             .agg(F.min_by(F.struct("price", "volume"), F.col("timestamp_ms")).alias("p")))
+             .agg(F.min_by("price", "timestamp_ms").alias("price"), F.min_by("volume", "timestamp_ms").alias("volume")))
     return first.select(
         "fleet_id", "date",
-        round_half_even("p.price", 2).alias("btc_price_usd"),
-        round_half_even("p.volume", 0).cast("bigint").alias("volume_usd"),
+        round_half_even("price", 2).alias("btc_price_usd"),
+        round_half_even("volume", 0).cast("bigint").alias("volume_usd"),
     )
 
 
@@ -53,7 +58,7 @@ def daily_price_candles(candles: DataFrame, dates: DateRange = DEFAULT_PARAMS.da
     in the page.  Distinct pages that overlap both count toward volume.
     """
     order = F.when(F.col("btc_price_usd").isNotNull(),
-                   F.struct("close_time", "page_no", "position"))
+                   packed_order(("close_time", 15), ("page_no", 10), ("position", 10)))
     days = (candles.filter(F.col("close_time").isNotNull())
             .withColumn("date", epoch_to_date("close_time", "ms"))
             .filter(F.col("date").between(F.lit(dates.start), F.lit(dates.end)))
@@ -99,7 +104,7 @@ FROM (
     FROM latest p JOIN latest v
       ON p.fleet_id = v.fleet_id AND p.timestamp_ms = v.timestamp_ms
      AND p.series = 'price' AND v.series = 'volume'
-  ) inst
+  ) inst WHERE date IS NOT NULL
 ) f WHERE rn = 1"""
     latest = """
 SELECT * FROM (

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigledger.functions import strict_double
-from rigledger.sources.market_chart import is_single_value
-
-PAYLOAD_SCHEMA = "array<array<string>>"
+from rigledger.sources.json_text import number, parsed, part, whole_number
 
 # Positions inside one candle, in the feed's order.
 CLOSE = 4
@@ -19,40 +16,38 @@ CANDLE_COLUMNS = ["fleet_id", "page_id", "page_no", "position", "close_time", "b
                   "volume_usd"]
 
 
+def candle_items(document: F.Column | str) -> F.Column:
+    """The candles of a parsed payload; NULL unless it is one array that holds only arrays."""
+    items = part(document, "", "array<array<variant>>")
+    return F.when(F.forall(items, lambda candle: candle.isNotNull()), items)
+
+
 def candle_rows(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per candle: close price, close time (ms) and USD quote volume.
 
     A payload that is not a JSON array of arrays yields nothing.  An
-    unparseable close is NULL; an unparseable volume counts as 0.
+    unparseable close is NULL, and so is a close time beyond BIGINT; an unparseable volume counts as 0.
     """
-    parsed = pages.filter(is_candle_payload(F.col("payload"))).select(
-        "fleet_id", "page_id", "page_no",
-                          F.from_json("payload", PAYLOAD_SCHEMA).alias("candles"))
-    rows = parsed.select("fleet_id", "page_id", "page_no",
-                         F.posexplode("candles").alias("position", "c"))
-    out = rows.select(
+    documents = pages.select("fleet_id", "page_id", "page_no", parsed("payload").alias("document"))
+    rows = documents.select("fleet_id", "page_id", "page_no",
+                            F.posexplode_outer(candle_items("document")).alias("position", "c"))
+    out = rows.filter("position IS NOT NULL").select(
         "fleet_id", "page_id", "page_no",
         F.col("position").cast("int").alias("position"),
-        strict_double(F.get(F.col("c"), CLOSE_TIME)).cast("bigint").alias("close_time"),
-        strict_double(F.get(F.col("c"), CLOSE)).alias("btc_price_usd"),
-        F.coalesce(strict_double(F.get(F.col("c"), QUOTE_VOLUME)), F.lit(0.0)).alias("volume_usd"),
+        whole_number(F.get("c", F.lit(CLOSE_TIME))).alias("close_time"),
+        number(F.get("c", F.lit(CLOSE))).alias("btc_price_usd"),
+        F.coalesce(number(F.get("c", F.lit(QUOTE_VOLUME))), F.lit(0.0)).alias("volume_usd"),
     )
     if dedupe:
         out = out.dropDuplicates(["page_id", "position"])
     return out
 
 
-def is_candle_payload(payload) -> F.Column:
-    """True when the text is one JSON array that holds only arrays."""
-    return F.coalesce(F.forall(F.from_json(payload, PAYLOAD_SCHEMA), lambda candle: candle.isNotNull()),
-                      F.lit(False)) & is_single_value(payload)
-
-
 def _candle_rows_sql() -> str:
     from rigledger.functions.sql_text import num
     return f"""
 SELECT fleet_id, page_id, page_no, CAST(position AS INTEGER) AS position,
-       CAST({num("json_extract_string(c, '$[6]')")} AS BIGINT) AS close_time,
+       TRY_CAST({num("json_extract_string(c, '$[6]')")} AS BIGINT) AS close_time,
        {num("json_extract_string(c, '$[4]')")} AS btc_price_usd,
        coalesce({num("json_extract_string(c, '$[7]')")}, 0.0) AS volume_usd
 FROM (

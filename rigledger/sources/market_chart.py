@@ -5,34 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigledger.functions import strict_double
-
-PAYLOAD_SCHEMA = "struct<prices: array<string>, total_volumes: array<string>>"
+from rigledger.sources.json_text import number, parsed, part, whole_number
 
 TICK_COLUMNS = ["fleet_id", "pull_id", "landed_at", "series", "position", "timestamp_ms", "value"]
 
 
-def is_single_value(payload) -> F.Column:
-    """True when no second JSON value or other text follows the first: the parser stops reading there."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
-
-
-def pair_value(item, place: int) -> F.Column:
-    """An element of a list item given as JSON text; an item that isn't an array has none."""
-    return F.get(F.from_json(item, "array<string>"), place)
-
-
-def is_json_object(payload) -> F.Column:
-    """True when the text is one JSON object and nothing else."""
-    return F.json_object_keys(payload).isNotNull() & is_single_value(payload)
-
-
-def good_pulls(pulls: DataFrame) -> DataFrame:
-    """Pulls answered with status 200 whose body is a JSON object."""
-    return pulls.filter((F.col("http_status") == 200) & is_json_object(F.col("payload")))
-
-
-def _points(series: str, items) -> F.Column:
+def _points(series: str, items: F.Column) -> F.Column:
     return F.coalesce(
         F.transform(items, lambda x, i: F.struct(
             F.lit(series).alias("series"), i.alias("position"), x.alias("item"))),
@@ -40,25 +18,30 @@ def _points(series: str, items) -> F.Column:
     )
 
 
+def good_document() -> F.Column:
+    """The parsed payload of a pull answered with status 200, else NULL."""
+    return parsed(F.when(F.col("http_status") == 200, F.col("payload")))
+
+
 def market_ticks(pulls: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per price or volume point of each good pull.
 
-    Both lists are flattened by a single generator so the payload is parsed
-    once.  Pulls landed twice are identical; ``dedupe`` keeps one copy of
-    each (pull_id, series, position).  Aggregations that take the latest
-    value per instant are insensitive to copies and can skip it.
+    A payload is parsed once and both its lists are flattened by one generator, an outer one,
+    as Spark would otherwise parse again to filter rows without points.  Instants and
+    values beyond their type's range are NULL.  Pulls landed twice are identical; ``dedupe``
+    keeps one copy of each (pull_id, series, position).  Aggregations that take the
+    latest value per instant are insensitive to copies and can skip it.
     """
-    parsed = good_pulls(pulls).select(
-        "fleet_id", "pull_id", "landed_at", F.from_json("payload", PAYLOAD_SCHEMA).alias("j"))
-    points = parsed.select(
+    documents = pulls.select("fleet_id", "pull_id", "landed_at", good_document().alias("document"))
+    points = documents.select(
         "fleet_id", "pull_id", "landed_at",
-        F.inline(F.concat(_points("price", F.col("j.prices")),
-                          _points("volume", F.col("j.total_volumes")))))
-    ticks = points.select(
+        F.inline_outer(F.concat(_points("price", part("document", ".prices", "array<variant>")),
+                                _points("volume", part("document", ".total_volumes", "array<variant>")))))
+    ticks = points.filter("position IS NOT NULL").select(
         "fleet_id", "pull_id", "landed_at", "series",
         F.col("position").cast("int").alias("position"),
-        strict_double(pair_value("item", 0)).cast("bigint").alias("timestamp_ms"),
-        strict_double(pair_value("item", 1)).alias("value"),
+        whole_number("item", "$[0]").alias("timestamp_ms"),
+        number("item", "$[1]").alias("value"),
     )
     if dedupe:
         ticks = ticks.dropDuplicates(["pull_id", "series", "position"])
@@ -69,7 +52,7 @@ def _market_ticks_sql() -> str:
     from rigledger.functions.sql_text import num
     return f"""
 SELECT fleet_id, pull_id, landed_at, series, CAST(position AS INTEGER) AS position,
-       CAST({num("json_extract_string(item, '$[0]')")} AS BIGINT) AS timestamp_ms,
+       TRY_CAST({num("json_extract_string(item, '$[0]')")} AS BIGINT) AS timestamp_ms,
        {num("json_extract_string(item, '$[1]')")} AS value
 FROM (
   SELECT fleet_id, pull_id, landed_at, series,

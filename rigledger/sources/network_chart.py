@@ -5,41 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigledger.functions import strict_double
-from rigledger.sources.market_chart import is_json_object
-
-PAYLOAD_SCHEMA = "struct<values: array<string>>"
+from rigledger.sources.json_text import number, part, whole_number
+from rigledger.sources.market_chart import good_document
 
 POINT_COLUMNS = ["fleet_id", "pull_id", "metric", "landed_at", "position", "timestamp_s", "value"]
 
 
-def good_pulls(pulls: DataFrame) -> DataFrame:
-    return pulls.filter((F.col("http_status") == 200) & is_json_object(F.col("payload")))
+def point_items(document: F.Column | str) -> F.Column:
+    """The items of a parsed payload's list of values."""
+    return part(document, ".values", "array<variant>")
+
 
+def instant(item: F.Column | str) -> F.Column:
+    """Epoch seconds of an item given as {x, y} or as [x, y]."""
+    return F.coalesce(whole_number(item, "$.x"), whole_number(item, "$[0]"))
 
-def _x_y(item) -> tuple[F.Column, F.Column]:
-    """x and y of an item given as an object {x, y} or a pair [x, y], parsed once."""
-    is_pair = F.substring(F.ltrim(item), 1, 1) == F.lit("[")
-    pair = F.from_json(item, "array<string>")
-    obj = F.from_json(item, "struct<x: string, y: string>")
-    x = F.when(is_pair, F.get(pair, 0)).otherwise(obj["x"])
-    y = F.when(is_pair, F.get(pair, 1)).otherwise(obj["y"])
-    return x, y
+
+def reading(item: F.Column | str) -> F.Column:
+    return F.coalesce(number(item, "$.y"), number(item, "$[1]"))
 
 
 def network_points(pulls: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One row per item of the values list of each good pull."""
-    parsed = good_pulls(pulls).select(
-        "fleet_id", "pull_id", "metric", "landed_at",
-        F.from_json("payload", PAYLOAD_SCHEMA)["values"].alias("items"))
-    items = parsed.select("fleet_id", "pull_id", "metric", "landed_at",
-                          F.posexplode("items").alias("position", "item"))
-    x, y = _x_y(F.col("item"))
-    points = items.select(
+    """One row per item of the values list of each good pull; numbers beyond their type's range are NULL."""
+    documents = pulls.select("fleet_id", "pull_id", "metric", "landed_at", good_document().alias("document"))
+    items = documents.select("fleet_id", "pull_id", "metric", "landed_at",
+                             F.posexplode_outer(point_items("document")).alias("position", "item"))
+    points = items.filter("position IS NOT NULL").select(
         "fleet_id", "pull_id", "metric", "landed_at",
         F.col("position").cast("int").alias("position"),
-        strict_double(x).cast("bigint").alias("timestamp_s"),
-        strict_double(y).alias("value"),
+        instant("item").alias("timestamp_s"),
+        reading("item").alias("value"),
     )
     if dedupe:
         points = points.dropDuplicates(["pull_id", "position"])
@@ -54,7 +49,7 @@ def _network_points_sql() -> str:
          "ELSE json_extract_string(item, '$.y') END)")
     return f"""
 SELECT fleet_id, pull_id, metric, landed_at, CAST(position AS INTEGER) AS position,
-       CAST({num(x)} AS BIGINT) AS timestamp_s, {num(y)} AS value
+       TRY_CAST({num(x)} AS BIGINT) AS timestamp_s, {num(y)} AS value
 FROM (
   SELECT fleet_id, pull_id, metric, landed_at,
          unnest(CAST(json_extract(payload, '$.values') AS JSON[])) AS item,

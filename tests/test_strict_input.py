@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from rigledger.operators import analytics, fleet, measures, quality
+from rigledger.operators import analytics, fleet, measures, network, prices, quality
 from rigledger.operators.aggregates import accurate_mean
+from rigledger.plans import build
 from rigledger.sources.candles import candle_rows
+from rigledger.sources.landed import Landed
 from rigledger.sources.market_chart import market_ticks
 from rigledger.sources.network_chart import network_points
 
@@ -75,3 +77,26 @@ def test_fleet_with_prices_outside_the_range_is_covered(spark):
     none = price.limit(0)
     row = quality.fact_coverage(price, none, none.withColumn("total_miners", F.lit(1)), none).first()
     assert (row.fleet_id, row.price_days, row.fact_rows) == (9, 0, 0)
+
+
+def test_numbers_beyond_their_type_are_null(spark):
+    """One absurd number costs its own value, not the query."""
+    far = 10**18
+    market = pulls(spark, f'{{"prices": [[1e30, 5], [{far}, 6], [86400000, 1e999]], "total_volumes": [[{far}, 1], [86400000, 2]]}}')
+    ticks = market_ticks(market)
+    rows = ticks.orderBy("series", "position").select("timestamp_ms", "value").collect()
+    assert [tuple(r) for r in rows] == [(None, 5.0), (far, 6.0), (86400000, None), (far, 1.0), (86400000, 2.0)]
+    assert [r.date for r in prices.daily_price_chart(ticks).select("date").collect()] == [dt.date(1970, 1, 2)]
+    points = network_points(pulls(spark, f'{{"values": [[1e30, 5], {{"x": "{far}", "y": 7}}, {{"x": 1, "y": "n/a"}}]}}', metric="difficulty"))
+    assert [(r.timestamp_s, r.value) for r in points.orderBy("position").collect()] == [(None, 5.0), (far, 7.0), (1, None)]
+    assert network.network_history(points).count() == 0
+    body = f'[[0,"1","1","1","9","1",1e30,"3"],[0,"1","1","1","9","1",{far},"3"],[0,1]]'
+    pages = spark.createDataFrame([(1, 1, T0, 1, body)], "page_id long, fleet_id long, landed_at timestamp, page_no int, payload string")
+    assert [(r.close_time, r.volume_usd) for r in candle_rows(pages).orderBy("position").collect()] == [(None, 3.0), (far, 3.0), (None, 0.0)]
+    assert prices.daily_price_candles(candle_rows(pages)).count() == 0
+
+
+def test_daily_tables_parse_once_and_aggregate_by_hash(spark, capsys):
+    build.daily_price_chart(Landed(pulls(spark, "{}"), None, None, None)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("parseJson") == 1 and "SortAggregate" not in plan and "HashAggregate" in plan
