@@ -17,6 +17,7 @@ from rigledger.config import DEFAULT_PARAMS
 from rigledger.operators import (
     analytics,
     capital,
+    economics,
     fleet,
     forecast,
     history,
@@ -252,6 +253,11 @@ def measures_under_slicers(spark: SparkSession, root: str, years: tuple[int, ...
     return measures.measures_under_slicers(_master(spark, root), years, quarters)
 
 
+def time_measures(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's figures that look back in time, at every grain."""
+    return measures.time_measures(_master(spark, root))
+
+
 # Miners, sites and capital ------------------------------------------------------
 
 def tariff_by_site(spark: SparkSession, root: str) -> DataFrame:
@@ -269,6 +275,26 @@ def fleet_payback(spark: SparkSession, root: str) -> DataFrame:
     return capital.fleet_payback(_master(spark, root), current, read_landed(spark, root, "hardware_prices"))
 
 
+def facts_as_installed(spark: SparkSession, root: str) -> DataFrame:
+    """What did the miners installed by each day earn, and how far does the fact table overstate it?"""
+    landed = read_all(spark, root)
+    return economics.facts_as_installed(build.master_facts(landed), fleet.current_reports(landed.miner_reports))
+
+
+def every_day_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily economics without the gaps of the sampled network feed."""
+    t = build.daily_tables(read_all(spark, root))
+    return economics.every_day_facts(t.price_history, t.network_history, t.fleet_totals)
+
+
+def revenue_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_drivers(_master(spark, root))
+
+
+def faulty_miners(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.faulty_miners(fleet.current_reports(read_all(spark, root).miner_reports))
+
+
 # What-if ----------------------------------------------------------------------
 
 def breakeven_sensitivity(spark: SparkSession, root: str) -> DataFrame:

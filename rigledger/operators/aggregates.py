@@ -41,16 +41,25 @@ def exact_parts(x: Column) -> tuple[Column, Column, Column]:
     return k1.cast("bigint"), k2.cast("bigint"), k3.cast("bigint")
 
 
-def accurate_sum(c) -> Column:
-    """Sum of a DOUBLE column, rounded once from the exact sum; NULL when no value is present."""
+def exact_sums(c) -> list[Column]:
+    """Aggregates that together hold the exact sum of a DOUBLE column; such sums can themselves be summed."""
     k1, k2, k3 = exact_parts(_c(c))
-    total = (F.sum(k1).cast("decimal(17,0)") * F.lit(Decimal(2 ** 70))
-             + F.sum(F.shiftright(k2, 20)).cast("decimal(19,0)") * F.lit(Decimal(2 ** 48))
-             + F.sum(k2.bitwiseAND(F.lit(2 ** 20 - 1))).cast("decimal(19,0)") * F.lit(Decimal(2 ** 28))
-             + F.sum(k3).cast("decimal(19,0)"))
+    return [F.sum(k1), F.sum(F.shiftright(k2, 20)), F.sum(k2.bitwiseAND(F.lit(2 ** 20 - 1))), F.sum(k3)]
+
+
+def rounded_total(sums: list[Column]) -> Column:
+    """The total held by :func:`exact_sums`, rounded once."""
+    top, high, low, rest = sums
+    total = (top.cast("decimal(17,0)") * F.lit(Decimal(2 ** 70)) + high.cast("decimal(19,0)") * F.lit(Decimal(2 ** 48))
+             + low.cast("decimal(19,0)") * F.lit(Decimal(2 ** 28)) + rest.cast("decimal(19,0)"))
     return total.cast("string").cast("double") * F.lit(_UNIT_SCALE)
 
 
+def accurate_sum(c) -> Column:
+    """Sum of a DOUBLE column, rounded once from the exact sum; NULL when no value is present."""
+    return rounded_total(exact_sums(c))
+
+
 def accurate_sum0(c) -> Column:
     """As :func:`accurate_sum`, 0 when no value is present (a pandas sum)."""
     return F.coalesce(accurate_sum(c), F.lit(0.0))

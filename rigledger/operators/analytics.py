@@ -102,6 +102,23 @@ def _pct_change(filled: str, w) -> F.Column:
     return (divide_or_null(F.col(filled), F.lag(filled).over(w)) - F.lit(1.0)) * 100.0
 
 
+def revenue_drivers(master: DataFrame) -> DataFrame:
+    """Per fleet and month, how much of the change in typical daily revenue came from coin price, difficulty and block reward.
+
+    Typical is the geometric mean, as revenue is a product: its change is then exactly the product of its drivers' changes.
+    Sampled days count alike, and a fleet's size cancels out of every change.
+    """
+    factors = {"revenue": F.col("btc_mined_daily") * F.col("btc_price_usd"), "price": F.col("btc_price_usd"),
+               "difficulty": 1 / F.col("difficulty"), "reward": F.col("block_reward_btc")}
+    months = (master.filter("btc_price_usd > 0 AND difficulty > 0 AND btc_mined_daily > 0").groupBy("fleet_id", "year", "month")
+              .agg(*(F.avg(F.ln(x)).alias(name) for name, x in factors.items())))
+    before = Window.partitionBy("fleet_id").orderBy("year", "month")
+    change = lambda name: r(F.expm1(F.col(name) - F.lag(name).over(before)) * 100.0, 2)
+    return months.select(
+        "fleet_id", "year", "month", r(F.exp("revenue"), 2).alias("typical_revenue_usd"), change("revenue").alias("revenue_change_pct"),
+        *(change(x).alias(f"{x}_effect_pct") for x in ("price", "difficulty", "reward")))
+
+
 def monthly_summary(master: DataFrame) -> DataFrame:
     """Per fleet and calendar month: counts, sums, means, ratios, month-on-month changes, running totals.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rigledger.config import DEFAULT_PARAMS, MiningParams
 from rigledger.functions import calendar_columns, divide_or_null, round_half_even
+from rigledger.operators.asof import with_latest_state
+from rigledger.operators.fleet import totals_by_install_date
 
 MASTER_COLUMNS = [
     "fleet_id", "date", "btc_price_usd", "volume_usd", "network_hashrate_ths", "difficulty",
@@ -47,8 +49,8 @@ def fleet_days(price: DataFrame, network: DataFrame, totals: DataFrame) -> DataF
     return days.join(totals, "fleet_id", "inner")
 
 
-def daily_economics(days: DataFrame, params: MiningParams = DEFAULT_PARAMS) -> DataFrame:
-    """Derives the fact columns from fleet days; each money column is rounded where it is made.
+def daily_economics(days: DataFrame, params: MiningParams = DEFAULT_PARAMS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Derives the fact columns from fleet days; each money column is rounded where it is made.  Columns in ``keep`` stay.
 
     The order of rounding and of arithmetic is part of the result: revenue
     is rounded to cents before fees are taken from it, and so on.
@@ -89,7 +91,7 @@ def daily_economics(days: DataFrame, params: MiningParams = DEFAULT_PARAMS) -> D
     for name, expr in steps:
         out = out.withColumn(name, expr)
     out = out.withColumns(calendar_columns("date"))
-    return out.select(*MASTER_COLUMNS)
+    return out.select(*MASTER_COLUMNS, *keep)
 
 
 def build_master(price: DataFrame, network: DataFrame, totals: DataFrame,
@@ -98,6 +100,37 @@ def build_master(price: DataFrame, network: DataFrame, totals: DataFrame,
     return daily_economics(fleet_days(price, network, totals), params)
 
 
+FEED_COLUMNS = ["fleet_id", "date", "btc_price_usd", "volume_usd", "network_hashrate_ths", "difficulty"]
+
+
+def facts_as_installed(master: DataFrame, current: DataFrame, params: MiningParams = DEFAULT_PARAMS) -> DataFrame:
+    """Economics of only the miners installed by each fact day, and how far the fact table overstates profit.
+
+    The fact table counts every miner on every day.  Here each day takes the fleet totals of the
+    latest install date up to it.  Days before a fleet's first miner are left out.
+    """
+    days = with_latest_state(master.select(*FEED_COLUMNS, F.col("gross_profit_usd").alias("stated_profit")),
+                             totals_by_install_date(current), "fleet_id", "date", "since")
+    facts = daily_economics(days, params, keep=("stated_profit",))
+    return facts.select("fleet_id", "date", F.col("total_miners").alias("installed_miners"), "daily_revenue_usd", "total_cost_usd", "gross_profit_usd",
+                        round_half_even(F.col("stated_profit") - F.col("gross_profit_usd"), 2).alias("overstated_profit_usd"))
+
+
+def every_day_facts(price: DataFrame, network: DataFrame, totals: DataFrame, params: MiningParams = DEFAULT_PARAMS) -> DataFrame:
+    """The fact table for every priced day, with the latest network values up to it.
+
+    The network feed is sampled, so the fact table has one day in four.  ``network_date`` tells how old the values
+    are.  Of several network rows on a date, that of the greatest difficulty counts, then that of the greatest hashrate.
+    """
+    latest = network.groupBy("fleet_id", F.col("date").alias("network_date")).agg(
+        F.max(F.struct("difficulty", "network_hashrate_ths")).alias("x")).select("fleet_id", "network_date", "x.*")
+    in_range = F.col("date").between(F.lit(params.dates.start), F.lit(params.dates.end))
+    days = with_latest_state(price.filter(in_range).select("fleet_id", "date", "btc_price_usd", "volume_usd"), latest, "fleet_id", "date", "network_date")
+    facts = daily_economics(days.join(totals, "fleet_id"), params, keep=("network_date",))
+    return facts.select("fleet_id", "date", "network_date", "btc_price_usd", "network_hashrate_ths", "difficulty", "block_reward_btc", "btc_mined_daily",
+                        "daily_revenue_usd", "total_cost_usd", "gross_profit_usd", "is_profitable")
+
+
 def _master_facts_sql() -> str:
     from rigledger.functions.sql_text import nz, rnd, with_ctes
     from rigledger.operators.fleet import FLEET_TOTALS_SQL

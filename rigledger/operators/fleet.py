@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigledger.functions import divide_or_null, miner_id, normalize_model, round_half_even
-from rigledger.operators.aggregates import accurate_mean, accurate_sum0
+from rigledger.operators.aggregates import accurate_mean, accurate_sum0, exact_sums, rounded_total
 
 REPORT_FIELDS = ["fleet_id", "model", "unit_no", "hashrate_ths", "power_watts", "location",
                  "elec_cost_kwh", "install_date", "reported_at"]
@@ -70,6 +70,41 @@ def fleet_totals(current: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_install_date(current: DataFrame) -> DataFrame:
+    """Fleet totals as of each date on which a fleet installed miners; those without a date were always there.
+
+    Miners are summed per fleet and date before the running total, which adds exact parts and rounds
+    them once.  So the totals of the last date equal those of :func:`fleet_totals` to the last digit.
+    """
+    values = {"total_hashrate_ths": "hashrate_ths", "total_power_w": "power_watts", "avg_elec_cost_kwh": "elec_cost_kwh"}
+    parts = {f"{name}_{i}": x for name, column in values.items() for i, x in enumerate(exact_sums(column))}
+    since = F.coalesce("install_date", F.to_date(F.lit("0001-01-01"))).alias("since")
+    steps = current.groupBy("fleet_id", since).agg(
+        *(x.alias(name) for name, x in parts.items()), F.count("elec_cost_kwh").alias("tariffs"), F.count(F.lit(1)).alias("miners"))
+    so_far = Window.partitionBy("fleet_id").orderBy("since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = {name: rounded_total([F.sum(f"{name}_{i}").over(so_far) for i in range(4)]) for name in values}
+    return steps.select(
+        "fleet_id", "since", *(F.coalesce(total[x], F.lit(0.0)).alias(x) for x in ("total_hashrate_ths", "total_power_w")),
+        F.try_divide(total["avg_elec_cost_kwh"], F.sum("tariffs").over(so_far)).alias("avg_elec_cost_kwh"),
+        F.sum("miners").over(so_far).alias("total_miners"))
+
+
+def faulty_miners(current: DataFrame, least_share: float = 0.93) -> DataFrame:
+    """Current miners without hashrate, or with less than `least_share` of what is typical of their model, for repair.
+
+    Typical is the median over the running miners of all fleets.  It comes from the distinct hashrates of a model with
+    their counts, so a model that most miners share is neither gathered nor sorted in one task row by row.
+    """
+    miners = current.withColumn("model", normalize_model("model"))
+    values = miners.filter("hashrate_ths > 0").groupBy("model", "hashrate_ths").agg(F.count(F.lit(1)).alias("n"))
+    typical = values.groupBy("model").agg(F.expr("percentile(hashrate_ths, 0.5D, n)").alias("typical_ths"))
+    delivered = F.coalesce("hashrate_ths", F.lit(0.0))
+    return (miners.join(typical, "model", "left")
+            .filter((delivered <= 0) | (delivered < F.col("typical_ths") * F.lit(least_share)))
+            .select("miner_key", "fleet_id", miner_id("model", F.col("unit_no")).alias("miner_id"), "model", "location", "hashrate_ths",
+                    "typical_ths", (F.col("typical_ths") - delivered).alias("lost_ths")))
+
+
 def fleet_by_model(fleet: DataFrame) -> DataFrame:
     """Units, mean and total hashrate and power per fleet and model, plus a fleet row.
 

@@ -10,13 +10,15 @@ no period is ever joined against all earlier periods.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigledger.config import DEFAULT_PARAMS
 from rigledger.functions import divide_or_zero
-from rigledger.operators.aggregates import accurate_mean, accurate_sum
+from rigledger.operators.aggregates import accurate_mean, accurate_sum, exact_sums, rounded_total
 
 
 def base_measures() -> dict[str, Column]:
@@ -205,6 +207,50 @@ def daily_trend_measures(master: DataFrame, days: int = 30) -> DataFrame:
                     _running_profit(["date"]).alias("cumulative_profit"))
 
 
+GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
+
+def _month_index(date: dt.date) -> int:
+    return date.year * 12 + date.month - 1
+
+
+def time_measures(master: DataFrame, start: dt.date = DEFAULT_PARAMS.dates.start, end: dt.date = DEFAULT_PARAMS.dates.end,
+                  days: int = 30) -> DataFrame:
+    """Running profit, moving averages and prior-period changes of each month, quarter and year, and of the whole range.
+
+    Measures look beyond their period: profit runs from a fleet's first fact, averages over the ``days``
+    before the period's last fact, and changes compare with equally many months one month and one year
+    earlier.  The range of whole months therefore only selects periods, those wholly inside it, and is itself the period ``total``.
+
+    Facts are reduced to days and then months.  Each month then counts three times: for the period it lies in, and
+    for those it precedes by a month and by a year.  So all grains and comparisons come out of one aggregation, without a join.
+    """
+    revenue = {f"part_{i}": x for i, x in enumerate(exact_sums("daily_revenue_usd"))}
+    daily = master.groupBy("fleet_id", "date").agg(accurate_sum("daily_revenue_usd").alias("revenue"), accurate_sum("total_cost_usd").alias("cost"),
+                                                   *(x.alias(name) for name, x in revenue.items()))
+    recent = Window.partitionBy("fleet_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    at_end = {"cumulative_profit": _running_profit(["date"]), "revenue_30d_ma": F.avg("revenue").over(recent),
+              "profit_30d_ma": F.avg(F.col("revenue") - F.col("cost")).over(recent)}
+    months = daily.withColumns(at_end).groupBy("fleet_id", (F.year("date") * 12 + F.month("date") - 1).alias("own_month")).agg(
+        F.max("date").alias("last_date"), *(F.max_by(x, "date").alias(x) for x in at_end), *(F.sum(x).alias(x) for x in revenue))
+
+    first, last = _month_index(start), _month_index(end)
+    months = months.withColumn("ahead", F.explode(F.array(*map(F.lit, (0, 1, 12))))).withColumn("month", F.col("own_month") + F.col("ahead"))
+    kinds = [F.struct(F.lit(grain).alias("grain"), (F.col("month") - F.col("month") % size).alias("first"), F.lit(size).alias("size"))
+             for grain, size in GRAIN_MONTHS.items()]
+    whole = F.struct(F.lit("total").alias("grain"), F.lit(first).alias("first"), F.lit(last - first + 1).alias("size"))
+    periods = (months.filter(F.col("month").between(first, last)).select("*", F.inline(F.array(*kinds, whole)))
+               .filter((F.col("first") >= first) & (F.col("first") + F.col("size") - 1 <= last)))
+    own = F.col("ahead") == 0
+    total = lambda ahead: rounded_total([F.sum(F.when(F.col("ahead") == ahead, F.col(x))) for x in revenue])
+    found = periods.groupBy("fleet_id", "grain", "first").agg(
+        F.max(F.when(own, F.col("last_date"))).alias("last_date"), total(0).alias("total_revenue"), total(1).alias("month_before"), total(12).alias("year_before"),
+        *(F.max_by(x, F.when(own, F.col("last_date"))).alias(x) for x in at_end)).filter("last_date IS NOT NULL")
+    change = lambda prior: divide_or_zero(F.col("total_revenue") - F.col(prior), F.col(prior)) * 100.0
+    return found.select("fleet_id", "grain", F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("period_start"),
+                        "last_date", "total_revenue", *at_end, change("month_before").alias("revenue_mom_pct"), change("year_before").alias("revenue_yoy_pct"))
+
+
 def profitability_cards_by_quarter(master: DataFrame) -> DataFrame:
     """Per fleet and quarter: running profit to quarter end, mean break-even, gap and ROI."""
     q = master.groupBy("fleet_id", "quarter").agg(
