@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigledger.llm.byte_blocks import byte_blocks
@@ -16,7 +16,6 @@ from rigledger.llm.checkpoints import written
 
 CONTEXT = 3
 MODEL_GRAMS = 2_000_000
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _grams(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -48,14 +47,17 @@ class ContextTrees:
     A byte is coded in the longest context known to the language.  If that context never
     had this byte, an escape is coded and the next shorter one asked; beneath all of them every
     byte is equally likely.  A context's escape counts as often as it had different bytes.
+
+    `counts` are (language, gram, number).  Trees of some contexts only also need `alone`, the same for all bytes without context.
     """
 
-    def __init__(self, counts: list[tuple[str, int, int]]):
-        self.langs = sorted({x[0] for x in counts})
-        lang = np.array([self.langs.index(x[0]) for x in counts], np.int64)
-        gram, n = (np.array([x[i] for x in counts], np.int64) for i in (1, 2))
+    def __init__(self, counts: list[tuple[str, int, int]], alone: list[tuple[str, int, int]] | None = None):
+        self.langs = sorted({x[0] for x in alone or counts})
+        place = {x: i for i, x in enumerate(self.langs)}
+        columns = lambda rows: [np.array([place[x[0]] for x in rows], np.int64), *(np.array([x[i] for x in rows], np.int64) for i in (1, 2))]
         self.levels: list[tuple[np.ndarray, ...]] = []
         for size in range(1, CONTEXT + 2):  # bytes in context and symbol
+            lang, gram, n = columns(alone if alone and size == 1 else counts)
             keys, at = np.unique(gram & ((1 << 8 * size) - 1), return_inverse=True)
             seen = np.zeros((len(keys), len(self.langs)))
             np.add.at(seen, (at, lang), n)
@@ -86,60 +88,89 @@ class ContextTrees:
         return found
 
 
-def grams_per_language(sizes: list[int], room: int) -> int:
-    """The most grams that each language may keep so that all together fit `room`; small languages leave theirs to large ones."""
-    for i, size in enumerate(sorted(sizes)):
-        share = room // (len(sizes) - i)
-        if size > share:
-            return share
-        room -= size
-    return max(sizes, default=0)
+class LanguageModel(NamedTuple):
+    """Counts of every gram seen, and ranges of the byte before the last, whose trees fit a task each."""
+
+    counts: DataFrame
+    alone: list[tuple[str, int, int]]
+    ranges: list[tuple[int, int]]
+
+    def trees(self) -> Iterator[tuple[int, int, ContextTrees]]:
+        """The trees of one range after the other.  A gram and all its contexts lie in one range."""
+        for low, high in self.ranges:
+            rows = self.counts.filter(F.col("before").between(low, high - 1)).select("lang", "gram", "n").toPandas()
+            yield low, high, ContextTrees(list(zip(rows["lang"].tolist(), rows["gram"].tolist(), rows["n"].tolist())), self.alone)
+
+
+def byte_ranges(sizes: dict[int, int], room: int) -> list[tuple[int, int]]:
+    """Ranges that cover all 256 bytes, each with at most `room` grams or a single byte."""
+    cuts, held = [0], 0
+    for byte in range(256):
+        size = sizes.get(byte, 0)
+        if held and size and held + size > room:
+            cuts.append(byte)
+            held = 0
+        held += size
+    return list(zip(cuts, [*cuts[1:], 256]))
 
 
-def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> ContextTrees:
-    """Context trees from every row with text and language.
+def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", room: int = MODEL_GRAMS) -> LanguageModel:
+    """A model of every row with text and language.
 
-    Counts cover all rows and are summed before they are shuffled.  If there are more than
-    `MODEL_GRAMS` grams, which bounds what is sent to the tasks, the languages with the most
-    lose their rarest ones.  A language within an even share keeps all, however rare it is.
+    Counts cover all rows and are summed before they are shuffled.  No gram is left out: a model of
+    more than `room` grams, which bounds what is sent to the tasks, is split by the byte before the last.
     """
     rows = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
     counts = rows.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = written(counts, "grams")
-    sizes = [x["count"] for x in counts.groupBy("lang").count().collect()]
-    if sum(sizes) > MODEL_GRAMS:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-        counts = counts.withColumn("place", place).filter(F.col("place") <= grams_per_language(sizes, MODEL_GRAMS))
-    top = counts.select("lang", "gram", "n").toPandas()
-    return ContextTrees(list(zip(top["lang"].tolist(), top["gram"].tolist(), top["n"].tolist())))
+    counts = written(counts.withColumn("before", F.shiftright("gram", 8) % 256), "grams")
+    alone = counts.groupBy("lang", (F.col("gram") % 256).alias("byte")).agg(F.sum("n")).collect()
+    sizes = {x["before"]: x["count"] for x in counts.groupBy("before").count().collect()}
+    return LanguageModel(counts, [tuple(x) for x in alone], byte_ranges(sizes, room))
 
 
-def identify(docs: DataFrame, trees: ContextTrees, text_column: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """The documents with `lang_pred`, the language of least code length, and `score`, its probability.
 
-    Columns of these names are replaced.  A null text, one without a letter, or trees that
-    know no language give `und` with score 0.  Ties go to the first language by name.
+    Columns of these names are replaced.  A null text, one without a letter, or a model that
+    knows no language give `und` with score 0.  Ties go to the first language by name.
+    A model in several ranges takes a pass over the documents for each, which adds the code lengths of the range's bytes.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "_bits")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    for low, high, trees in model.trees():
+        if high < 256:
+            docs = written(docs.mapInArrow(_code_lengths(text_column, trees, low, high), f"{columns}, _bits array<double>"), "code-lengths")
+    return docs.mapInArrow(_code_lengths(text_column, trees, low, high, choose=True), f"{columns}, lang_pred string, score double")
+
+
+def _code_lengths(text_column: str, trees: ContextTrees, low: int, high: int, choose: bool = False):
+    """Adds each text's code length in every language over the bytes that follow those from `low` to `high`; `choose` ends with the language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text_column)
-            langs, scores = [], []
+            texts, names = batch.column(text_column), [x for x in batch.schema.names if x != "_bits"]
+            lengths = np.zeros((len(texts), len(trees.langs)))
             for first, grams, offsets in _grams(texts, 1 << 16) if trees.langs else ():
+                before = (grams >> np.uint32(8)) & np.uint32(255)
+                own = (before >= low) & (before < high)
                 totals = np.zeros((len(grams) + 1, len(trees.langs)))
-                np.cumsum(trees.bits(grams), axis=0, out=totals[1:])
-                lengths = np.diff(totals[offsets], axis=0)
-                best = lengths.argmin(axis=1)
-                langs += [trees.langs[i] for i in best]
-                scores += (1 / np.exp2(np.maximum(lengths.min(axis=1, keepdims=True) - lengths, -1000)).sum(axis=1)).tolist()
-            if not trees.langs:
-                langs, scores = ["und"] * len(texts), [0.0] * len(texts)
-            for i, text in enumerate(texts):
-                if not _LETTER.search(text.as_py() or ""):
-                    langs[i], scores[i] = "und", 0.0
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "lang_pred", "score"])
-
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{columns}, lang_pred string, score double")
+                totals[1:][own] = trees.bits(grams[own])
+                np.cumsum(totals, axis=0, out=totals)
+                lengths[first : first + len(offsets) - 1] = np.diff(totals[offsets], axis=0)
+            if "_bits" in batch.schema.names and lengths.size:
+                lengths += batch.column("_bits").flatten().to_numpy().reshape(lengths.shape)
+            kept = [batch.column(x) for x in names]
+            if not choose:
+                cuts = np.arange(len(texts) + 1, dtype=np.int32) * lengths.shape[1]
+                yield pa.RecordBatch.from_arrays([*kept, pa.ListArray.from_arrays(cuts, lengths.ravel())], [*names, "_bits"])
+                continue
+            langs, scores = ["und"] * len(texts), [0.0] * len(texts)
+            if trees.langs and len(texts):
+                best, least = lengths.argmin(axis=1), lengths.min(axis=1, keepdims=True)
+                chances = 1 / np.exp2(np.maximum(least - lengths, -1000)).sum(axis=1)
+                for i, text in enumerate(texts):
+                    if any(map(str.isalpha, text.as_py() or "")):
+                        langs[i], scores[i] = trees.langs[best[i]], float(chances[i])
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], [*names, "lang_pred", "score"])
+
+    return run

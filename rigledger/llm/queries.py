@@ -16,7 +16,8 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that every machine holds at `TOKENIZER_DIR`."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -41,7 +42,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many tokens has each document, and does it exceed a context of 4,096?"""
     docs = _documents(spark, sf_dir).select("doc_id", "text")
-    return token_counts.with_token_counts(docs, _tokenizer("piece_bpe_32k.model")).drop("text")
+    return token_counts.with_token_counts(docs, tokenizer_path("piece_bpe_32k.model")).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,15 +73,15 @@ def fingerprint_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_level_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which byte-level BPE tokens has each document, and do they decode to it?"""
-    trip = byte_bpe.round_trip("text", _tokenizer("byte_bpe_50k.tiktoken"))
+    trip = byte_bpe.round_trip("text", tokenizer_path("byte_bpe_50k.tiktoken"))
     return _documents(spark, sf_dir).select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which language is each document in, judged by trees that never saw a fifth of them?"""
     docs = _documents(spark, sf_dir).select("doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
-    trees = language.learn(docs.filter("not held_out"))
-    return language.identify(docs.drop("lang"), trees).drop("text")
+    model = language.learn(docs.filter("not held_out"))
+    return language.identify(docs.drop("lang"), model).drop("text")
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""Stages of the corpus pipeline over rows whose ids are missing or repeated."""
+"""The corpus pipeline and its stages over odd rows, with ids that are missing or repeated."""
+
+import re
+from collections import Counter
 
 import corpus_pipeline
-from tests.llm.odd_texts import prose
+from rigledger.plans.workspace import run_dir
+from tests.llm.odd_texts import ODD, prose
 
 SCHEMA = "doc_id long, text string, n_chars long"
 
@@ -15,3 +19,22 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, a), (3, b), (3, c), (None, d), (None, e)], key=str)
     cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
     assert sorted(r.text for r in cut.collect()) == sorted([a, b, c, d, e])
+
+
+def test_all_stages_end_with_clean_text(spark):
+    """Junk, copies, shared passages and made-up personal data go; the rest is packed whole, with or without a column of lengths."""
+    shared = " ".join(f"Shared{i}" for i in range(60))
+    clean = [" ".join(f"{prose(9, i + 11 * k).capitalize()}." for k in range(12)) for i in range(6)]
+    texts = [*clean, clean[0], clean[1] + " End.", f"{clean[2][::-1]} {shared}", f"{shared} {clean[3][::-1]}", clean[4].replace("Old", "a.b@example.org"), *ODD]
+    rows = [(i, x, "en", "src", None if x is None else len(x)) for i, x in enumerate(texts)] + [(None, clean[5] + " Without an id, but not without text.", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for table in (docs, docs.drop("n_chars")):
+        folder = run_dir(spark, "pipeline-input")
+        table.write.parquet(f"{folder}/documents.parquet")
+        packed = corpus_pipeline.run(spark, folder)
+        assert packed.columns == [*table.columns, "n_tokens", "bucket", "batch", "slot"]
+        rows = packed.collect()
+        texts = [x.text for x in rows]
+        assert sum(x.startswith(clean[0][:200]) for x in texts) == 1 and not any("Shared30 Shared31" in x or "@" in x for x in texts)
+        assert all(x.n_tokens <= x.bucket for x in rows) and max(Counter((x.batch, x.slot) for x in rows).values()) == 1
+        assert all(x.n_tokens >= len(re.findall(r"\S+", x.text)) for x in rows)

@@ -120,16 +120,19 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, language.learn(docs.limit(0))).collect()} == {"und"}
 
 
-def test_frequent_languages_leave_rare_ones_their_grams(spark, monkeypatch):
-    assert [language.grams_per_language(*x) for x in (([5, 100, 90], 65), ([5, 6], 65), ([9, 9], 4), ([], 4))] == [30, 6, 2, 0]
-    monkeypatch.setattr(language, "MODEL_GRAMS", 300)
+def test_split_models_keep_every_gram(spark):
+    assert language.byte_ranges({5: 3, 6: 3, 7: 9, 200: 1}, 6) == [(0, 7), (7, 200), (200, 256)]
+    assert language.byte_ranges({}, 6) == [(0, 256)]
     rare = "talo järvi metsä"
-    docs = spark.createDataFrame([(prose(200, i), "en") for i in range(20)] + [(rare, "fi")], "text string, lang string")
-    trees, alone = language.learn(docs), language.learn(docs.filter("lang = 'fi'"))
-    assert trees.langs == ["en", "fi"] and len(trees.levels[-1][0]) <= 300
-    _, grams, _ = next(language._grams(pa.array([rare]), 1 << 16))
-    assert np.allclose(trees.bits(grams)[:, 1], alone.bits(grams)[:, 0])
-    assert language.identify(docs.filter("lang = 'fi'"), trees).first().lang_pred == "fi"
+    docs = spark.createDataFrame([(i, prose(40, i), "en") for i in range(20)] + [(90, rare, "fi"), (91, "²", "fi"), (92, "½ ① 7", "en"), (93, None, "fi")],
+                                 "doc_id long, text string, lang string")
+    whole, split = language.learn(docs), language.learn(docs, room=300)
+    assert len(whole.ranges) == 1 and 3 <= len(split.ranges)
+    assert sum(len(trees.levels[-1][0]) for _, _, trees in split.trees()) == len(next(whole.trees())[2].levels[-1][0])
+    one, many = ({r.doc_id: r for r in language.identify(docs, x).collect()} for x in (whole, split))
+    assert {i: r.lang_pred for i, r in one.items()} == {i: r.lang_pred for i, r in many.items()} == {
+        **{i: "en" for i in range(20)}, 90: "fi", 91: "und", 92: "und", 93: "und"}
+    assert all(abs(one[i].score - many[i].score) < 1e-9 for i in one)
 
 
 def test_code_length_of_a_seen_context():
