@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigledger.llm import ngram_join, packing, personal_data, quality, repeats
+from rigledger.llm import ngram_join, packing, personal_data, quality, repeats, token_counts
 from rigledger.llm.checkpoints import written
+from rigledger.llm.queries import tokenizer_path
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
+    """Drops documents that the quality rules reject, those without text among them.  Repeated rows are judged alike."""
     return quality.assess(docs).filter("kept").select(docs.columns)
 
 
@@ -30,7 +31,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that recur anywhere in the remaining documents; a character that loses a byte goes whole."""
+    """Cuts passages that recur anywhere in the remaining documents; a character that loses a byte goes whole.
+
+    Null text becomes empty.  Of repeated rows nothing but short texts would be left, so the stage before drops them.
+    """
 
     @F.arrow_udf("string")
     def text(kept):
@@ -42,17 +46,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data by the names of their kinds."""
+    """Replaces personal data by the names of their kinds.  Null text becomes empty; every row stays."""
     return _with_text(docs, personal_data.redact(docs).withColumn("text", F.col("redacted")))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assigns each document to a padded batch of byte-level sequences."""
-    return packing.pack(docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_tokens")), "n_tokens")
+    """The cleaned documents with their number of tokens and their place in a padded batch, ready for training.
+
+    Null text counts as empty; every row takes a slot, repeated ones too.
+    """
+    counted = docs.withColumn("n_tokens", token_counts.token_count("text", tokenizer_path("piece_bpe_32k.model")))
+    return packing.pack(written(counted, "token-counts"), "n_tokens")
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """The columns of `docs` with the changed text, and its length where they hold one."""
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(docs.columns)
 
 
 STAGES = [
