@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the landed tables.
 
 Every job reads the whole landed tables (``<root>/<table>.parquet``), builds
-the daily fact table or whatever part of it it needs, and returns a lazy
-DataFrame.  Jobs that write tables keep them under a new folder in the
-cluster's shared checkpoint folder (see :mod:`rigledger.plans.workspace`).
+the daily fact table or whatever part of it it needs, and returns a DataFrame.
+Jobs named after a stored table write it when called and return the stored rows; the others are lazy.
+Written tables lie in the cluster's shared checkpoint folder (see :mod:`rigledger.plans.workspace`).
 """
 
 from __future__ import annotations
@@ -351,9 +351,9 @@ def dashboard_model_load(spark: SparkSession, root: str) -> DataFrame:
 def rebuild_selected_fleets(spark: SparkSession, root: str) -> DataFrame:
     """Stores the fact table, then rebuilds every fleet found in the landed tables."""
     from rigledger.plans import outputs, workspace
-    from rigledger.sources import store
+    from rigledger.sources.store import Store
     facts = workspace.run_dir(spark, "facts")
-    store.commit(spark, facts, 1, {"master_facts": _master(spark, root)})
+    Store(spark, facts).replace("master_facts", _master(spark, root))
     landed = read_all(spark, root)
     fleets = (landed.market_pulls.select("fleet_id")
               .unionByName(landed.candle_pages.select("fleet_id"))

@@ -13,7 +13,7 @@ from rigledger.operators.aggregates import accurate_sum0
 def month_restatement(then: DataFrame, now: DataFrame, as_of) -> DataFrame:
     """Per fleet and month, facts reported at a past moment beside today's, for the days before it."""
     rows = (then.withColumn("old", F.lit(True)).unionByName(now.withColumn("old", F.lit(False)))
-            .filter(F.col("date") < F.lit(as_of).cast("date")))
+            .filter(F.col("date") < F.lit(as_of.date())))
     side = lambda old, column: accurate_sum0(F.when(F.col("old") == old, F.col(column)))
     months = rows.groupBy("fleet_id", "year", "month").agg(
         F.count_if("old").alias("facts_then"), F.count_if(~F.col("old")).alias("facts_now"),

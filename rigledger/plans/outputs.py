@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from rigledger.config import DEFAULT_PARAMS, MiningParams
 from rigledger.operators import analytics, economics, fleet, scenarios
 from rigledger.plans import build
-from rigledger.sources import store
 from rigledger.sources.landed import Landed, read_all
+from rigledger.sources.store import Store
 
 PRICE_SCHEMA = T.StructType([
     T.StructField("fleet_id", T.LongType()), T.StructField("date", T.DateType()),
@@ -179,23 +179,17 @@ def rebuild_selected_fleets(spark: SparkSession, landed_root: str, facts_root: s
                             fleet_ids: DataFrame, params: MiningParams = DEFAULT_PARAMS) -> DataFrame:
     """Replaces the selected fleets' rows of the stored fact table with freshly computed rows.
 
-    ``fleet_ids`` is a DataFrame with a ``fleet_id`` column.  The new version
-    holds the other fleets' rows copied unchanged and the selected fleets'
-    rows from the current input; rerunning gives the same table.  Returns
-    the row count of each selected fleet in the new version.
+    ``fleet_ids`` is a DataFrame with a ``fleet_id`` column.  Only the buckets that hold these fleets are
+    written; other fleets in them keep their rows, and all other files stay.  Rerunning gives the same table.
+    Returns the row count of each selected fleet in the new version.
     """
-    selected = fleet_ids.select("fleet_id").distinct()
-    current_version = store.latest_version(spark, facts_root)
-    current = store.read_table(spark, facts_root, "master_facts", MASTER_SCHEMA, current_version)
+    selected, facts = fleet_ids.select("fleet_id").distinct(), Store(spark, facts_root)
     landed = read_all(spark, landed_root)
     feeds = [getattr(landed, name).join(selected, "fleet_id", "left_semi") for name in landed._fields[:-1]]
     # A miner may have moved, so its latest report is found among those of all fleets.
     fresh = build.master_facts(Landed(*feeds, landed.miner_reports), params).join(selected, "fleet_id", "left_semi")
-    kept = current.join(selected, "fleet_id", "left_anti")
-    store.commit(spark, facts_root, current_version + 1,
-                 {"master_facts": kept.unionByName(fresh)})
-    stored = store.read_table(spark, facts_root, "master_facts", MASTER_SCHEMA)
-    counts = stored.join(selected, "fleet_id", "left_semi").groupBy("fleet_id").agg(
-        F.count(F.lit(1)).alias("rows"))
+    facts.change("master_facts", MASTER_SCHEMA, selected, lambda old: old.join(selected, "fleet_id", "left_anti").unionByName(fresh))
+    stored = facts.read("master_facts", MASTER_SCHEMA, buckets=facts.buckets_of(selected))
+    counts = stored.groupBy("fleet_id").agg(F.count(F.lit(1)).alias("rows"))
     return (selected.join(counts, "fleet_id", "left")
             .select("fleet_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigledger.sources import store
+from rigledger.sources.store import Store
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,8 +36,7 @@ def published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Stores the rows as the next version of table `name` in the shared folder and returns them read back.
 
     Readers of the table see the new version in place of the earlier one once it is complete.
+    A run that ends at the same time stores a version of its own, and each gets its own rows back.
     """
-    root = f"{shared_dir(spark)}/rigledger/tables/{name}"
-    version = store.latest_version(spark, root) + 1
-    store.commit(spark, root, version, {name: rows})
-    return store.read_table(spark, root, name, rows.schema, version)
+    table = Store(spark, f"{shared_dir(spark)}/rigledger/tables/{name}", key=None)
+    return table.at(table.replace(name, rows), rows.schema)

@@ -4,11 +4,11 @@ Each job reads its landed tables with the Parquet file stream source, in any
 number of micro-batches.  ``foreachBatch`` merges a batch into small state
 tables (the latest value per instant, the distinct candles, the current
 report per miner) and recomputes the output only for the fleets, or fleets
-and dates, that the batch touches.  The state and the output of batch ``b``
-are written together as version ``b + 1`` of a versioned store; the source
-offsets live in the query checkpoint.  A batch replayed after a stop finds
-its version already committed and changes nothing, so restarts neither lose
-nor duplicate input.
+and dates, that the batch touches.  State and output are stored in buckets of
+fleets: a batch reads and writes only the buckets of its own fleets, and all its
+tables appear together as one version.  The source offsets live in the query
+checkpoint.  A batch replayed after a stop finds that its version is already
+there and changes nothing, so restarts neither lose nor duplicate input.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigledger.config import DEFAULT_PARAMS, MiningParams
+from rigledger.functions import epoch_to_date
 from rigledger.operators import economics, fleet, network, prices
-from rigledger.operators.quality import quarantined_market_pulls
+from rigledger.operators.quality import quarantined_market_pulls, quarantined_pages
 from rigledger.plans.outputs import FLEET_SCHEMA, MASTER_SCHEMA, NETWORK_SCHEMA, PRICE_SCHEMA
-from rigledger.sources import store
 from rigledger.sources.candles import candle_rows
 from rigledger.sources.landed import SCHEMAS
 from rigledger.sources.market_chart import market_ticks
 from rigledger.sources.network_chart import network_points
+from rigledger.sources.store import Store, Version
 
 INSTANTS = T.StructType([
     T.StructField("fleet_id", T.LongType()), T.StructField("pull_id", T.LongType()),
@@ -121,18 +122,50 @@ def _replace(old: DataFrame, fresh: DataFrame, keys: DataFrame, on: list[str]) -
     return old.join(keys, on, "left_anti").unionByName(fresh)
 
 
-def _run(spark: SparkSession, stream: DataFrame, checkpoint: str, step: Callable,
-         trigger_once: bool) -> None:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    q = writer.start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+class Batch:
+    """One micro-batch's changes to a store: the buckets of its fleets, read as they were and written anew."""
 
+    def __init__(self, store: Store, base: Version, fleets: DataFrame):
+        self.store, self.base, self.touched, self.changes = store, base, store.buckets_of(fleets), {}
 
-def _state(spark, root, version, name, schema):
-    return store.read_table(spark, root, name, schema, version)
+    def old(self, table: str, schema: T.StructType) -> DataFrame:
+        return self.store.read(table, schema, self.base, self.touched)
+
+    def keep(self, table: str, schema: T.StructType, rows: DataFrame) -> DataFrame:
+        """Stages the touched buckets' new rows and returns them read back, which cuts the lineage."""
+        places = self.store.stage(table, rows)
+        self.changes[table] = self.touched, places
+        return self.store.at(places, schema)
+
+
+def _run(spark: SparkSession, stream: DataFrame, checkpoint: str, store_root: str, change: Callable[[Batch, DataFrame, DataFrame], None],
+         affected: Callable[[Store, Version, DataFrame], DataFrame] | None = None) -> Store:
+    """Runs the stream to the end of what has landed; `change` gets the batch's changes, its rows and the fleets it affects."""
+    store = Store(spark, store_root)
+
+    def step(rows: DataFrame, batch_id: int) -> None:
+        base, name = store.latest(), f"batch {batch_id}"
+        if base.step == name:
+            return
+        fleets = rows.select("fleet_id")
+        fleets = (fleets.union(affected(store, base, rows)) if affected else fleets).distinct().persist()
+        try:
+            changes = Batch(store, base, fleets)
+            change(changes, rows, fleets)
+            if not store.commit(base, changes.changes, name):
+                raise RuntimeError(f"another run writes to {store_root}")
+        finally:
+            fleets.unpersist()
+
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return store
+
+
+def _former_fleets(store: Store, base: Version, rows: DataFrame) -> DataFrame:
+    """Fleets that a miner of the batch was stored with; a miner reported by another fleet leaves them."""
+    reported = _part(rows, "miner_reports").select("miner_key").distinct()
+    return store.read("reports", REPORTS, base).join(reported, "miner_key", "left_semi").select("fleet_id")
 
 
 QUARANTINE = T.StructType([T.StructField(name, kind()) for name, kind in (
@@ -147,64 +180,38 @@ def price_stream_upsert(spark: SparkSession, market_path: str, candle_path: str,
 
     A fleet's days are recomputed whenever a batch carries any of its pulls
     or pages, so a fleet whose first market pull arrives after its candles
-    switches wholly to the market chart.
+    switches wholly to the market chart.  Pulls and pages that failed or can't be read are kept apart in `quarantine`.
     """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        version, prev = batch_id + 1, batch_id
-        if store.is_committed(spark, store_root, version):
-            return
-        inst = store.write_table(spark, store_root, version, "instants", merge_instants(
-            _state(spark, store_root, prev, "instants", INSTANTS), _part(batch, "market_pulls")))
-        cand = store.write_table(spark, store_root, version, "candles", merge_candles(
-            _state(spark, store_root, prev, "candles", CANDLES), _part(batch, "candle_pages")))
-        known = _state(spark, store_root, prev, "quarantine", QUARANTINE)
-        store.write_table(spark, store_root, version, "quarantine", known.unionByName(
-            quarantined_market_pulls(_part(batch, "market_pulls"))).dropDuplicates(["pull_id"]))
-        affected = batch.select("fleet_id").distinct()
+    def change(batch: Batch, rows: DataFrame, fleets: DataFrame) -> None:
+        pulls, pages = _part(rows, "market_pulls"), _part(rows, "candle_pages")
+        inst = batch.keep("instants", INSTANTS, merge_instants(batch.old("instants", INSTANTS), pulls))
+        cand = batch.keep("candles", CANDLES, merge_candles(batch.old("candles", CANDLES), pages))
+        bad = quarantined_market_pulls(pulls).unionByName(quarantined_pages(pages))
+        batch.keep("quarantine", QUARANTINE, batch.old("quarantine", QUARANTINE).unionByName(bad).dropDuplicates(["feed", "pull_id"]))
         fresh = prices.price_with_fallback(
-            prices.daily_price_chart(inst.join(affected, "fleet_id", "left_semi")),
-            prices.daily_price_candles(cand.join(affected, "fleet_id", "left_semi"), params.dates))
-        old = _state(spark, store_root, prev, "price_history", PRICE_SCHEMA)
-        store.write_table(spark, store_root, version, "price_history",
-                          _replace(old, fresh, affected, ["fleet_id"]))
-        store.mark_committed(spark, store_root, version)
+            prices.daily_price_chart(inst.join(fleets, "fleet_id", "left_semi")),
+            prices.daily_price_candles(cand.join(fleets, "fleet_id", "left_semi"), params.dates))
+        batch.keep("price_history", PRICE_SCHEMA, _replace(batch.old("price_history", PRICE_SCHEMA), fresh, fleets, ["fleet_id"]))
 
-    stream = landed_stream(spark, {"market_pulls": market_path, "candle_pages": candle_path},
-                           max_files)
-    _run(spark, stream, checkpoint, step, True)
-    return store.read_table(spark, store_root, "price_history", PRICE_SCHEMA)
+    stream = landed_stream(spark, {"market_pulls": market_path, "candle_pages": candle_path}, max_files)
+    return _run(spark, stream, checkpoint, store_root, change).read("price_history", PRICE_SCHEMA)
 
 
 def network_stream_upsert(spark: SparkSession, network_path: str, store_root: str, checkpoint: str,
                           params: MiningParams = DEFAULT_PARAMS,
                           max_files: int | None = None) -> DataFrame:
-    """Keeps the daily network table current, replacing only the fleet dates a batch touches."""
-    def step(batch: DataFrame, batch_id: int) -> None:
-        version, prev = batch_id + 1, batch_id
-        if store.is_committed(spark, store_root, version):
-            return
-        pulls = _part(batch, "network_pulls")
-        pts = store.write_table(spark, store_root, version, "points", merge_points(
-            _state(spark, store_root, prev, "points", POINTS), pulls))
-        day = _day_of_points()
-        touched = (network_points(pulls, dedupe=False).filter(F.col("timestamp_s").isNotNull())
-                   .select("fleet_id", day.alias("date")).distinct())
+    """Keeps the daily network table current, recomputing only the fleet dates a batch touches."""
+    def change(batch: Batch, rows: DataFrame, fleets: DataFrame) -> None:
+        pulls, day = _part(rows, "network_pulls"), epoch_to_date("timestamp_s", "s")
+        points = batch.keep("points", POINTS, merge_points(batch.old("points", POINTS), pulls))
+        touched = (network_points(pulls, dedupe=False).select("fleet_id", day.alias("date")).filter("date IS NOT NULL").distinct())
         fresh = network.network_history(
-            pts.withColumn("date", day).join(touched, ["fleet_id", "date"], "left_semi").drop("date"),
-            params.dates)
-        old = _state(spark, store_root, prev, "network_history", NETWORK_SCHEMA)
-        store.write_table(spark, store_root, version, "network_history",
-                          _replace(old, fresh, touched, ["fleet_id", "date"]))
-        store.mark_committed(spark, store_root, version)
-
-    _run(spark, landed_stream(spark, {"network_pulls": network_path}, max_files), checkpoint, step,
-         True)
-    return store.read_table(spark, store_root, "network_history", NETWORK_SCHEMA)
-
+            points.withColumn("date", day).join(touched, ["fleet_id", "date"], "left_semi").drop("date"), params.dates)
+        old = batch.old("network_history", NETWORK_SCHEMA)
+        batch.keep("network_history", NETWORK_SCHEMA, _replace(old, fresh, touched, ["fleet_id", "date"]))
 
-def _day_of_points():
-    from rigledger.functions import epoch_to_date
-    return epoch_to_date("timestamp_s", "s")
+    stream = landed_stream(spark, {"network_pulls": network_path}, max_files)
+    return _run(spark, stream, checkpoint, store_root, change).read("network_history", NETWORK_SCHEMA)
 
 
 def inventory_upsert(spark: SparkSession, reports_path: str, store_root: str, checkpoint: str,
@@ -214,18 +221,12 @@ def inventory_upsert(spark: SparkSession, reports_path: str, store_root: str, ch
     The stored state keeps each miner's reported_at, so an equal or older
     report changes nothing and the order of batches does not matter.
     """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        version, prev = batch_id + 1, batch_id
-        if store.is_committed(spark, store_root, version):
-            return
-        cur = store.write_table(spark, store_root, version, "reports", merge_reports(
-            _state(spark, store_root, prev, "reports", REPORTS), _part(batch, "miner_reports")))
-        store.write_table(spark, store_root, version, "miner_fleet", fleet.publish_fleet(cur))
-        store.mark_committed(spark, store_root, version)
+    def change(batch: Batch, rows: DataFrame, fleets: DataFrame) -> None:
+        reports = batch.keep("reports", REPORTS, merge_reports(batch.old("reports", REPORTS), _part(rows, "miner_reports")))
+        batch.keep("miner_fleet", FLEET_SCHEMA, fleet.publish_fleet(reports))
 
-    _run(spark, landed_stream(spark, {"miner_reports": reports_path}, max_files), checkpoint, step,
-         True)
-    return store.read_table(spark, store_root, "miner_fleet", FLEET_SCHEMA)
+    stream = landed_stream(spark, {"miner_reports": reports_path}, max_files)
+    return _run(spark, stream, checkpoint, store_root, change, _former_fleets).read("miner_fleet", FLEET_SCHEMA)
 
 
 def master_stream_refresh(spark: SparkSession, paths: dict[str, str], store_root: str,
@@ -236,37 +237,18 @@ def master_stream_refresh(spark: SparkSession, paths: dict[str, str], store_root
     ``paths`` maps each landed table name to its file or folder.  Every
     fleet that a batch touches, through a feed pull, a candle page or an
     inventory report, has its fact rows rebuilt from the merged state; the
-    rows of all other fleets are carried over unchanged.
+    rows of all other fleets stay, and so do the files of buckets without such a fleet.
     """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        version, prev = batch_id + 1, batch_id
-        if store.is_committed(spark, store_root, version):
-            return
-
-        def keep(name, schema, merged):
-            return store.write_table(spark, store_root, version, name, merged(
-                _state(spark, store_root, prev, name, schema)))
-
-        inst = keep("instants", INSTANTS, lambda o: merge_instants(o, _part(batch, "market_pulls")))
-        cand = keep("candles", CANDLES, lambda o: merge_candles(o, _part(batch, "candle_pages")))
-        pts = keep("points", POINTS, lambda o: merge_points(o, _part(batch, "network_pulls")))
-        reps = keep("reports", REPORTS, lambda o: merge_reports(o, _part(batch, "miner_reports")))
-        # A miner reported by another fleet leaves the one that it was stored with.
-        moved = _state(spark, store_root, prev, "reports", REPORTS).join(
-            _part(batch, "miner_reports").select("miner_key").distinct(), "miner_key", "left_semi")
-        affected = batch.select("fleet_id").union(moved.select("fleet_id")).distinct()
-
-        def only(df):
-            return df.join(affected, "fleet_id", "left_semi")
-
-        price = prices.price_with_fallback(prices.daily_price_chart(only(inst)),
-                                           prices.daily_price_candles(only(cand), params.dates))
-        net = network.network_history(only(pts), params.dates)
-        fresh = economics.build_master(price, net, fleet.fleet_totals(only(reps)), params)
-        old = _state(spark, store_root, prev, "master_facts", MASTER_SCHEMA)
-        store.write_table(spark, store_root, version, "master_facts",
-                          _replace(old, fresh, affected, ["fleet_id"]))
-        store.mark_committed(spark, store_root, version)
-
-    _run(spark, landed_stream(spark, paths, max_files), checkpoint, step, True)
-    return store.read_table(spark, store_root, "master_facts", MASTER_SCHEMA)
+    def change(batch: Batch, rows: DataFrame, fleets: DataFrame) -> None:
+        def merged(table, schema, merge, feed):
+            return batch.keep(table, schema, merge(batch.old(table, schema), _part(rows, feed))).join(fleets, "fleet_id", "left_semi")
+
+        instants = merged("instants", INSTANTS, merge_instants, "market_pulls")
+        candles = merged("candles", CANDLES, merge_candles, "candle_pages")
+        points = merged("points", POINTS, merge_points, "network_pulls")
+        reports = merged("reports", REPORTS, merge_reports, "miner_reports")
+        price = prices.price_with_fallback(prices.daily_price_chart(instants), prices.daily_price_candles(candles, params.dates))
+        fresh = economics.build_master(price, network.network_history(points, params.dates), fleet.fleet_totals(reports), params)
+        batch.keep("master_facts", MASTER_SCHEMA, _replace(batch.old("master_facts", MASTER_SCHEMA), fresh, fleets, ["fleet_id"]))
+
+    return _run(spark, landed_stream(spark, paths, max_files), checkpoint, store_root, change, _former_fleets).read("master_facts", MASTER_SCHEMA)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rigledger.plans import build, outputs
-from rigledger.sources import store
+from rigledger.plans.workspace import published
 from rigledger.sources.landed import read_all, read_landed
+from rigledger.sources.store import Store
 from rigledger.streaming import upserts
 
 
@@ -47,22 +48,47 @@ def test_analysis_run_and_dashboard_model(spark, sf0001):
 
 
 def test_rebuild_replaces_only_selected_fleets(spark, sf0001):
-    facts = tempfile.mkdtemp(prefix="facts-")
+    facts = Store(spark, tempfile.mkdtemp(prefix="facts-"))
     master = build.master_facts(read_all(spark, sf0001))
     fleets = sorted(r.fleet_id for r in master.select("fleet_id").distinct().collect())
     # Seed the stored table with altered rows for every fleet, then rebuild only the first.
     seeded = master.withColumn("gross_profit_usd", F.lit(-1.0))
-    store.commit(spark, facts, 1, {"master_facts": seeded})
+    facts.replace("master_facts", seeded)
+    before = facts.latest().tables["master_facts"]
     picked = spark.createDataFrame([(fleets[0],), (123,)], "fleet_id long")
-    got = dict(outputs.rebuild_selected_fleets(spark, sf0001, facts, picked).collect())
+    got = dict(outputs.rebuild_selected_fleets(spark, sf0001, facts.root, picked).collect())
     assert got[123] == 0 and got[fleets[0]] == master.filter(F.col("fleet_id") == fleets[0]).count()
-    stored = store.read_table(spark, facts, "master_facts", outputs.MASTER_SCHEMA)
+    stored = facts.read("master_facts", outputs.MASTER_SCHEMA)
     assert rows(stored.filter(F.col("fleet_id") == fleets[0])) == rows(
         master.filter(F.col("fleet_id") == fleets[0]))
     assert rows(stored.filter(F.col("fleet_id") != fleets[0])) == rows(
         seeded.filter(F.col("fleet_id") != fleets[0]))
-    outputs.rebuild_selected_fleets(spark, sf0001, facts, picked)
-    assert rows(store.read_table(spark, facts, "master_facts", outputs.MASTER_SCHEMA)) == rows(stored)
+    after, touched = facts.latest().tables["master_facts"], facts.buckets_of(picked)
+    assert {i for i in before if before[i] != after.get(i)} == set(touched) & set(before)  # all other files stay
+    outputs.rebuild_selected_fleets(spark, sf0001, facts.root, picked)
+    assert rows(facts.read("master_facts", outputs.MASTER_SCHEMA)) == rows(stored)
+
+
+def test_runs_at_once_both_keep_their_rows(spark):
+    table = Store(spark, tempfile.mkdtemp(prefix="store-"), key="k", buckets=4)
+    start = spark.createDataFrame([(i, "old") for i in range(20)], "k int, x string")
+    table.replace("t", start)
+    keys = [start.filter(F.col("k") == i) for i in (3, 4)]
+    raced = []
+
+    def changed(i):
+        def rows_for(old):
+            if i == 0 and not raced:  # another run stores its change while this one computes
+                raced.append(1)
+                table.change("t", start.schema, keys[1], changed(1))
+            return old.withColumn("x", F.when(F.col("k") == 3 + i, "new").otherwise(F.col("x")))
+        return rows_for
+
+    table.change("t", start.schema, keys[0], changed(0))
+    assert rows(table.read("t", start.schema)) == [(i, "new" if i in (3, 4) else "old") for i in range(20)]
+    assert table.latest().number == 3 and not table.commit(table.latest()._replace(number=1), {})
+    first, second = (published(spark, "runs_at_once", start.filter(F.col("k") == i)) for i in (1, 2))
+    assert rows(first) == [(1, "old")] and rows(second) == [(2, "old")]
 
 
 def _land_in_parts(spark, src_root, name, parts, folder):
@@ -119,15 +145,27 @@ def test_streams_match_batch_over_batches_and_restart(spark, sf0001):
     assert rows(inv) == rows(miner_fleet(landed.miner_reports))
 
 
-def test_replayed_batch_changes_nothing(spark, sf0001):
-    tmp = tempfile.mkdtemp(prefix="replay-")
-    reports = read_landed(spark, sf0001, "miner_reports")
-    st = f"{tmp}/store"
-    batch = reports.select(F.lit("miner_reports").alias("feed"), *reports.columns)
-    merged = upserts.merge_reports(store.read_table(spark, st, "reports", upserts.REPORTS, 0),
-                                   reports)
-    store.commit(spark, st, 1, {"reports": merged})
-    before = rows(store.read_table(spark, st, "reports", upserts.REPORTS))
-    store.commit(spark, st, 1, {"reports": merged.limit(1)})
-    assert rows(store.read_table(spark, st, "reports", upserts.REPORTS)) == before
-    assert batch.count() == reports.count()
+def test_stream_stopped_in_a_batch_goes_on(spark, sf0001, monkeypatch):
+    """A batch that stops before its version is stored is done again; one that stops right after isn't."""
+    tmp = tempfile.mkdtemp(prefix="stopped-")
+    paths = _land_in_parts(spark, sf0001, "network_pulls", 3, f"{tmp}/parts")
+    os.makedirs(f"{tmp}/landing")
+    _move_into(spark, paths, f"{tmp}/landing", "a")
+    commit, stops = Store.commit, []
+
+    def stopping(self, base, changes, step=None):
+        stops.append(step)
+        if len(stops) == 2:
+            raise RuntimeError("stopped before the version")
+        done = commit(self, base, changes, step)
+        if len(stops) == 4:
+            raise RuntimeError("stopped after the version")
+        return done
+
+    monkeypatch.setattr(Store, "commit", stopping)
+    run = lambda: upserts.network_stream_upsert(spark, f"{tmp}/landing", f"{tmp}/store", f"{tmp}/checkpoint", max_files=1)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert rows(run()) == rows(build.network_history(read_all(spark, sf0001)))
+    assert stops == ["batch 0", "batch 1", "batch 1", "batch 2"]
