@@ -423,7 +423,7 @@ def price_profit_correlation(master: DataFrame) -> DataFrame:
         F.stddev_samp(profit).alias("sy"),
     )
     raw = divide_or_null(F.col("cov"), F.col("sx") * F.col("sy"))
-    corr = F.when(F.col("pairs") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    corr = F.when((F.col("pairs") >= 2) & raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
     return g.select("fleet_id", "pairs", corr.alias("correlation"))
 
 
