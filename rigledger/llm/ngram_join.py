@@ -1,6 +1,9 @@
-"""Documents whose word shingles overlap: equal bands of MinHash values propose pairs, exact Jaccard decides.
+"""Documents whose word shingles overlap: an LSH forest of MinHash signatures proposes pairs, exact Jaccard decides.
+
+Each of `TREES` prefix tries holds every document under a path of up to `DEPTH` MinHash values.  Documents with
+equal whole paths are compared first.  Then the matched prefixes are shortened value by value, and the documents
+that meet in a node through different branches are compared, until the links found so far show that few can be missing.
 
-Each of `TREES` bands is hashed into a node, and documents that share one are all compared.
 The pairs of a node with few documents are listed; a crowded node is compared block by block inside tasks,
 which return each document's number of links and one link towards its class.
 """
@@ -8,6 +11,7 @@ which return each document's number of links and one link towards its class.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +24,33 @@ from rigledger.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TREES = 24
-LABEL_DEPTH = 8
+TREES = 20
+DEPTH = 8
 RECALL = 0.999
+SHARES = 50  # steps of similarity in which links are counted
 CROWD = 16  # documents from which a trie node is compared in blocks
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 1 << 21
 
 
-def matched_depth(similarity: float, trees: int = TREES, depth: int = LABEL_DEPTH, recall: float = RECALL) -> int:
-    """The most MinHash values per band with which two documents of this similarity share some band with probability `recall`."""
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
-        depth -= 1
-    return depth
+def found_share(similarity: float | np.ndarray, depth: int, trees: int = TREES) -> float | np.ndarray:
+    """How likely two documents of this similarity agree on `depth` MinHash values in some tree."""
+    return 1 - (1 - similarity**depth) ** trees
+
+
+def shortest_prefix(similarity: float, recall: float = RECALL) -> int:
+    """The most values of a prefix that finds even pairs of the least similarity often enough."""
+    return next((depth for depth in range(DEPTH, 1, -1) if found_share(similarity, depth) >= recall), 1)
+
+
+def estimated_recall(links: np.ndarray, depth: int, similarity: float) -> float:
+    """The share of all links that prefixes of `depth` values have found, judged by the similarities of those found.
+
+    `links` counts them in `SHARES` even steps of similarity.  Each stands for all that are as hard to find,
+    and one more of the least similarity is assumed, so that few links never pass for all.
+    """
+    steps = np.maximum(np.arange(SHARES) / SHARES, similarity)
+    return (links.sum() + 1) / ((links / found_share(steps, depth)).sum() + 1 / found_share(similarity, depth))
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -64,36 +82,28 @@ def _set_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mix(hashes), offsets).view(np.int64)
 
 
-def _signatures(trees: int, matched: int):
-    factors = mix(np.arange(1, trees * matched + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, hashes, offsets in shingle_sets(batch.column(1)):
-                sizes = np.diff(offsets)
-                rows, empty = np.flatnonzero(sizes), np.flatnonzero(sizes == 0)
-                ids = [batch.column(0).take(pa.array(first + x)) for x in (rows, empty)]
-                names = ["id", "key", "size", "prefix"]
-                if len(empty):
-                    yield pa.RecordBatch.from_arrays([ids[1], pa.nulls(len(empty), pa.int64()), pa.array(sizes[empty]),
-                                                      pa.nulls(len(empty), pa.list_(pa.int64()))], names)
-                if not len(rows):
-                    continue
-                folded = (hashes >> np.uint64(32)).astype(np.uint32)
-                least = np.empty((len(rows), trees * matched), np.uint32)
-                for i, factor in enumerate(factors):
-                    x = folded * factor
-                    least[:, i] = np.minimum.reduceat(x ^ (x >> np.uint32(15)), offsets[rows])
-                labels = least.reshape(len(rows), trees, matched).astype(np.uint64)
-                prefix = np.tile(np.arange(trees, dtype=np.uint64), (len(rows), 1))
-                for k in range(matched):
-                    prefix = mix(prefix * np.uint64(0x9E3779B97F4A7C15) + labels[:, :, k])
-                every = np.arange(0, len(rows) * trees + 1, trees, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    ids[0], pa.array(_set_keys(hashes, offsets[rows])), pa.array(sizes[rows]),
-                    pa.ListArray.from_arrays(every, prefix.ravel().view(np.int64))], names)
-
-    return run
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text a hash of its shingle set, the set's size and the paths in all tries, two bytes for each value."""
+    factors = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    names = ["id", "key", "size", "paths"]
+    for batch in batches:
+        for first, hashes, offsets in shingle_sets(batch.column(1)):
+            sizes = np.diff(offsets)
+            rows, empty = np.flatnonzero(sizes), np.flatnonzero(sizes == 0)
+            ids = [batch.column(0).take(pa.array(first + x)) for x in (rows, empty)]
+            if len(empty):
+                yield pa.RecordBatch.from_arrays([ids[1], pa.nulls(len(empty), pa.int64()), pa.array(sizes[empty]), pa.nulls(len(empty), pa.binary())], names)
+            if not len(rows):
+                continue
+            folded = (hashes >> np.uint64(32)).astype(np.uint32)
+            least = np.empty((len(rows), TREES * DEPTH), np.uint32)
+            for i, factor in enumerate(factors):
+                x = folded * factor
+                least[:, i] = np.minimum.reduceat(x ^ (x >> np.uint32(15)), offsets[rows])
+            paths = (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.uint16)
+            ends = np.arange(len(rows) + 1, dtype=np.int32) * (2 * TREES * DEPTH)
+            packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(paths)])
+            yield pa.RecordBatch.from_arrays([ids[0], pa.array(_set_keys(hashes, offsets[rows])), pa.array(sizes[rows]), packed], names)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,15 +120,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _overlap(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = []
+            shares = []
             for left, right in zip(batch.column("left"), batch.column("right")):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
                 if min(len(a), len(b)) < similarity * max(len(a), len(b)) * (1 - 1e-9):
-                    close.append(False)
+                    shares.append(0.0)
                     continue
                 either = len(np.union1d(a, b))
-                close.append((len(a) + len(b) - either) / either >= similarity)
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+                shares.append((len(a) + len(b) - either) / either)
+            shares = np.array(shares, np.float64)
+            found = batch.select(["a", "b"]).append_column("share", pa.array(shares))
+            yield found.filter(pa.array((shares >= similarity) & (shares > 0)))
 
     return run
 
@@ -150,14 +162,16 @@ def _compare_blocks(similarity: float):
         node, i, j = (rows.column(name)[0].as_py() for name in ("node", "i", "j"))
         key, block, copies = (rows.column(name).to_numpy() for name in ("key", "block", "copies"))
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("hashes")]
-        earlier = [np.array([x for x in nodes if x < node], np.int64) for nodes in rows.column("nodes").to_pylist()]
+        earlier = [np.array([*(x for x in nodes if x < node), *longer], np.int64)
+                   for nodes, longer in zip(rows.column("nodes").to_pylist(), rows.column("longer").to_pylist())]
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
         size = np.array([len(x) for x in sets])
         common = common_counts(sets, left, right)
-        close = common / (size[left][:, None] + size[right] - common) >= similarity
-        close &= common_counts(earlier, left, right) == 0  # each pair counts in the first node that it shares
+        share = common / (size[left][:, None] + size[right] - common)
+        close = (share >= similarity) & (common_counts(earlier, left, right) == 0)  # each pair counts in the first node that it shares
         if i == j:
             np.fill_diagonal(close, False)
+        steps = np.bincount((share[close] * SHARES).astype(int).clip(0, SHARES - 1), minlength=SHARES) / (2 if i == j else 1)
         links = np.zeros(len(key), np.int64)
         links[right] = copies[left] @ close
         links[left] = close @ copies[right]
@@ -169,11 +183,63 @@ def _compare_blocks(similarity: float):
                     reached = np.where(linked, least[b], np.iinfo(np.int64).max).min(axis=1)
                     least[a] = np.minimum(least[a], reached)
         found = np.flatnonzero(links)
-        return pa.table({"a": key[found], "b": least[found], "links": links[found]})
+        steps = pa.array([steps.tolist()] + [None] * (len(found) - 1) if len(found) else [], pa.list_(pa.float64()))
+        return pa.table({"a": key[found], "b": least[found], "links": links[found], "steps": steps})
 
     return run
 
 
+def _shared_nodes(heads: DataFrame, depth: int) -> DataFrame:
+    """Every set (`key`) with each node of `depth` values that it shares with another one, and what the node holds.
+
+    `met` tells that the node joins several branches, so that new pairs meet in it.
+    """
+    node = lambda depth: F.xxhash64("tree", F.lit(depth), F.substring("paths", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * depth)))
+    tries = heads.select("key", "size", "paths", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        "key", "size", node(depth).alias("node"), node(depth + 1 if depth < DEPTH else depth).alias("branch"))
+    met = F.lit(True) if depth == DEPTH else F.min("branch") != F.max("branch")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES))
+    nodes = tries.groupBy("node").agg(F.count("*").alias("n"), blocks.alias("blocks"), met.alias("met")).filter("n > 1")
+    return written(tries.select("key", "node").join(nodes, "node"), f"nodes-of-{depth}")
+
+
+def _links_at(depth: int, shared: DataFrame, longer: DataFrame, heads: DataFrame, sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links between sets that meet in a node of `depth` values and in none of the `longer` prefixes: single ones, and those of crowded nodes."""
+    fresh = shared.filter("met")
+    crowds = written(fresh.filter(F.col("n") > CROWD).select("key", "node", "blocks"), "crowds")
+    own = crowds.select("key", "node", F.lit(True).alias("own")).union(longer.select("key", "node", F.lit(False)))
+    known = own.groupBy("key").agg(F.collect_list(F.when(F.col("own"), F.col("node"))).alias("nodes"),
+                                   F.collect_list(F.when(~F.col("own"), F.col("node"))).alias("longer"))
+    known = written(known, "known-nodes")
+
+    few = fresh.filter(F.col("n") <= CROWD).groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    later = lambda a, i: F.transform(F.slice("keys", i + 2, F.size("keys")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = few.select(F.explode(F.flatten(F.transform("keys", later))).alias("x")).select("x.*").distinct()
+    met_before = F.coalesce(F.arrays_overlap("known_a", "known_b"), F.lit(False))  # or meet in a crowded node
+    every = known.select("key", F.concat("nodes", "longer").alias("known"))
+    pairs = pairs.join(every.toDF("a", "known_a"), "a", "left").join(every.toDF("b", "known_b"), "b", "left").filter(~met_before).select("a", "b")
+    single = written(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+                     .mapInArrow(_overlap(similarity), "a long, b long, share double"), "links")
+
+    placed = crowds.withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "key", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    crowded = written(placed.join(known, "key").join(heads.select("key", "copies"), "key").join(sets, "key").groupBy("node", "i", "j")
+                      .applyInArrow(_compare_blocks(similarity), "a long, b long, links long, steps array<double>"), "crowded-links")
+    return single, crowded
+
+
+def _in_steps(single: DataFrame, crowded: DataFrame) -> np.ndarray:
+    """Links by similarity."""
+    step = F.least(F.floor(F.col("share") * SHARES), F.lit(SHARES - 1))
+    counts = single.groupBy(step.alias("step")).agg(F.count("*").cast("double").alias("n")).union(
+        crowded.select(F.posexplode("steps").alias("step", "n")).groupBy("step").agg(F.sum("n")))
+    total = np.zeros(SHARES)
+    for x in counts.collect():
+        total[x["step"]] += x["n"]
+    return total
+
+
 def ngram_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of `docs`: id, `class_id` (the least id of its class) and `n_links`.
@@ -183,49 +249,37 @@ def ngram_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     is the number of other documents that a document is linked to.  Documents with
     equal sets are compared once and counted each.
 
-    The bands have as many MinHash values as the target recall allows, a number that depends
-    on `similarity` alone.  All documents with an equal band are compared, however many
-    they are: a crowded node is split into blocks of about `BLOCK_ROWS` documents and `BLOCK_SHINGLES` shingles, and each two blocks meet in a group of their own.
+    Prefixes get shorter until the links found are an estimated `RECALL` of all, or until they are so
+    short that pairs of the least similarity are found as often.  All documents that meet in a node are compared, however
+    many they are: a crowded node is split into blocks of about `BLOCK_ROWS` documents and `BLOCK_SHINGLES` shingles, and
+    each two blocks meet in a group of their own.  Numbers of links need every pair of a class, so different near copies cost time by pairs.
 
     Ids are whole numbers.  Equal rows count as one document; rows of one id with
     different texts are classed each by its text.  Null, empty and blank texts and rows without
     an id link to nothing.  Other columns are ignored.  An empty table gives no rows.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = written(docs.mapInArrow(_signatures(TREES, matched_depth(similarity)),
-                                     "id long, key long, size long, prefix array<long>"), "signatures")
+    signed = written(docs.mapInArrow(_signatures, "id long, key long, size long, paths binary"), "signatures")
     heads = written(signed.filter("key is not null and id is not null").groupBy("key").agg(
-        F.min_by(F.struct("id", "size", "prefix"), "id").alias("head"), F.count_distinct("id").alias("copies"))
+        F.min_by(F.struct("id", "size", "paths"), "id").alias("head"), F.count_distinct("id").alias("copies"))
         .select("key", "head.*", "copies"), "distinct-sets")
-    tries = heads.select("key", "size", F.explode("prefix").alias("node"))
-    nodes = written(tries.groupBy("node").agg(F.count("*").alias("n"), F.sum("size").alias("shingles")).filter("n > 1"), "nodes")
-
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")
-    crowds = written(tries.join(nodes.filter(F.col("n") > CROWD).select("node", blocks), "node").groupBy("key").agg(
-        F.collect_list(F.struct("node", "blocks")).alias("crowds")), "crowds")
-    crowds = crowds.withColumn("nodes", F.col("crowds.node"))
-    few = tries.join(nodes.filter(F.col("n") <= CROWD).select("node"), "node").groupBy("node").agg(
-        F.sort_array(F.collect_list("key")).alias("keys"))
-    later = lambda a, i: F.transform(F.slice("keys", i + 2, F.size("keys")), lambda b: F.struct(a.alias("a"), b.alias("b")))
-    pairs = few.select(F.explode(F.flatten(F.transform("keys", later))).alias("x")).select("x.*").distinct()
-    apart = ~F.coalesce(F.arrays_overlap("nodes_a", "nodes_b"), F.lit(False))  # else they meet in a crowded node
-    pairs = written(pairs.join(crowds.select(F.col("key").alias("a"), F.col("nodes").alias("nodes_a")), "a", "left")
-                    .join(crowds.select(F.col("key").alias("b"), F.col("nodes").alias("nodes_b")), "b", "left")
-                    .filter(apart).select("a", "b"), "candidates")
-
-    asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowds.select("key")).distinct()
-    asked = heads.join(asked, "key", "left_semi").select("id")
-    sets = written(docs.join(asked, "id", "left_semi").select("text").mapInArrow(_sets, "key long, hashes binary")
-                   .dropDuplicates(["key"]), "sets")
-    single = written(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-                     .mapInArrow(_overlap(similarity), "a long, b long"), "links")
-    placed = crowds.select("key", "nodes", F.explode("crowds").alias("x")).select(
-        "key", "nodes", "x.*", F.pmod(F.xxhash64("key"), "x.blocks").alias("block"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "key", "nodes", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    crowded = written(placed.join(heads.select("key", "copies"), "key").join(sets, "key").groupBy("node", "i", "j")
-                      .applyInArrow(_compare_blocks(similarity), "a long, b long, links long"), "crowded-links")
 
+    shortest = shortest_prefix(similarity)
+    last = _shared_nodes(heads, shortest)
+    near = written(heads.join(last.select("key").distinct(), "key", "left_semi"), "near-sets")  # all others meet nobody
+    sets = written(docs.join(near.select("id"), "id", "left_semi").select("text").mapInArrow(_sets, "key long, hashes binary")
+                   .dropDuplicates(["key"]), "sets")
+    longer, found, by_step = last.limit(0), [], np.zeros(SHARES)
+    for depth in range(DEPTH, shortest - 1, -1):
+        shared = last if depth == shortest else _shared_nodes(near, depth)
+        found.append(_links_at(depth, shared, longer, near, sets, similarity))
+        by_step += _in_steps(*found[-1])
+        if estimated_recall(by_step, depth, similarity) >= RECALL:
+            break
+        longer = shared
+    single, crowded = (reduce(DataFrame.union, x) for x in zip(*found))
+
+    single = single.select("a", "b")
     both = single.union(single.select("b", "a")).toDF("key", "other")
     counts = both.join(heads.select(F.col("key").alias("other"), F.col("copies").alias("links")), "other").select("key", "links")
     counts = counts.union(crowded.select("a", "links")).groupBy("key").agg(F.sum("links").alias("links"))

@@ -87,6 +87,15 @@ def test_large_group_reaches_the_target_recall(spark, monkeypatch):
     assert sum(r.n_links for r in rows.values()) >= ngram_join.RECALL * sum(links)
 
 
+def test_prefixes_get_as_short_as_the_links_need():
+    assert ngram_join.shortest_prefix(0.8) == 5 and ngram_join.shortest_prefix(0.99) == ngram_join.DEPTH
+    steps = lambda **links: np.array([links.get(f"at{i}", 0) for i in range(ngram_join.SHARES)])
+    alike, close = steps(at49=5000), steps(at40=5000)  # 98 % and 80 % similar
+    assert ngram_join.estimated_recall(alike, 8, 0.8) > ngram_join.RECALL > ngram_join.estimated_recall(close, 8, 0.8)
+    assert ngram_join.estimated_recall(steps(), 8, 0.8) == pytest.approx(ngram_join.found_share(0.8, 8))
+    assert ngram_join.estimated_recall(close, 8, 0.8) == pytest.approx(ngram_join.found_share(0.8, 8))
+
+
 def test_rows_of_one_id_are_classed_by_their_text(spark):
     text = prose(80)
     docs = spark.createDataFrame([(1, text), (1, text), (1, None), (2, text), (None, text)], "doc_id long, text string")
