@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigledger.llm import (byte_bpe, divergence, language, ngram_join, packing, personal_data, quality, repeats, spot_signatures,
-                           token_counts, toxicity, warc)
+from rigledger.llm import (byte_bpe, divergence, language, ngram_join, packing, personal_data, quality, repeats, token_counts,
+                           toxicity, warc)
 from rigledger.plans.workspace import run_dir
 
 
@@ -58,19 +58,6 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def fingerprint_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How alike is each document to a half-overwritten copy of itself, and to the next document?"""
-    docs = spot_signatures.with_next_text(_documents(spark, sf_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    n_chars = F.char_length("text")
-    half = F.floor(n_chars / 2).cast("int")
-    docs = docs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half)))
-    docs = docs.select("doc_id", n_chars.cast("long").alias("n_chars"), _digest(F.col("edited")).alias("edited_sha256"),
-                       *(spot_signatures.fingerprint(x).alias(y) for x, y in (
-                           ("text", "fingerprint"), ("edited", "edited_fingerprint"), ("next_text", "next_fingerprint"))))
-    return docs.withColumns({"near_edited": spot_signatures.likeness("fingerprint", "edited_fingerprint"),
-                             "near_next": spot_signatures.likeness("fingerprint", "next_fingerprint")}).drop("next_fingerprint")
-
-
 def byte_level_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which byte-level BPE tokens has each document, and do they decode to it?"""
     trip = byte_bpe.round_trip("text", tokenizer_path("byte_bpe_50k.tiktoken"))

@@ -6,6 +6,7 @@ Where common words are rare, as in tables or other languages, further chains sta
 from __future__ import annotations
 
 import base64
+import math
 import re
 import unicodedata
 import zlib
@@ -13,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigledger.llm.checkpoints import written
+
 #: Function words of English, German, French and Spanish; they start signatures and never belong to them.
 ANCHORS = frozenset("""
     a an and are as at be but by for from had has have he her his in is it of on or said she that the they this to was were which with
@@ -103,23 +105,51 @@ def likeness(left: Column | str, right: Column | str, at_least: float = 0.0) ->
     return run(left, right)
 
 
-def with_next_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with `next_text`, the text of the next lower id; the lowest id gets that of the highest.
+def _signature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [signatures(x.as_py() or "") for x in batch.column(1)]
+        ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+        values = pa.array(np.concatenate(sets).astype(np.int64) if sets else [], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values)], ["id", "set"])
+
+
+def alike_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", at_least: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Documents with alike fingerprints: all documents with the `representative` of their fingerprint, and the alike pairs of representatives.
+
+    The first table has a row per document: id and `representative`, the least id with the same signatures.  The second holds
+    (a, b, likeness) for every two representatives whose likeness is `at_least` so, a having no more signatures than b.
+
+    Sets are partitioned by length, so that alike ones lie in the same or in neighbouring partitions.  Within
+    them, two sets meet only through one of their rarest signatures: as many as a set can't all miss in an alike one.  Common signatures,
+    however many documents have them, thus bring nobody together.  The sets that meet are compared with pruning by size.
 
-    Ids are dealt into even ranges, each sorted by a task.  The highest document of a range
-    is copied into the range above, whose lowest one needs it.  Null and empty texts give "".
+    Ids are whole numbers; rows without one are left out.  Null and empty texts have no signatures and are alike to each other only.
+    Repeated rows are copies.  Other columns are ignored.  Empty tables give no rows.
     """
-    spark = docs.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.drop("next_text").withColumn("_at", F.col(id_column).cast("double"))
-    cuts = sorted(set(docs.approxQuantile("_at", [i / ranges for i in range(1, ranges)], 0.2 / ranges)))
-    bucketed = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_at", outputCol="_range").transform(docs)
-    tops = bucketed.groupBy("_range").agg(F.max(id_column).alias("top")).orderBy("_range").collect()
-    above = [(x.top, tops[(i + 1) % len(tops)]._range) for i, x in enumerate(tops)]  # one row for each range
-    copied = F.broadcast(spark.createDataFrame(above, "_top long, _above double"))
-    both = F.array(F.struct(F.col("_range").alias("range"), F.lit(0).alias("copy")), F.struct(F.col("_above").alias("range"), F.lit(1).alias("copy")))
-    placed = (bucketed.join(copied, F.col(id_column) == F.col("_top"), "left")
-              .withColumn("_place", F.explode(F.filter(both, lambda x: x["range"].isNotNull()))))
-    order = Window.partitionBy("_place.range").orderBy("_place.copy", F.desc(id_column))
-    return (placed.withColumn("next_text", F.coalesce(F.lead(text_column).over(order), F.lit("")))
-            .filter("_place.copy = 0").drop("_at", "_range", "_top", "_above", "_place"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).dropna(subset=["id"])
+    found = written(rows.mapInArrow(_signature_sets, "id long, set array<long>").withColumn("key", F.xxhash64("set")), "signature-sets")
+    heads = found.groupBy("key").agg(F.min("id").alias("representative"))
+    members = written(found.select("id", "key").join(heads, "key").select(F.col("id").alias(id_column), "representative"), "members")
+    sets = written(found.join(heads, (found["key"] == heads["key"]) & (found["id"] == heads["representative"])).select("id", "set")
+                   .filter(F.size("set") > 0).dropDuplicates(["id"]), "distinct-sets")
+
+    size, each = F.size("set"), sets.select("id", F.explode("set").alias("signature"))
+    counts = each.groupBy("signature").agg(F.count("*").alias("n"))
+    rarest = each.join(counts, "signature").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("set"))
+    needed = size - F.ceil(size * at_least - 1e-9).cast("int") + 1
+    part = F.floor(F.log(size.cast("double")) / -math.log(at_least * (1 - 1e-9)) if at_least < 1 else size)
+    probes = written(rarest.select("id", size.alias("size"), part.alias("part"), F.explode(F.slice("set", F.lit(1), needed)).alias("x"))
+                     .select("id", "size", "part", "x.signature"), "probes")
+    small = probes.select(F.col("id").alias("a"), F.col("size").alias("size_a"), "signature", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    large = probes.select(F.col("id").alias("b"), F.col("size").alias("size_b"), "signature", "part")
+    in_order = (F.struct("size_a", "a") < F.struct("size_b", "b")) & (F.col("size_a") >= F.col("size_b") * at_least * (1 - 1e-9))
+    pairs = small.join(large, ["signature", "part"]).filter(in_order).select("a", "b").distinct()
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = pa.array([pruned_jaccard(x.values.to_numpy(), y.values.to_numpy(), at_least)
+                               for x, y in zip(batch.column("left"), batch.column("right"))], pa.float64())
+            yield batch.select(["a", "b"]).append_column("likeness", shares)
+
+    alike = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").mapInArrow(compared, "a long, b long, likeness double")
+    return members, alike.filter(F.col("likeness") >= at_least)

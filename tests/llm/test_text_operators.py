@@ -99,11 +99,22 @@ def test_signatures_hold_every_word():
     assert not np.array_equal(*map(spot_signatures.signatures, ("लाल की किताब", "लाल का किताब")))
 
 
-def test_next_text_goes_round_all_ids(spark):
-    texts = [prose(3, i) for i in range(300)] + [None]
-    rows = spot_signatures.with_next_text(table(spark, texts).repartition(7)).collect()
-    assert len(rows) == 301
-    assert all(r.next_text == (texts[r.doc_id - 1] or "") for r in rows)
+def test_alike_documents_equal_brute_force(spark):
+    texts = [*ODD, "", "!?"]
+    for i in range(12):
+        words = prose(60 + i, i % 3).split()
+        words[5 * i % 50] = "edited"
+        texts += [" ".join(words), " ".join(words[: 50 + i])]
+    sets = [spot_signatures.signatures(x or "") for x in texts]
+    members, pairs = spot_signatures.alike_documents(table(spark, texts), at_least=0.7)
+    first = {i: next(j for j, y in enumerate(sets) if np.array_equal(x, y)) for i, x in enumerate(sets)}
+    assert {r.doc_id: r.representative for r in members.collect()} == first
+    heads = [i for i in set(first.values()) if len(sets[i])]
+    want = {frozenset((i, j)): spot_signatures.pruned_jaccard(sets[i], sets[j]) for i in heads for j in heads if i < j}
+    want = {pair: x for pair, x in want.items() if x >= 0.7}
+    got = pairs.collect()
+    assert len(got) == len(want) > 10 and {frozenset((r.a, r.b)): r.likeness for r in got} == want
+    assert all(x.count() == 0 for x in spot_signatures.alike_documents(table(spark).limit(0)))
 
 
 def test_languages_of_unseen_texts(spark):
