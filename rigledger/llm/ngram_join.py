@@ -24,8 +24,8 @@ from rigledger.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TREES = 20
-DEPTH = 8
+TREES = 24
+DEPTH = 7
 RECALL = 0.999
 SHARES = 50  # steps of similarity in which links are counted
 CROWD = 16  # documents from which a trie node is compared in blocks

@@ -88,12 +88,12 @@ def test_large_group_reaches_the_target_recall(spark, monkeypatch):
 
 
 def test_prefixes_get_as_short_as_the_links_need():
-    assert ngram_join.shortest_prefix(0.8) == 5 and ngram_join.shortest_prefix(0.99) == ngram_join.DEPTH
+    assert ngram_join.shortest_prefix(0.8) == 6 and ngram_join.shortest_prefix(0.99) == ngram_join.DEPTH
     steps = lambda **links: np.array([links.get(f"at{i}", 0) for i in range(ngram_join.SHARES)])
     alike, close = steps(at49=5000), steps(at40=5000)  # 98 % and 80 % similar
-    assert ngram_join.estimated_recall(alike, 8, 0.8) > ngram_join.RECALL > ngram_join.estimated_recall(close, 8, 0.8)
-    assert ngram_join.estimated_recall(steps(), 8, 0.8) == pytest.approx(ngram_join.found_share(0.8, 8))
-    assert ngram_join.estimated_recall(close, 8, 0.8) == pytest.approx(ngram_join.found_share(0.8, 8))
+    assert ngram_join.estimated_recall(alike, 7, 0.8) > ngram_join.RECALL > ngram_join.estimated_recall(close, 7, 0.8)
+    assert ngram_join.estimated_recall(steps(), 7, 0.8) == pytest.approx(ngram_join.found_share(0.8, 7))
+    assert ngram_join.estimated_recall(close, 7, 0.8) == pytest.approx(ngram_join.found_share(0.8, 7))
 
 
 def test_rows_of_one_id_are_classed_by_their_text(spark):
