@@ -139,11 +139,11 @@ def _suffix_arrays(length: int):
     return run
 
 
-def _snippets(length: int):
+def _snippets(length: int, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, text, runs in zip(batch.column("_doc").to_pylist(), batch.column("_text"), batch.column("runs").to_pylist()):
+            for doc, text, runs in zip(batch.column("_doc").to_pylist(), batch.column(text_column), batch.column("_runs").to_pylist()):
                 text = (text.as_py() or "").encode()
                 for x in runs:
                     at, count = divmod(x["run"], 1024)
@@ -169,24 +169,27 @@ def _windows(length: int):
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, removed = [], []
-        for text, spans in zip(batch.column("_text"), batch.column("_spans").to_pylist()):
-            text, joined = (text.as_py() or "").encode(), []
-            for start, end in sorted((x["start"], x["end"]) for x in spans or ()):
-                if joined and start <= joined[-1][1]:
-                    joined[-1][1] = max(joined[-1][1], end)
-                else:
-                    joined.append([start, end])
-            edges = [0, *(x for span in joined for x in span), len(text)]
-            kept.append(b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2])))
-            removed.append([{"start": i, "end": j} for i, j in joined])
-        names = [x for x in batch.schema.names if x not in ("_doc", "_text", "_spans")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(x) for x in names), pa.array(kept, pa.binary()),
-             pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-            [*names, "kept", "removed"])
+def _cut(text_column: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, removed = [], []
+            for text, spans in zip(batch.column(text_column), batch.column("_spans").to_pylist()):
+                text, joined = (text.as_py() or "").encode(), []
+                for start, end in sorted((x["start"], x["end"]) for x in spans or ()):
+                    if joined and start <= joined[-1][1]:
+                        joined[-1][1] = max(joined[-1][1], end)
+                    else:
+                        joined.append([start, end])
+                edges = [0, *(x for span in joined for x in span), len(text)]
+                kept.append(b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2])))
+                removed.append([{"start": i, "end": j} for i, j in joined])
+            names = [x for x in batch.schema.names if x not in ("_doc", "_spans")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(x) for x in names), pa.array(kept, pa.binary()),
+                 pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                [*names, "kept", "removed"])
+
+    return run
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -202,8 +205,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     `GROUP_SNIPPETS` different snippets are compared in suffix arrays.  Beyond that,
     the windows themselves are counted by hash, which any number of tasks can share.
     """
-    keyed = docs.drop("kept", "removed").withColumn("_doc", F.xxhash64(id_column, text_column)).withColumn("_text", F.col(text_column))
-    runs = keyed.select("_doc", "_text").mapInArrow(_runs(length), "anchor long, snippet long, doc long, run long")
+    keyed = docs.drop("kept", "removed").withColumn("_doc", F.xxhash64(id_column, text_column))
+    runs = keyed.select("_doc", text_column).mapInArrow(_runs(length), "anchor long, snippet long, doc long, run long")
     recurring = written(runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
     runs = written(runs.join(recurring, "anchor"), "runs")
     snippets = written(runs.groupBy("anchor", "snippet").agg(
@@ -213,9 +216,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "doc", F.floor(F.col("run") / 1024).alias("start"), ends)
     groups = written(snippets.groupBy("anchor").agg(F.count("*").alias("members")).filter("members > 1"), "groups")
     wanted = snippets.join(groups, "anchor").select(F.col("head.doc").alias("_doc"), F.struct("anchor", "head.run", "members").alias("x"))
-    wanted = wanted.groupBy("_doc").agg(F.collect_list("x").alias("runs"))
-    compared = keyed.join(wanted, "_doc").mapInArrow(
-        _snippets(length), "anchor long, doc long, at long, count long, bytes binary, members long")
+    wanted = wanted.groupBy("_doc").agg(F.collect_list("x").alias("_runs"))
+    compared = keyed.select("_doc", text_column).join(wanted, "_doc").mapInArrow(
+        _snippets(length, text_column), "anchor long, doc long, at long, count long, bytes binary, members long")
     arrays = (compared.filter(F.col("members") <= GROUP_SNIPPETS).repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_suffix_arrays(length), "doc long, start long, end long"))
     windows = compared.filter(F.col("members") > GROUP_SNIPPETS).mapInArrow(_windows(length), "window long, doc long, start long")
@@ -225,4 +228,4 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.collect_list(F.struct("start", "end")).alias("_spans"))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("kept", "removed").schema)
     return keyed.join(spans, "_doc", "left").mapInArrow(
-        _cut, f"{columns}, kept binary, removed array<struct<start:bigint,end:bigint>>")
+        _cut(text_column), f"{columns}, kept binary, removed array<struct<start:bigint,end:bigint>>")
