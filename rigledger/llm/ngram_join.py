@@ -267,7 +267,8 @@ def ngram_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     shortest = shortest_prefix(similarity)
     last = _shared_nodes(heads, shortest)
     near = written(heads.join(last.select("key").distinct(), "key", "left_semi"), "near-sets")  # all others meet nobody
-    sets = written(docs.join(near.select("id"), "id", "left_semi").select("text").mapInArrow(_sets, "key long, hashes binary")
+    # Merged at every size: the ids grow with the texts, so a broadcast would only suit small tables.
+    sets = written(docs.join(near.select("id").hint("merge"), "id", "left_semi").select("text").mapInArrow(_sets, "key long, hashes binary")
                    .dropDuplicates(["key"]), "sets")
     longer, found, by_step = last.limit(0), [], np.zeros(SHARES)
     for depth in range(DEPTH, shortest - 1, -1):
