@@ -275,6 +275,22 @@ def fleet_payback(spark: SparkSession, root: str) -> DataFrame:
     return capital.fleet_payback(_master(spark, root), current, read_landed(spark, root, "hardware_prices"))
 
 
+def curtailment_gain(spark: SparkSession, root: str) -> DataFrame:
+    """How many miners lost money on each day, and what would switching off just those have saved?"""
+    landed = read_all(spark, root)
+    current = fleet.current_reports(landed.miner_reports)
+    return capital.curtailment_gain(build.master_facts(landed), current, fleet.fleet_totals(current))
+
+
+def hardware_purchase_payback(spark: SparkSession, root: str) -> DataFrame:
+    """Would one more unit of each model have earned back the price that the fleet was told?"""
+    landed = read_all(spark, root)
+    t = build.daily_tables(landed)
+    days = economics.every_day_facts(t.price_history, t.network_history, t.fleet_totals)
+    return capital.hardware_purchase_payback(days, fleet.current_reports(landed.miner_reports), t.fleet_totals,
+                                             read_landed(spark, root, "hardware_prices"))
+
+
 def facts_as_installed(spark: SparkSession, root: str) -> DataFrame:
     """What did the miners installed by each day earn, and how far does the fact table overstate it?"""
     landed = read_all(spark, root)
