@@ -23,6 +23,7 @@ REPEAT_BYTES = 200
 ANCHOR_BYTES = 48
 ARRAY_BYTES = 1 << 18
 GROUP_SNIPPETS = 4096
+WINDOWS = "window long, doc long, start long, at long"
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -100,24 +101,43 @@ def maximal_repeats(text: bytes, starts: np.ndarray, limits: np.ndarray, firsts:
             stack.append((shared, begin))
 
 
-def _cover(rows: list[tuple[np.ndarray, ...]], length: int) -> pa.RecordBatch:
-    """Spans of the snippets' documents that repeat within these snippets."""
+def _suffixes(rows: list[tuple[np.ndarray, ...]]) -> tuple:
+    """Of each suffix its document and its snippet's place there, then the joined text and each suffix's start, limit and snippet start in it."""
     doc, at, count, text = (np.concatenate(x) for x in zip(*rows))
     ends = np.cumsum([len(x) for x in text])
     begins = ends - [len(x) for x in text]
     which = np.repeat(np.arange(len(doc)), count)
     starts = begins[which] + np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
+    return doc[which], at[which], b"".join(text), starts, ends[which], begins[which]
+
+
+def _cover(rows: list[tuple[np.ndarray, ...]], length: int) -> pa.RecordBatch:
+    """Spans of the snippets' documents that repeat within these snippets."""
+    doc, at, text, starts, limits, firsts = _suffixes(rows)
     covered = np.zeros(len(starts), np.int64)
-    for group, shared in maximal_repeats(b"".join(text), starts, ends[which], begins[which], length):
+    for group, shared in maximal_repeats(text, starts, limits, firsts, length):
         covered[group] = np.maximum(covered[group], shared)
     hit = np.flatnonzero(covered)
-    start = at[which[hit]] + starts[hit] - begins[which[hit]]
-    return pa.RecordBatch.from_arrays([pa.array(doc[which[hit]]), pa.array(start), pa.array(start + covered[hit])],
-                                      ["doc", "start", "end"])
+    start = at[hit] + starts[hit] - firsts[hit]
+    return pa.RecordBatch.from_arrays([pa.array(doc[hit]), pa.array(start), pa.array(start + covered[hit])], ["doc", "start", "end"])
+
+
+def _members(rows: list[tuple[np.ndarray, ...]], length: int) -> pa.RecordBatch:
+    """The repeats within these snippets, a row for each occurrence."""
+    doc, at, text, starts, limits, firsts = _suffixes(rows)
+    groups = list(maximal_repeats(text, starts, limits, firsts, length))
+    sizes = [len(x) for x, _ in groups]
+    shared = np.array([x for _, x in groups], np.int64)
+    heads = starts[np.array([x[0] for x, _ in groups], np.int64)]
+    repeat = SubstringHashes(np.frombuffer(text, np.uint8))(heads, heads + shared).view(np.int64)
+    found = np.concatenate([np.zeros(0, np.int64), *(x for x, _ in groups)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (np.repeat(repeat, sizes), np.repeat(shared, sizes), doc[found], at[found], starts[found] - firsts[found])],
+        ["repeat", "length", "doc", "at", "offset"])
 
 
-def _suffix_arrays(length: int):
-    """Takes snippets sorted by anchor; an anchor's snippets always share an array."""
+def _suffix_arrays(length: int, report=_cover):
+    """Takes snippets sorted by anchor; an anchor's snippets always share an array, of which `report` makes rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
@@ -129,12 +149,12 @@ def _suffix_arrays(length: int):
                 if i == j:
                     continue
                 if size >= ARRAY_BYTES and anchor[i] != last:
-                    yield _cover(rows, length)
+                    yield report(rows, length)
                     rows, size = [], 0
                 rows.append((doc[i:j], at[i:j], count[i:j], text[i:j]))
                 size, last = size + sum(map(len, text[i:j])), anchor[i]
         if rows:
-            yield _cover(rows, length)
+            yield report(rows, length)
 
     return run
 
@@ -164,7 +184,8 @@ def _windows(length: int):
                 values = hashes(np.arange(len(text) - length + 1), np.arange(length, len(text) + 1))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(values.view(np.int64)), pa.array(np.full(len(values), doc)), pa.array(np.arange(len(values)) + at),
-                ], ["window", "doc", "start"])
+                    pa.array(np.full(len(values), at)),
+                ], ["window", "doc", "start", "at"])
 
     return run
 
@@ -192,6 +213,53 @@ def _cut(text_column: str):
     return run
 
 
+def _found_snippets(keyed: DataFrame, text_column: str, length: int) -> tuple[DataFrame, DataFrame]:
+    """The runs whose anchor recurs, and their different snippets with the number of copies and one place of each."""
+    runs = keyed.select("_doc", text_column).mapInArrow(_runs(length), "anchor long, snippet long, doc long, run long")
+    recurring = written(runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
+    runs = written(runs.join(recurring, "anchor"), "runs")
+    return runs, written(runs.groupBy("anchor", "snippet").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "run")).alias("head")), "snippets")
+
+
+def _with_bytes(keyed: DataFrame, text_column: str, snippets: DataFrame, groups: DataFrame, length: int) -> DataFrame:
+    """The snippets of the anchors in `groups`, cut from their documents."""
+    wanted = snippets.join(groups, "anchor").select(F.col("head.doc").alias("_doc"), F.struct("anchor", "head.run", "members").alias("x"))
+    wanted = wanted.groupBy("_doc").agg(F.collect_list("x").alias("_runs"))
+    return keyed.select("_doc", text_column).join(wanted, "_doc").mapInArrow(
+        _snippets(length, text_column), "anchor long, doc long, at long, count long, bytes binary, members long")
+
+
+def repeat_table(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = REPEAT_BYTES) -> DataFrame:
+    """Which passages repeat where: a row (repeat, length, document id, start) for every occurrence of every repeat.
+
+    `repeat` is a hash of the passage; length and start count UTF-8 bytes.  Each string of `length` bytes that occurs
+    twice lies in a repeat with just as many occurrences.  A passage that reaches over several anchors is told in
+    overlapping pieces, one for each anchor, and that of an anchor with over `GROUP_SNIPPETS` snippets in pieces of
+    `length` bytes.  Together the rows cover what `remove_repeats` cuts.  Null counts as empty, repeated rows are
+    copies of each other, and an empty table gives no rows.
+    """
+    keyed = docs.select(id_column, text_column).withColumn("_doc", F.xxhash64(id_column, text_column))
+    runs, snippets = _found_snippets(keyed, text_column, length)
+    # A snippet with copies enters its array twice, so that it repeats there too; the other copies join afterwards.
+    twice = snippets.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.least("copies", F.lit(2)).cast("int"))))
+    groups = written(twice.groupBy("anchor").agg(F.count("*").alias("members")).filter("members > 1"), "groups")
+    once = keyed.dropDuplicates(["_doc"])
+    compared = written(_with_bytes(once, text_column, twice, groups, length), "compared")
+    arrays = (compared.filter(F.col("members") <= GROUP_SNIPPETS).repartition("anchor").sortWithinPartitions("anchor")
+              .mapInArrow(_suffix_arrays(length, _members), "repeat long, length long, doc long, at long, offset long"))
+    windows = compared.filter(F.col("members") > GROUP_SNIPPETS).mapInArrow(_windows(length), WINDOWS)
+    recurring = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
+    counted = windows.join(recurring, "window").select(
+        F.col("window").alias("repeat"), F.lit(length).cast("long").alias("length"), "doc", "at", (F.col("start") - F.col("at")).alias("offset"))
+    at = F.floor(F.col("run") / 1024)
+    heads = snippets.select("anchor", "snippet", F.col("head.doc").alias("doc"), F.floor(F.col("head.run") / 1024).alias("at"))
+    places = arrays.union(counted).distinct().join(heads, ["doc", "at"]).select("repeat", "length", "anchor", "snippet", "offset")
+    found = places.join(runs.select("anchor", "snippet", F.col("doc").alias("_doc"), at.alias("at")), ["anchor", "snippet"])
+    return found.join(keyed.select(id_column, "_doc").distinct(), "_doc").select(
+        "repeat", "length", id_column, (F.col("at") + F.col("offset")).alias("start"))
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    length: int = REPEAT_BYTES) -> DataFrame:
     """The documents with `kept`, their UTF-8 bytes outside repeats, and `removed`, the byte spans cut out.
@@ -206,22 +274,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     the windows themselves are counted by hash, which any number of tasks can share.
     """
     keyed = docs.drop("kept", "removed").withColumn("_doc", F.xxhash64(id_column, text_column))
-    runs = keyed.select("_doc", text_column).mapInArrow(_runs(length), "anchor long, snippet long, doc long, run long")
-    recurring = written(runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
-    runs = written(runs.join(recurring, "anchor"), "runs")
-    snippets = written(runs.groupBy("anchor", "snippet").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "run")).alias("head")), "snippets")
+    runs, snippets = _found_snippets(keyed, text_column, length)
     ends = (F.floor(F.col("run") / 1024) + F.col("run") % 1024 - 1 + length).alias("end")
     copied = runs.join(snippets.filter("copies > 1").select("anchor", "snippet"), ["anchor", "snippet"]).select(
         "doc", F.floor(F.col("run") / 1024).alias("start"), ends)
     groups = written(snippets.groupBy("anchor").agg(F.count("*").alias("members")).filter("members > 1"), "groups")
-    wanted = snippets.join(groups, "anchor").select(F.col("head.doc").alias("_doc"), F.struct("anchor", "head.run", "members").alias("x"))
-    wanted = wanted.groupBy("_doc").agg(F.collect_list("x").alias("_runs"))
-    compared = keyed.select("_doc", text_column).join(wanted, "_doc").mapInArrow(
-        _snippets(length, text_column), "anchor long, doc long, at long, count long, bytes binary, members long")
+    compared = _with_bytes(keyed, text_column, snippets, groups, length)
     arrays = (compared.filter(F.col("members") <= GROUP_SNIPPETS).repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_suffix_arrays(length), "doc long, start long, end long"))
-    windows = compared.filter(F.col("members") > GROUP_SNIPPETS).mapInArrow(_windows(length), "window long, doc long, start long")
+    windows = compared.filter(F.col("members") > GROUP_SNIPPETS).mapInArrow(_windows(length), WINDOWS)
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
     counted = windows.join(twice, "window").select("doc", "start", (F.col("start") + length).alias("end"))
     spans = copied.union(arrays).union(counted).groupBy(F.col("doc").alias("_doc")).agg(

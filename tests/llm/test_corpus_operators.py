@@ -36,6 +36,29 @@ def test_repeats_equal_brute_force(spark, monkeypatch, group):
     assert repeats.remove_repeats(table(spark).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("group", [4096, 3])
+def test_table_of_repeats_holds_every_occurrence(spark, monkeypatch, group):
+    monkeypatch.setattr(repeats, "GROUP_SNIPPETS", group)
+    shared = prose(60, 5)
+    texts = [x and x[:1500] for x in ODD] + [prose(40, i) + shared[i : 300 + 9 * i] + prose(30, i + 50) for i in range(8)] + [shared, shared]
+    docs = table(spark, texts).union(table(spark, texts).filter("doc_id = 1"))
+    found = defaultdict(list)
+    for r in repeats.repeat_table(docs).collect():
+        found[r.repeat, r.length].append((r.doc_id, r.start))
+    data = [(x or "").encode() for x in texts]
+    places = defaultdict(list)
+    for i in [*range(len(data)), 1]:
+        for start in range(len(data[i]) - 199):
+            places[data[i][start : start + 200]].append((i, start))
+    told = set()
+    for (_, length), members in found.items():
+        assert len(members) > 1 and len({data[i][start : start + length] for i, start in members}) == 1
+        told |= {tuple(sorted((i, start + k) for i, start in members)) for k in range(length - 199)}
+    wanted = {tuple(sorted(x)) for x in places.values() if len(x) > 1}
+    assert wanted and wanted <= told
+    assert repeats.repeat_table(table(spark).limit(0)).count() == 0
+
+
 def test_maximal_repeats_list_every_occurrence():
     text = b"xabcabcyabcz"
     n = len(text)
