@@ -35,14 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null text becomes empty.  Of repeated rows nothing but short texts would be left, so the stage before drops them.
     """
-
-    @F.arrow_udf("string")
-    def text(kept):
-        import pyarrow as pa
-
-        return pa.array([x.decode(errors="ignore") for x in kept.to_pylist()], pa.string())
-
-    return _with_text(docs, repeats.remove_repeats(docs).withColumn("text", text("kept")))
+    return _with_text(docs, repeats.remove_repeats(docs, as_text=True).withColumn("text", F.col("kept")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

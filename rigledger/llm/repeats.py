@@ -190,7 +190,7 @@ def _windows(length: int):
     return run
 
 
-def _cut(text_column: str):
+def _cut(text_column: str, as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
@@ -204,9 +204,11 @@ def _cut(text_column: str):
                 edges = [0, *(x for span in joined for x in span), len(text)]
                 kept.append(b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": i, "end": j} for i, j in joined])
+            if as_text:
+                kept = [x.decode(errors="ignore") for x in kept]
             names = [x for x in batch.schema.names if x not in ("_doc", "_spans")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in names), pa.array(kept, pa.binary()),
+                [*(batch.column(x) for x in names), pa.array(kept, pa.string() if as_text else pa.binary()),
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 [*names, "kept", "removed"])
 
@@ -222,12 +224,16 @@ def _found_snippets(keyed: DataFrame, text_column: str, length: int) -> tuple[Da
         F.count("*").alias("copies"), F.min(F.struct("doc", "run")).alias("head")), "snippets")
 
 
-def _with_bytes(keyed: DataFrame, text_column: str, snippets: DataFrame, groups: DataFrame, length: int) -> DataFrame:
-    """The snippets of the anchors in `groups`, cut from their documents."""
+def _with_bytes(keyed: DataFrame, text_column: str, snippets: DataFrame, groups: DataFrame, length: int, windows: bool = False) -> DataFrame:
+    """The snippets of the anchors in `groups`, cut from their documents, or all windows of these snippets.
+
+    Windows are taken in the same Python step, as each further one in a task holds a process of its own in memory.
+    """
+    cut, columns = _snippets(length, text_column), "anchor long, doc long, at long, count long, bytes binary, members long"
+    run = (lambda batches: _windows(length)(cut(batches))) if windows else cut
     wanted = snippets.join(groups, "anchor").select(F.col("head.doc").alias("_doc"), F.struct("anchor", "head.run", "members").alias("x"))
     wanted = wanted.groupBy("_doc").agg(F.collect_list("x").alias("_runs"))
-    return keyed.select("_doc", text_column).join(wanted, "_doc").mapInArrow(
-        _snippets(length, text_column), "anchor long, doc long, at long, count long, bytes binary, members long")
+    return keyed.select("_doc", text_column).join(wanted, "_doc").mapInArrow(run, WINDOWS if windows else columns)
 
 
 def repeat_table(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = REPEAT_BYTES) -> DataFrame:
@@ -261,13 +267,14 @@ def repeat_table(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   length: int = REPEAT_BYTES) -> DataFrame:
+                   length: int = REPEAT_BYTES, as_text: bool = False) -> DataFrame:
     """The documents with `kept`, their UTF-8 bytes outside repeats, and `removed`, the byte spans cut out.
 
     A byte goes if some string of `length` bytes that covers it also starts anywhere
     else, in the same document or another; every occurrence goes.  Columns named
     `kept` or `removed` are replaced.  Null counts as empty; repeated rows are copies
-    of each other.  An empty table gives no rows.
+    of each other.  An empty table gives no rows.  With `as_text`, `kept` is a string,
+    in which a character that loses a byte goes whole.
 
     Rows are told apart by a 64-bit hash of id and text.  Anchors with up to
     `GROUP_SNIPPETS` different snippets are compared in suffix arrays.  Beyond that,
@@ -279,14 +286,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copied = runs.join(snippets.filter("copies > 1").select("anchor", "snippet"), ["anchor", "snippet"]).select(
         "doc", F.floor(F.col("run") / 1024).alias("start"), ends)
     groups = written(snippets.groupBy("anchor").agg(F.count("*").alias("members")).filter("members > 1"), "groups")
-    compared = _with_bytes(keyed, text_column, snippets, groups, length)
-    arrays = (compared.filter(F.col("members") <= GROUP_SNIPPETS).repartition("anchor").sortWithinPartitions("anchor")
+    few, many = (groups.filter(x) for x in (F.col("members") <= GROUP_SNIPPETS, F.col("members") > GROUP_SNIPPETS))
+    arrays = (_with_bytes(keyed, text_column, snippets, few, length).repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_suffix_arrays(length), "doc long, start long, end long"))
-    windows = compared.filter(F.col("members") > GROUP_SNIPPETS).mapInArrow(_windows(length), WINDOWS)
+    windows = _with_bytes(keyed, text_column, snippets, many, length, windows=True)
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
     counted = windows.join(twice, "window").select("doc", "start", (F.col("start") + length).alias("end"))
     spans = copied.union(arrays).union(counted).groupBy(F.col("doc").alias("_doc")).agg(
         F.collect_list(F.struct("start", "end")).alias("_spans"))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("kept", "removed").schema)
     return keyed.join(spans, "_doc", "left").mapInArrow(
-        _cut(text_column), f"{columns}, kept binary, removed array<struct<start:bigint,end:bigint>>")
+        _cut(text_column, as_text), f"{columns}, kept {'string' if as_text else 'binary'}, removed array<struct<start:bigint,end:bigint>>")

@@ -21,6 +21,16 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(r.text for r in cut.collect()) == sorted([a, b, c, d, e])
 
 
+def test_tasks_hold_one_python_process(spark):
+    """No Python step of the passages stage reads straight from another one, which would double a task's processes."""
+    docs = spark.createDataFrame([(1, prose(80, 1), 9), (2, prose(80, 2), 9)], SCHEMA)
+    plan = corpus_pipeline.cut_repeated_passages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    nodes = [x.lstrip(" :+-").split(" ")[0] for x in plan.splitlines()]
+    steps = [x for x in nodes if x not in ("Project", "Filter")]
+    assert "MapInArrow" in steps
+    assert not [x for x in zip(steps, steps[1:]) if set(x) <= {"MapInArrow", "ArrowEvalPython"}]
+
+
 def test_all_stages_end_with_clean_text(spark):
     """Junk, copies, shared passages and made-up personal data go; the rest is packed whole, with or without a column of lengths."""
     shared = " ".join(f"Shared{i}" for i in range(60))
