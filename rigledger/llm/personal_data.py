@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigledger.llm.checkpoints import written
+
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_ROWS = 20_000
 PRECISION = 0.98
 LEAST_CASES = 30
+#: Each value of a feature can be a split.  Up to the square of this number of looks, Spark places the splits without a sample.
+SPLIT_VALUES = 1024
 Span = tuple[str, int, int]
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -112,15 +115,20 @@ class BoostedTrees:
             total += weight * node
         return total
 
-    def calibrate(self, rows: list) -> None:
-        """Per kind, the least score from which on at least `PRECISION` of the held-out candidates are right, if any."""
-        for i, kind in enumerate(KINDS):
-            scored = sorted(((self.score(x.values), x.label) for x in rows if x.values[i]), reverse=True)
-            right = np.cumsum([label for _, label in scored])
-            last = [score != following for (score, _), (following, _) in zip(scored, [*scored[1:], (None, 0)])]
-            good = [n for n in range(LEAST_CASES, len(scored) + 1) if last[n - 1] and right[n - 1] >= PRECISION * n]
-            if good:
-                self.thresholds[kind] = scored[good[-1] - 1][0]
+    def calibrate(self, looks: DataFrame, number: str) -> None:
+        """Per kind, the least score from which on at least `PRECISION` of the candidates that `number` counts are right, if any."""
+
+        @F.arrow_udf("double")
+        def score(values: pa.Array) -> pa.Array:
+            return pa.array([self.score(x) for x in values.to_pylist()], pa.float64())
+
+        kind = F.array_position(F.slice("values", 1, len(KINDS)), F.lit(1.0))
+        scored = (looks.filter(F.col(number) > 0).groupBy(kind.alias("kind"), score("values").alias("score"))
+                  .agg(F.sum(number).alias("n"), F.sum(F.col(number) * F.col("label")).alias("right")))
+        best = Window.partitionBy("kind").orderBy(F.desc("score"))
+        good = (scored.select("kind", "score", F.sum("n").over(best).alias("n"), F.sum("right").over(best).alias("right"))
+                .filter((F.col("n") >= LEAST_CASES) & (F.col("right") >= PRECISION * F.col("n"))))
+        self.thresholds = {KINDS[x.kind - 1]: x.least for x in good.groupBy("kind").agg(F.min("score").alias("least")).collect()}
 
     def select(self, text: str, exact: list[Span]) -> list[Span]:
         """Candidates over their threshold that touch no exact span, the best of those that overlap."""
@@ -136,33 +144,52 @@ def _touches(span: Span, others: list[Span]) -> bool:
     return any(span[1] < end and start < span[2] for _, start, end in others)
 
 
-def train(docs: DataFrame, text_column: str = "text", rows: int = SAMPLE_ROWS) -> BoostedTrees | None:
-    """Trees fitted to the candidates of a random sample of about `rows` documents; None if it has too few of them.
+def _side(text_column: str) -> Column:
+    """The half of the texts, 0 or 1, to which a text and its copies belong."""
+    return F.pmod(F.xxhash64(text_column), F.lit(2)).cast("int")
+
 
-    A candidate counts as right if an exact span of its kind lies in it.  A quarter
-    of the candidates is held out for the thresholds.
+def candidate_looks(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """How many candidates of all documents share their `features` (`values`) and `label`, in each half of the texts (`n0`, `n1`).
+
+    The label is 1 if an exact span of the candidate's kind touches it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, values = [], []
-            for text in batch.column(0).to_pylist():
-                exact = exact_spans(text or "")
-                for span in candidates(text or ""):
-                    labels.append(float(_touches(span, [x for x in exact if x[0] == span[0]])))
-                    values.append([float(x) for x in features(text, span)])
-            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.float64()), pa.array(values, pa.list_(pa.float64()))], ["label", "values"])
-
-    share = min(1.0, rows / max(1, docs.count()))
-    sample = docs.select(text_column).sample(share, seed=7).mapInArrow(run, "label double, values array<double>").limit(4 * rows).toPandas()
-    if sample["label"].nunique() < 2 or len(sample) < 4 * LEAST_CASES:
-        return None
-    sample["values"] = sample["values"].map(list)
-    fitted = docs.sparkSession.createDataFrame(sample[sample.index % 4 > 0]).coalesce(1).select("label", array_to_vector("values").alias("features"))
-    trees = BoostedTrees(GBTClassifier(maxIter=12, maxDepth=3, seed=7).fit(fitted.cache()))
-    fitted.unpersist()
-    trees.calibrate(list(sample[sample.index % 4 == 0].itertuples()))
-    return trees
+            looks: Counter = Counter()
+            for text, side in zip(*(x.to_pylist() for x in batch.columns)):
+                spans = candidates(text or "")
+                exact = exact_spans(text) if spans else []
+                for span in spans:
+                    label = float(_touches(span, [x for x in exact if x[0] == span[0]]))
+                    looks[label, side, tuple(map(float, features(text, span)))] += 1
+            labels, sides, values = zip(*looks) if looks else ((), (), ())
+            counts = [pa.array([n * (side == x) for side, n in zip(sides, looks.values())], pa.int64()) for x in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.float64()), pa.array(values, pa.list_(pa.float64())), *counts],
+                                             ["label", "values", "n0", "n1"])
+
+    found = docs.select(text_column, _side(text_column)).mapInArrow(run, "label double, values array<double>, n0 long, n1 long")
+    return found.groupBy("label", "values").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+
+
+def train(docs: DataFrame, text_column: str = "text") -> list[BoostedTrees | None]:
+    """The trees that judge each half of the texts; None where there are too few candidates.
+
+    They are fitted to all candidates of the other half, so that no text is judged by what was learned
+    from itself, and take their thresholds from all of their own half.
+    """
+    looks = written(candidate_looks(docs, text_column), "candidate-looks")
+    judges: list[BoostedTrees | None] = []
+    for own, other in (("n0", "n1"), ("n1", "n0")):
+        fitted = looks.filter(F.col(other) > 0).select("label", other, array_to_vector("values").alias("features"))
+        found = fitted.agg(F.count_distinct("label").alias("labels"), F.sum(other).alias("n")).first()
+        trees = None
+        if found.labels == 2 and found.n >= 2 * LEAST_CASES:
+            trees = BoostedTrees(GBTClassifier(maxIter=12, maxDepth=3, maxBins=SPLIT_VALUES, seed=7, weightCol=other).fit(fitted))
+            trees.calibrate(looks, own)
+        judges.append(trees)
+    return judges
 
 
 def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -173,14 +200,15 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
     Columns of these names are replaced.  Null counts as empty.  Every row is kept.
     """
     docs = docs.drop("exact", "spans", "redacted")
-    trees = train(docs, text_column)
+    judges = train(docs, text_column)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, every, clean = [], [], []
-            for text in batch.column(text_column):
-                text = text.as_py() or ""
+            for text, side in zip(batch.column(text_column), batch.column("_side").to_pylist()):
+                text, trees = text.as_py() or "", judges[side]
                 exact = exact_spans(text)
                 spans = sorted(exact + trees.select(text, exact), key=_place) if trees else exact
                 parts, at = [], 0
@@ -191,9 +219,8 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
                 found.append([dict(zip(("kind", "start", "end"), x)) for x in exact])
                 every.append([dict(zip(("kind", "start", "end"), x)) for x in spans])
                 clean.append("".join((*parts, text[at:])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind), pa.array(every, kind), pa.array(clean, pa.string())],
-                                             [*batch.schema.names, "exact", "spans", "redacted"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, kind), pa.array(every, kind), pa.array(clean, pa.string())],
+                                             [*batch.schema.names[:-1], "exact", "spans", "redacted"])
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     spans = "array<struct<kind:string,start:bigint,end:bigint>>"
-    return docs.mapInArrow(run, f"{columns}, exact {spans}, spans {spans}, redacted string")
+    return docs.withColumn("_side", _side(text_column)).mapInArrow(run, f"{columns}, exact {spans}, spans {spans}, redacted string")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from rigledger.llm import language, personal_data, quality, spot_signatures
 from tests.llm.odd_texts import ODD, prose, table
@@ -79,6 +80,16 @@ def test_trees_add_numbers_of_the_same_look(spark):
     assert personal_data.redact(table(spark).limit(0)).count() == 0
 
 
+def test_trees_learn_from_every_document(spark):
+    # Made-up numbers and an address: the 100 telling documents are few among 40,000.
+    texts = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 400 == 0, F.concat(
+        F.lit("call +1 (702) 555-0"), F.lpad((F.col("id") / 400).cast("int").cast("string"), 3, "0"))).otherwise("nothing").alias("text"))
+    looks = personal_data.candidate_looks(texts).agg(F.sum("n0"), F.sum("n1")).first()
+    assert sum(looks) == 100 and min(looks) > 0
+    copies = texts.withColumn("text", F.lit("mail a.b@example.org"))
+    assert [sorted((x.n0, x.n1)) for x in personal_data.candidate_looks(copies).collect()] == [[0, 40_000]]
+
+
 def test_signatures_follow_anchors():
     a, b = (spot_signatures.signatures(x) for x in ("The cat sat on the mat.", "the CAT sat; on the mat"))
     assert np.array_equal(a, b) and len(a) == 4  # after the start, "the", "on" and "the"
