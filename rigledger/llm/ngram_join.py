@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rigledger.llm.byte_blocks import SubstringHashes, byte_blocks, mix, word_bounds
 from rigledger.llm.checkpoints import written
 from rigledger.llm.components import connected_components
+from rigledger.llm.key_filter import mark_likely
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -268,7 +269,8 @@ def ngram_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     last = _shared_nodes(heads, shortest)
     near = written(heads.join(last.select("key").distinct(), "key", "left_semi"), "near-sets")  # all others meet nobody
     # Merged at every size: the ids grow with the texts, so a broadcast would only suit small tables.
-    sets = written(docs.join(near.select("id").hint("merge"), "id", "left_semi").select("text").mapInArrow(_sets, "key long, hashes binary")
+    likely = mark_likely(docs, near, "id").filter("likely")
+    sets = written(likely.join(near.select("id").hint("merge"), "id", "left_semi").select("text").mapInArrow(_sets, "key long, hashes binary")
                    .dropDuplicates(["key"]), "sets")
     longer, found, by_step = last.limit(0), [], np.zeros(SHARES)
     for depth in range(DEPTH, shortest - 1, -1):

@@ -228,12 +228,13 @@ def _with_bytes(keyed: DataFrame, text_column: str, snippets: DataFrame, groups:
     """The snippets of the anchors in `groups`, cut from their documents, or all windows of these snippets.
 
     Windows are taken in the same Python step, as each further one in a task holds a process of its own in memory.
+    The join takes all columns of `keyed`, so that Spark moves the texts once for all joins with them.
     """
     cut, columns = _snippets(length, text_column), "anchor long, doc long, at long, count long, bytes binary, members long"
     run = (lambda batches: _windows(length)(cut(batches))) if windows else cut
     wanted = snippets.join(groups, "anchor").select(F.col("head.doc").alias("_doc"), F.struct("anchor", "head.run", "members").alias("x"))
     wanted = wanted.groupBy("_doc").agg(F.collect_list("x").alias("_runs"))
-    return keyed.select("_doc", text_column).join(wanted, "_doc").mapInArrow(run, WINDOWS if windows else columns)
+    return keyed.join(wanted, "_doc").mapInArrow(run, WINDOWS if windows else columns)
 
 
 def repeat_table(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = REPEAT_BYTES) -> DataFrame:

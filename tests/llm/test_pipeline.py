@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import corpus_pipeline
+from rigledger.llm.checkpoints import written
 from rigledger.plans.workspace import run_dir
 from tests.llm.odd_texts import ODD, prose
 
@@ -31,6 +32,35 @@ def test_tasks_hold_one_python_process(spark):
     assert not [x for x in zip(steps, steps[1:]) if set(x) <= {"MapInArrow", "ArrowEvalPython"}]
 
 
+def test_passages_stage_moves_texts_once(spark):
+    """Where tables are too large to broadcast, finding the passages and cutting them share one shuffle of the texts."""
+    shared = " ".join(f"Shared{i}" for i in range(60))
+    rows = [(1, f"{prose(80, 1)} {shared}", 9), (2, f"{shared} {prose(80, 2)}", 9), (3, prose(80, 3), 9)]
+    docs = written(spark.createDataFrame(rows, SCHEMA), "passages-input")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+        assert not any("Shared30" in x.text for x in cut.collect())
+        plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum("*(" in x and "xxhash64(doc_id" in x for x in plan) == 1
+
+
+def test_packing_stores_no_texts(spark, monkeypatch):
+    """Only lengths are stored on the way; repeated rows and rows without id or text still get places of their own."""
+    stored = []
+    monkeypatch.setattr(corpus_pipeline, "written", lambda rows, name: stored.append(rows.columns) or written(rows, name))
+    rows = [(1, "One text.", 9), (1, "One text.", 9), (1, "Another, longer text.", 21), (None, None, None), (None, None, None), (2, "", 0)]
+    packed = corpus_pipeline.pack_batches(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert packed.columns == ["doc_id", "text", "n_chars", "n_tokens", "bucket", "batch", "slot"]
+    found = packed.collect()
+    assert Counter((x.doc_id, x.text, x.n_chars) for x in found) == Counter(rows)
+    assert len({(x.batch, x.slot) for x in found}) == len(rows) and all((x.n_tokens > 0) == bool(x.text) for x in found)
+    assert stored and not any("text" in x for x in stored)
+
+
 def test_all_stages_end_with_clean_text(spark):
     """Junk, copies, shared passages and made-up personal data go; the rest is packed whole, with or without a column of lengths."""
     shared = " ".join(f"Shared{i}" for i in range(60))
