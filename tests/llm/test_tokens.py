@@ -2,7 +2,11 @@
 
 import hashlib
 import os
+import sys
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,6 +38,45 @@ def test_transducer_gives_the_library_tokens(library, machine, text):
     assert [i for piece in regex.findall(byte_bpe.PATTERN, text) for i in machine.encode(piece.encode())] == library.encode_ordinary(text)
 
 
+def joined(pieces):
+    return np.frombuffer("".join(pieces).encode(), np.uint8), np.cumsum([len(x.encode()) for x in pieces])
+
+
+def test_pieces_read_together_have_the_library_tokens(library, machine):
+    words = prose(3000).split()
+    pieces = ["", *words, "", " " * 700, "é漢" * 300, *(x + y for x, y in zip(words, reversed(words))), "😀", ""]
+    ids, counts = machine.encode_pieces(*joined(pieces))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library._encode_single_piece(x) if x else [] for x in pieces]
+
+
+def test_known_steps_take_no_python_line_for_each_byte(machine):
+    data, ends = joined([f"{x}{y}" for x in prose(200).split() for y in "abcdefghij"])
+    machine.encode_pieces(data, ends)
+    lines = 0
+
+    def count(frame, event, arg):
+        nonlocal lines
+        lines += event == "line"
+        return count
+
+    before = sys.gettrace()
+    sys.settrace(count)
+    try:
+        machine.encode_pieces(data, ends)
+    finally:
+        sys.settrace(before)
+    assert lines < len(data) / 4
+
+
+def test_blocks_and_forgotten_states_change_no_token(library, monkeypatch):
+    for name, value in (("STATES", 50), ("BLOCK_BYTES", 300), ("BLOCK_PIECES", 40)):
+        monkeypatch.setattr(byte_bpe, name, value)
+    texts = [*ODD, None, prose(500), "", "short", prose(90)]
+    found = [ids[a:b].tolist() for ids, offsets in byte_bpe.Encoder(RANKS, byte_bpe.PATTERN).blocks(pa.array(texts, pa.string()))
+             for a, b in pairwise(offsets)]
+    assert found == [library.encode_ordinary(x or "") for x in texts]
+
+
 def test_streaming_decoder_waits_for_whole_characters():
     euro = "€".encode()
     assert list(byte_bpe.decode_stream([b"a" + euro[:1], euro[1:2], euro[2:] + b"b"])) == ["a", "€b"]
